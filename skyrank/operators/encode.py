@@ -41,15 +41,16 @@ def encode_codes(
     return flights.join(carrier_ids, "Reporting_Airline").join(origin_ids, "Origin").join(dest_ids, "Dest")
 
 
-def feature_rows(encoded: DataFrame, time_zone: str) -> DataFrame:
+def feature_rows(encoded: DataFrame, time_zone: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Encoded, measured rows with a readable day, in feature-table form.
 
     ``FlightDate`` becomes epoch seconds of local midnight in ``time_zone``.
-    Expects ``flight_day`` (date), codes, ids and the delay totals.
+    Expects ``flight_day`` (date), codes, ids and the delay totals; ``carry``
+    names further columns to keep after the feature columns.
     """
     df = encoded.where(F.col("flight_day").isNotNull())
     df = df.withColumn("FlightDate", local_midnight_epoch(F.col("flight_day"), time_zone))
-    return df.select(*FEATURE_TABLE_COLUMNS)
+    return df.select(*FEATURE_TABLE_COLUMNS, *carry)
 
 
 def feature_vectors(features: DataFrame) -> DataFrame:

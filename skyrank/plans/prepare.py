@@ -44,11 +44,15 @@ def measured_from_typed(typed: DataFrame) -> DataFrame:
 
 
 def features_from_typed(
-    typed: DataFrame, carriers: DataFrame, airports: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS
+    typed: DataFrame,
+    carriers: DataFrame,
+    airports: DataFrame,
+    settings: ModelSettings = DEFAULT_MODEL_SETTINGS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Feature-table rows from typed rows and stored dictionaries."""
+    """Feature-table rows from typed rows and stored dictionaries (plus ``carry`` columns)."""
     encoded = encode.encode_codes(measured_from_typed(typed), carriers, airports)
-    return encode.feature_rows(encoded, settings.time_zone)
+    return encode.feature_rows(encoded, settings.time_zone, carry)
 
 
 def prepare(raw: DataFrame, root: str, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> PreparedFlights:
@@ -87,11 +91,16 @@ def staged_dictionaries(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return carriers, airports
 
 
-def prepared_features(raw: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
-    """The feature table as a lazy DataFrame, with freshly numbered dictionaries."""
+def prepared_features(
+    raw: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """The feature table as a lazy DataFrame, with freshly numbered dictionaries.
+
+    ``carry`` keeps further typed columns (for example ``Cancelled``).
+    """
     typed = flight_ops.typed_flights(raw)
     carriers, airports = staged_dictionaries(typed)
-    return features_from_typed(typed, carriers, airports, settings)
+    return features_from_typed(typed, carriers, airports, settings, carry)
 
 
 def supplied_features(
