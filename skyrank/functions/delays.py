@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FLOAT_ZERO = F.lit(0.0).cast("float")
-
 
 def filled(value: Column) -> Column:
     """A cause value with null and NaN replaced by 0 (negatives kept)."""
-    return F.coalesce(F.nanvl(value, _FLOAT_ZERO), _FLOAT_ZERO)
+    zero = F.lit(0.0).cast("float")
+    return F.coalesce(F.nanvl(value, zero), zero)
 
 
 def airline_delay(carrier: Column, late_aircraft: Column) -> Column:

@@ -1 +1,170 @@
-typed_flights AS (SELECT 1 AS x)
+-- Shared definitions for the job statements, written for DuckDB over the
+-- input tables registered as views under their own names.
+-- White space ignored around values: space, tab, line feed, carriage return,
+-- form feed, vertical tab.
+ws AS (
+  SELECT ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) AS chars
+),
+-- Raw flight rows with the typed twelve columns; raw date text kept.
+typed_flights AS (
+  SELECT
+    f.FlightDate AS FlightDate_text,
+    CASE WHEN regexp_matches(trim(f.FlightDate, ws.chars), '^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$')
+      THEN try_cast(
+        regexp_extract(trim(f.FlightDate, ws.chars), '^([0-9]{4})', 1) || '-' ||
+        lpad(coalesce(nullif(regexp_extract(trim(f.FlightDate, ws.chars), '^[0-9]{4}-([0-9]{1,2})', 1), ''), '1'), 2, '0') || '-' ||
+        lpad(coalesce(nullif(regexp_extract(trim(f.FlightDate, ws.chars), '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), ''), '1'), 2, '0')
+        AS DATE)
+    END AS FlightDate,
+    f.Reporting_Airline,
+    f.Origin,
+    f.Dest,
+    CASE WHEN regexp_matches(trim(f.ArrDelayMinutes, ws.chars), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$') THEN try_cast(trim(f.ArrDelayMinutes, ws.chars) AS FLOAT) END AS ArrDelayMinutes,
+    CASE WHEN regexp_matches(trim(f.CarrierDelay, ws.chars), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$') THEN try_cast(trim(f.CarrierDelay, ws.chars) AS FLOAT) END AS CarrierDelay,
+    CASE WHEN regexp_matches(trim(f.WeatherDelay, ws.chars), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$') THEN try_cast(trim(f.WeatherDelay, ws.chars) AS FLOAT) END AS WeatherDelay,
+    CASE WHEN regexp_matches(trim(f.NASDelay, ws.chars), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$') THEN try_cast(trim(f.NASDelay, ws.chars) AS FLOAT) END AS NASDelay,
+    CASE WHEN regexp_matches(trim(f.SecurityDelay, ws.chars), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$') THEN try_cast(trim(f.SecurityDelay, ws.chars) AS FLOAT) END AS SecurityDelay,
+    CASE WHEN regexp_matches(trim(f.LateAircraftDelay, ws.chars), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$') THEN try_cast(trim(f.LateAircraftDelay, ws.chars) AS FLOAT) END AS LateAircraftDelay,
+    CASE WHEN regexp_matches(trim(f.Cancelled, ws.chars), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$') THEN try_cast(trim(f.Cancelled, ws.chars) AS FLOAT) END AS Cancelled,
+    f.CancellationCode,
+    f.source_file,
+    f.Tail_Number,
+    f.ArrDelayMinutes AS ArrDelayMinutes_text,
+    f.Cancelled AS Cancelled_text,
+    f.CarrierDelay AS CarrierDelay_text,
+    f.WeatherDelay AS WeatherDelay_text,
+    f.NASDelay AS NASDelay_text,
+    f.SecurityDelay AS SecurityDelay_text,
+    f.LateAircraftDelay AS LateAircraftDelay_text
+  FROM flight_records f, ws
+),
+-- Typed rows with the five causes filled (null or NaN is 0), totals and flag.
+measured AS (
+  SELECT *,
+    CASE WHEN (NOT isnan(AirlineDelay) AND AirlineDelay > 0) OR (NOT isnan(NonAirlineDelay) AND NonAirlineDelay > 0)
+      THEN 1.0 ELSE 0.0 END::DOUBLE AS isDelayed
+  FROM (
+    SELECT *,
+      (c_carrier + c_late)::FLOAT AS AirlineDelay,
+      (c_weather + c_nas + c_security)::FLOAT AS NonAirlineDelay
+    FROM (
+      SELECT *,
+        coalesce(CASE WHEN isnan(CarrierDelay) THEN 0 ELSE CarrierDelay END, 0)::FLOAT AS c_carrier,
+        coalesce(CASE WHEN isnan(WeatherDelay) THEN 0 ELSE WeatherDelay END, 0)::FLOAT AS c_weather,
+        coalesce(CASE WHEN isnan(NASDelay) THEN 0 ELSE NASDelay END, 0)::FLOAT AS c_nas,
+        coalesce(CASE WHEN isnan(SecurityDelay) THEN 0 ELSE SecurityDelay END, 0)::FLOAT AS c_security,
+        coalesce(CASE WHEN isnan(LateAircraftDelay) THEN 0 ELSE LateAircraftDelay END, 0)::FLOAT AS c_late
+      FROM typed_flights
+    )
+  )
+),
+-- Dense dictionaries over all typed rows, ids in code order.
+carrier_dict AS (
+  SELECT Reporting_Airline, (row_number() OVER (ORDER BY Reporting_Airline) - 1)::BIGINT AS id
+  FROM (SELECT DISTINCT Reporting_Airline FROM flight_records WHERE Reporting_Airline IS NOT NULL)
+),
+airport_dict AS (
+  SELECT Origin, (row_number() OVER (ORDER BY Origin) - 1)::BIGINT AS id
+  FROM (SELECT Origin FROM flight_records WHERE Origin IS NOT NULL
+        UNION SELECT Dest FROM flight_records WHERE Dest IS NOT NULL)
+),
+-- The feature table, encoded with the dense dictionaries.
+features AS (
+  SELECT epoch(timezone('America/Denver', m.FlightDate::TIMESTAMP))::BIGINT AS FlightDate,
+    m.Reporting_Airline, c.id AS AirlineId, m.Origin, o.id AS OriginId, m.Dest, d.id AS DestId,
+    m.AirlineDelay, m.NonAirlineDelay, m.isDelayed, m.Cancelled
+  FROM measured m
+  JOIN carrier_dict c ON m.Reporting_Airline = c.Reporting_Airline
+  JOIN airport_dict o ON m.Origin = o.Origin
+  JOIN airport_dict d ON m.Dest = d.Origin
+  WHERE m.FlightDate IS NOT NULL
+),
+-- The feature table, encoded with the supplied dictionaries.
+supplied_features AS (
+  SELECT epoch(timezone('America/Denver', m.FlightDate::TIMESTAMP))::BIGINT AS FlightDate,
+    m.Reporting_Airline, c.id AS AirlineId, m.Origin, o.id AS OriginId, m.Dest, d.id AS DestId,
+    m.AirlineDelay, m.NonAirlineDelay, m.isDelayed
+  FROM measured m
+  JOIN carrier_codes c ON m.Reporting_Airline = c.Reporting_Airline
+  JOIN airport_codes o ON m.Origin = o.Origin
+  JOIN airport_codes d ON m.Dest = d.Origin
+  WHERE m.FlightDate IS NOT NULL
+),
+kept AS (
+  SELECT * FROM features WHERE Reporting_Airline NOT IN ('US', 'FL', 'YX', 'OH', 'G4')
+),
+-- Distinct requests, parsed.
+requests AS (
+  SELECT * FROM route_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1
+),
+parsed AS (
+  SELECT request_id, requested_at, received_at, travel_day, origin, dest,
+    epoch(timezone('America/Denver', travel_day::TIMESTAMP))::BIGINT AS epoch_seconds,
+    coalesce(enough AND travel_day IS NOT NULL, false) AS parsed
+  FROM (
+    SELECT r.*, t.enough,
+      CASE WHEN t.enough AND regexp_matches(trim(t.parts[1], ws.chars), '^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$')
+        THEN try_cast(
+          regexp_extract(trim(t.parts[1], ws.chars), '^([0-9]{4})', 1) || '-' ||
+          lpad(coalesce(nullif(regexp_extract(trim(t.parts[1], ws.chars), '^[0-9]{4}-([0-9]{1,2})', 1), ''), '1'), 2, '0') || '-' ||
+          lpad(coalesce(nullif(regexp_extract(trim(t.parts[1], ws.chars), '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), ''), '1'), 2, '0')
+          AS DATE)
+      END AS travel_day,
+      CASE WHEN t.enough THEN upper(t.parts[2]) END AS origin,
+      CASE WHEN t.enough THEN upper(t.parts[3]) END AS dest
+    FROM requests r, ws,
+      LATERAL (SELECT string_split(r.line, ' ') AS parts,
+                      coalesce(r.line IS NOT NULL AND len(string_split(r.line, ' ')) >= 3, false) AS enough) t
+  )
+),
+resolved AS (
+  SELECT p.*, o.id AS OriginId, d.id AS DestId,
+    CASE WHEN NOT p.parsed THEN 'bad_request'
+         WHEN o.id IS NULL OR d.id IS NULL THEN 'unknown_airport'
+         ELSE 'ok' END AS status
+  FROM parsed p
+  LEFT JOIN airport_codes o ON p.origin = o.Origin
+  LEFT JOIN airport_codes d ON p.dest = d.Origin
+),
+-- Stored models, one per kind and carrier.
+models AS (
+  SELECT * FROM stored_models QUALIFY row_number() OVER (PARTITION BY kind, AirlineId ORDER BY n) = 1
+),
+candidates AS (
+  SELECT DISTINCT AirlineId, false AS is_baseline FROM stored_models WHERE kind = 'amount' AND AirlineId IS NOT NULL
+  UNION ALL SELECT 9999999999999::BIGINT, true
+),
+-- Every request and candidate with the raw scores and the final values.
+scored AS (
+  SELECT request_id, request_status, AirlineId, is_baseline, amount_score, probability_score,
+    CASE WHEN request_status = 'ok' AND amount_score IS NOT NULL AND probability_score IS NOT NULL
+      THEN amount_score ELSE 100.0 END AS PredictedDelayAmount,
+    CASE WHEN request_status = 'ok' AND amount_score IS NOT NULL AND probability_score IS NOT NULL
+      THEN probability_score ELSE 100.0 END AS AirlineChanceOfDelay,
+    CASE WHEN request_status <> 'ok' THEN request_status
+         WHEN amount_score IS NOT NULL AND probability_score IS NOT NULL THEN 'ok'
+         ELSE 'no_model' END AS status
+  FROM (
+    SELECT r.request_id, r.status AS request_status, c.AirlineId, c.is_baseline,
+      CASE WHEN r.status = 'ok' THEN
+        am.intercept + am.coefficients[1] * r.epoch_seconds::DOUBLE
+          + am.coefficients[2] * (CASE WHEN c.is_baseline THEN am.feature_means[2] ELSE c.AirlineId::DOUBLE END)
+          + am.coefficients[3] * r.OriginId::DOUBLE + am.coefficients[4] * r.DestId::DOUBLE
+      END AS amount_score,
+      CASE WHEN r.status = 'ok' THEN
+        pm.intercept + pm.coefficients[1] * r.epoch_seconds::DOUBLE
+          + pm.coefficients[2] * pm.AirlineId::DOUBLE
+          + pm.coefficients[3] * r.OriginId::DOUBLE + pm.coefficients[4] * r.DestId::DOUBLE
+      END AS probability_score
+    FROM resolved r
+    CROSS JOIN candidates c
+    LEFT JOIN models am ON (am.kind = 'amount' AND am.AirlineId = c.AirlineId AND NOT c.is_baseline)
+                        OR (am.kind = 'pooled' AND c.is_baseline)
+    LEFT JOIN models pm ON pm.kind = 'probability' AND pm.AirlineId = CASE WHEN c.is_baseline
+        THEN (SELECT id FROM carrier_codes WHERE Reporting_Airline = 'AS') ELSE c.AirlineId END
+  )
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY PredictedDelayAmount, AirlineId)::INTEGER AS rank
+  FROM scored
+)
