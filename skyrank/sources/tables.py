@@ -54,10 +54,15 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Delivered CSV files with a header row, every column as text.
 
     Columns are chosen by header name, so extra or reordered columns in a
-    delivery do not matter. Values are not trimmed; empty fields are null.
+    delivery do not matter. Values are not trimmed. An empty field is null,
+    while a quoted empty field (``""``) stays an empty text: no field can
+    equal the NUL character used as the null marker, so only truly empty
+    fields become null.
     """
     raw = (
         spark.read.option("header", True)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
