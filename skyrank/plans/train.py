@@ -195,3 +195,17 @@ def train_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
     ranked = rank_requests(tables.read_table(spark, folder, "route_requests"), lookups)
     tables.write_new_table(ranked, f"{root}/ranked")
     return spark.read.schema(schemas.RANKED).parquet(f"{root}/ranked")
+
+
+def fit_amount_ten_iterations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-carrier amount models as MLlib's solver gives them after at most ten iterations.
+
+    The training rows are reduced to per-carrier moments in one scan; MLlib
+    then fits each carrier from a weighted point set with the same moments.
+    """
+    from skyrank.operators.mllib_fit import mllib_models
+    from skyrank.operators.training import TRAINING_VARIABLES
+
+    moments = workspace.stage(training.carrier_feature_moments(training_rows(_features(spark, folder))), "moments")
+    label = TRAINING_VARIABLES.index("AirlineDelay")
+    return mllib_models(spark, moments, label, 4, "amount", max_iter=10)

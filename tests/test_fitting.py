@@ -114,3 +114,24 @@ def test_fit_row_returns_feature_means():
     assert fmeans == [1.0, 2.0, 3.0, 4.0]
     assert coefs == [0.0, 0.0, 0.0, 0.0]
     assert intercept == 5.0
+
+
+def test_mllib_from_moments_equals_mllib_on_rows(spark, sf_small):
+    from skyrank.operators.mllib_fit import mllib_models
+    from skyrank.operators.training import TRAINING_VARIABLES
+    from skyrank.plans.prepare import flight_records, prepared_features
+    from skyrank.plans.train import training_rows
+
+    rows = training_rows(prepared_features(flight_records(spark, sf_small))).cache()
+    moments_table = training.carrier_feature_moments(rows)
+    carriers = [r["AirlineId"] for r in rows.groupBy("AirlineId").count().orderBy(F.desc("count")).limit(2).collect()]
+    fitted = mllib_models(spark, moments_table.where(F.col("AirlineId").isin(carriers)), TRAINING_VARIABLES.index("AirlineDelay"), 4, "amount")
+    assembler = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features")
+    for model in fitted.collect():
+        data = assembler.transform(
+            rows.where(F.col("AirlineId") == model["AirlineId"]).select(*FEATURE_NAMES, F.col("AirlineDelay").cast("double").alias("label"))
+        )
+        direct = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(data)
+        assert model["intercept"] == pytest.approx(direct.intercept, rel=1e-6, abs=1e-9)
+        assert model["coefficients"] == pytest.approx(list(direct.coefficients.toArray()), rel=1e-6, abs=1e-12)
+    rows.unpersist()
