@@ -40,3 +40,26 @@ def carrier_dictionary(flights: DataFrame) -> DataFrame:
 def airport_dictionary(flights: DataFrame) -> DataFrame:
     """``Origin, id``: one id per airport, shared by its origin and destination roles."""
     return dense_ids(airport_code_union(flights), "Origin")
+
+
+def code_dictionaries(flights: DataFrame) -> DataFrame:
+    """Both dictionaries from one scan: ``kind`` ('carrier' or 'airport'), ``code``, ``id``.
+
+    Each row yields its carrier and its two airport codes; after ``distinct``
+    the codes of each kind are numbered in code order.
+    """
+    entries = F.array(
+        F.struct(F.lit("carrier").alias("kind"), F.col("Reporting_Airline").alias("code")),
+        F.struct(F.lit("airport").alias("kind"), F.col("Origin").alias("code")),
+        F.struct(F.lit("airport").alias("kind"), F.col("Dest").alias("code")),
+    )
+    codes = flights.select(F.explode(entries).alias("e")).select("e.*").where(F.col("code").isNotNull()).distinct()
+    order = Window.partitionBy("kind").orderBy(F.col("code").asc())
+    return codes.select("kind", "code", (F.row_number().over(order) - 1).cast("long").alias("id"))
+
+
+def split_dictionaries(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(carriers, airports)`` in their stored layouts from ``code_dictionaries`` rows."""
+    carriers = both.where(F.col("kind") == "carrier").select(F.col("code").alias("Reporting_Airline"), "id")
+    airports = both.where(F.col("kind") == "airport").select(F.col("code").alias("Origin"), "id")
+    return carriers, airports

@@ -25,11 +25,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# The solver is shipped to Python workers by value, so executors need only
+# numpy and pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIT_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType()),

@@ -5,13 +5,15 @@ means and population covariances of features and label. One grouped
 aggregation therefore serves every carrier and every label: each task folds
 its rows into one partial row per group before the shuffle, so a carrier
 holding a third of all flights costs no more shuffle than a small one.
+Partial sums merge exactly across tasks, so the result does not depend on
+partitioning beyond floating-point rounding.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,55 +30,97 @@ def _pairs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
-def grouped_moments(df: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
-    """Per ``key``: ``n``, ``means`` (one per variable) and ``cov`` (row-major k*k).
+def grouped_sums(
+    df: DataFrame, key: str, variables: Sequence[str], centers: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Per ``key``: count, sums and pairwise product sums of the shifted variables, minima and maxima.
 
-    Uses Spark's centred covariance aggregate on doubles, which stays exact
-    for values near 1e9 (epoch seconds) and 1e12 (sparse ids).
+    Spark folds these map-side in generated code, and they add up exactly
+    across tasks and across groups.
     """
+    centers = dict(centers or {})
     k = len(variables)
-    xs = [F.col(v).cast("double") for v in variables]
+    xs = [F.col(v).cast("double") - F.lit(float(centers.get(v, 0.0))) for v in variables]
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(x).alias(f"m{i}") for i, x in enumerate(xs)]
-    aggs += [F.covar_pop(xs[i], xs[j]).alias(f"c{i}_{j}") for i, j in _pairs(k)]
-    per = usable_rows(df, variables).groupBy(key).agg(*aggs)
-    return _packed(per, key, k)
+    aggs += [F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
+    aggs += [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for i, j in _pairs(k)]
+    aggs += [F.min(F.col(v).cast("double")).alias(f"lo{i}") for i, v in enumerate(variables)]
+    aggs += [F.max(F.col(v).cast("double")).alias(f"hi{i}") for i, v in enumerate(variables)]
+    return usable_rows(df, variables).groupBy(key).agg(*aggs)
 
 
-def _packed(per: DataFrame, key: str, k: int) -> DataFrame:
-    def c(i: int, j: int) -> str:
-        return f"c{min(i, j)}_{max(i, j)}"
+def total_sums(sums: DataFrame, key: str, k: int) -> DataFrame:
+    """The sums of all groups together, keyed by null (a tiny aggregation over group rows)."""
+    aggs = [F.sum("n").alias("n")]
+    aggs += [F.sum(f"s{i}").alias(f"s{i}") for i in range(k)]
+    aggs += [F.sum(f"p{i}_{j}").alias(f"p{i}_{j}") for i, j in _pairs(k)]
+    aggs += [F.min(f"lo{i}").alias(f"lo{i}") for i in range(k)]
+    aggs += [F.max(f"hi{i}").alias(f"hi{i}") for i in range(k)]
+    total = sums.groupBy().agg(*aggs).where(F.col("n") > 0)
+    return total.select(F.lit(None).cast(sums.schema[key].dataType).alias(key), *total.columns)
+
+
+def moments_from_sums(
+    sums: DataFrame, key: str, variables: Sequence[str], centers: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Count, means and population covariances (row-major) from ``grouped_sums`` rows.
+
+    Each variable was shifted by a fixed ``centers`` value (0 by default)
+    near its typical size, so ``sum(xy)/n - mean(x)mean(y)`` loses no more
+    than a digit even for epoch seconds near 1.5e9. A variable whose minimum
+    equals its maximum is exactly constant: its mean is that value and its
+    covariances are 0, free of rounding (ids near 1e12 would otherwise leave
+    a tiny spurious variance).
+    """
+    centers = dict(centers or {})
+    k = len(variables)
+    n = F.col("n").cast("double")
+
+    def constant(i: int):
+        return F.col(f"lo{i}") == F.col(f"hi{i}")
+
+    def mean(i: int, v: str):
+        return F.when(constant(i), F.col(f"lo{i}")).otherwise(F.col(f"s{i}") / n + F.lit(float(centers.get(v, 0.0))))
+
+    def cov(i: int, j: int):
+        raw = (F.col(f"p{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") / n) / n
+        if i == j:
+            raw = F.greatest(raw, F.lit(0.0))
+        return F.when(constant(i) | constant(j), F.lit(0.0)).otherwise(raw)
+
+    def at(i: int, j: int):
+        return F.col(f"c{min(i, j)}_{max(i, j)}")
 
-    return per.select(
+    finished = sums.select(
+        key,
+        "n",
+        *[mean(i, v).alias(f"m{i}") for i, v in enumerate(variables)],
+        *[cov(i, j).alias(f"c{i}_{j}") for i, j in _pairs(k)],
+    )
+    return finished.select(
         key,
         "n",
         F.array(*[F.col(f"m{i}") for i in range(k)]).alias("means"),
-        F.array(*[F.col(c(i, j)) for i in range(k) for j in range(k)]).alias("cov"),
+        F.array(*[at(i, j) for i in range(k) for j in range(k)]).alias("cov"),
     )
 
 
-def pooled_moments(per_group: DataFrame, key: str, k: int) -> DataFrame:
-    """Combine per-group moments into the moments of all rows, keyed by null.
+def grouped_moments(
+    df: DataFrame, key: str, variables: Sequence[str], centers: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Per ``key``: ``n``, ``means`` (one per variable) and ``cov`` (row-major k*k)."""
+    return moments_from_sums(grouped_sums(df, key, variables, centers), key, variables, centers)
 
-    ``cov = sum_g n_g (cov_g + (m_g - m)(m_g - m)^T) / N``, computed in Spark
-    over the small per-group table, so the facts are scanned only once.
+
+def moments_with_total(
+    df: DataFrame, key: str, variables: Sequence[str], centers: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Per-group moments plus one row with a null key for all rows together.
+
+    The all-rows sums are the sums of the group rows. The group sums (one
+    small row per group) are cached, so both branches read them and the
+    facts are scanned and shuffled once.
     """
-    whole = Window.partitionBy()
-    total = F.sum("n").over(whole)
-    df = per_group.withColumn("rows_all", total.cast("double"))
-    for i in range(k):
-        df = df.withColumn(f"mean_all{i}", F.sum(F.col("n") * F.get("means", i)).over(whole) / F.col("rows_all"))
-    aggs = [F.sum("n").alias("n")]
-    aggs += [F.first(f"mean_all{i}").alias(f"m{i}") for i in range(k)]
-    for i, j in _pairs(k):
-        spread = (F.get("means", i) - F.col(f"mean_all{i}")) * (F.get("means", j) - F.col(f"mean_all{j}"))
-        aggs.append((F.sum(F.col("n") * (F.get("cov", i * k + j) + spread)) / F.first("rows_all")).alias(f"c{i}_{j}"))
-    pooled = df.groupBy().agg(*aggs).where(F.col("n") > 0)
-    pooled = pooled.withColumn(key, F.lit(None).cast(per_group.schema[key].dataType))
-    return _packed(pooled, key, k)
-
-
-def moments_with_total(df: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
-    """Per-group moments plus one row with a null key for all rows together."""
-    per = grouped_moments(df, key, variables)
-    return per.unionByName(pooled_moments(per, key, len(variables)))
+    sums = grouped_sums(df, key, variables, centers).cache()
+    both = sums.unionByName(total_sums(sums, key, len(variables)))
+    return moments_from_sums(both, key, variables, centers)

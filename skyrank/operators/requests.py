@@ -10,9 +10,14 @@ from skyrank.functions.parsing import local_midnight_epoch, parse_day
 from skyrank.operators.encode import bounded_broadcast
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; a repeated delivery repeats the whole row."""
-    return requests.dropDuplicates(["request_id"])
+def distinct_requests(requests: DataFrame, columns: tuple[str, ...] = ("request_id", "line")) -> DataFrame:
+    """One row per ``request_id``, keeping ``columns``.
+
+    A repeated delivery repeats the whole row, so a hash ``distinct`` over
+    the kept columns (map-side partial, then one shuffle by those keys) keeps
+    each request once without sorting long lines.
+    """
+    return requests.select(*columns).distinct()
 
 
 def _tokens(line):

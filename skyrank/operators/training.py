@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyrank.config import DEFAULT_MODEL_SETTINGS, FEATURE_NAMES, ModelSettings
 from skyrank.operators.elastic_net import ModelSpec, fit_from_moments
 from skyrank.operators.moments import grouped_moments, moments_with_total
+from skyrank.operators.splits import cutoff_epoch
 
 # Moment variables: the four features, then the three delay targets.
 TRAINING_VARIABLES = (*FEATURE_NAMES, "AirlineDelay", "NonAirlineDelay", "isDelayed")
@@ -20,9 +21,13 @@ TRAINING_SPECS = (
 )
 
 
-def carrier_feature_moments(training: DataFrame) -> DataFrame:
+def _centers(settings: ModelSettings) -> dict[str, float]:
+    return {"FlightDate": float(cutoff_epoch(settings.cutoff_date, settings.time_zone))}
+
+
+def carrier_feature_moments(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
     """Count, means and covariances of the seven variables per carrier and overall."""
-    return moments_with_total(training, "AirlineId", TRAINING_VARIABLES)
+    return moments_with_total(training, "AirlineId", TRAINING_VARIABLES, _centers(settings))
 
 
 def fit_models(
@@ -36,7 +41,7 @@ def fit_models(
 
 def train_models(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
     """Pooled, amount and probability models from the training rows, in one scan."""
-    return fit_models(carrier_feature_moments(training), TRAINING_SPECS, settings)
+    return fit_models(carrier_feature_moments(training, settings), TRAINING_SPECS, settings)
 
 
 def fit_by_carrier(
@@ -44,7 +49,7 @@ def fit_by_carrier(
 ) -> DataFrame:
     """One model of ``label`` per carrier (no pooled row), e.g. a cancellation model."""
     variables = (*FEATURE_NAMES, label)
-    moments = grouped_moments(training, "AirlineId", variables)
+    moments = grouped_moments(training, "AirlineId", variables, _centers(settings))
     spec = ModelSpec(kind, len(FEATURE_NAMES), pooled=False)
     return fit_from_moments(
         moments, "AirlineId", [spec], len(FEATURE_NAMES), settings.reg_param, settings.elastic_net_param

@@ -68,8 +68,10 @@ def prepare(raw: DataFrame, root: str, settings: ModelSettings = DEFAULT_MODEL_S
     paths = {name: f"{root}/{name}" for name in ("typed_flights", "carrier_codes", "airport_codes", "features", "rejected")}
     tables.write_new_table(flight_ops.typed_flights(raw), paths["typed_flights"])
     typed = spark.read.parquet(paths["typed_flights"])
-    tables.write_new_table(dictionaries.carrier_dictionary(typed), paths["carrier_codes"])
-    tables.write_new_table(dictionaries.airport_dictionary(typed), paths["airport_codes"])
+    both = workspace.stage(dictionaries.code_dictionaries(typed), "dictionaries")
+    new_carriers, new_airports = dictionaries.split_dictionaries(both)
+    tables.write_new_table(new_carriers, paths["carrier_codes"])
+    tables.write_new_table(new_airports, paths["airport_codes"])
     carriers = spark.read.parquet(paths["carrier_codes"])
     airports = spark.read.parquet(paths["airport_codes"])
     tables.write_new_table(features_from_typed(typed, carriers, airports, settings), paths["features"])
@@ -85,10 +87,8 @@ def prepare(raw: DataFrame, root: str, settings: ModelSettings = DEFAULT_MODEL_S
 
 
 def staged_dictionaries(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Carrier and airport dictionaries, written once to scratch and read back."""
-    carriers = workspace.stage(dictionaries.carrier_dictionary(typed), "carrier-codes")
-    airports = workspace.stage(dictionaries.airport_dictionary(typed), "airport-codes")
-    return carriers, airports
+    """Carrier and airport dictionaries from one scan, written once to scratch and read back."""
+    return dictionaries.split_dictionaries(workspace.stage(dictionaries.code_dictionaries(typed), "dictionaries"))
 
 
 def prepared_features(

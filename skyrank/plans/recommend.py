@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrank import schemas
-from skyrank.config import DEFAULT_RANK_SETTINGS, STATUS_OK, RankSettings
+from skyrank.config import DEFAULT_MODEL_SETTINGS, DEFAULT_RANK_SETTINGS, STATUS_OK, RankSettings
 from skyrank.operators import ranking
 from skyrank.operators import requests as request_ops
 from skyrank.operators.encode import bounded_broadcast
@@ -40,9 +40,14 @@ def stored_lookups(spark: SparkSession, folder: str) -> Lookups:
     )
 
 
-def resolve(requests: DataFrame, airports: DataFrame, settings: RankSettings = DEFAULT_RANK_SETTINGS) -> DataFrame:
-    """Distinct requests with parsed fields, airport ids and status."""
-    parsed = request_ops.parse_lines(request_ops.distinct_requests(requests), settings.time_zone)
+def resolve(
+    requests: DataFrame,
+    airports: DataFrame,
+    settings: RankSettings = DEFAULT_RANK_SETTINGS,
+    columns: tuple[str, ...] = ("request_id", "line"),
+) -> DataFrame:
+    """Distinct requests (keeping ``columns``) with parsed fields, airport ids and status."""
+    parsed = request_ops.parse_lines(request_ops.distinct_requests(requests, columns), settings.time_zone)
     return request_ops.resolve_airports(parsed, airports)
 
 
@@ -178,8 +183,6 @@ def load_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per known carrier: stored amount and probability models, a name, exclusion."""
-    from skyrank.config import DEFAULT_MODEL_SETTINGS
-
     lookups = stored_lookups(spark, folder)
     kinds = lookups.models.where(F.col("AirlineId").isNotNull()).groupBy("AirlineId").agg(
         F.max((F.col("kind") == "amount").cast("int")).alias("a"),

@@ -243,7 +243,11 @@ def popular_routes(spark: SparkSession, folder: str, top: int = 20) -> DataFrame
 
 def request_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily (UTC) counts of distinct requests by outcome, and how many arrived over an hour late."""
-    resolved = resolve(tables.read_table(spark, folder, "route_requests"), tables.read_table(spark, folder, "airport_codes"))
+    resolved = resolve(
+        tables.read_table(spark, folder, "route_requests"),
+        tables.read_table(spark, folder, "airport_codes"),
+        columns=("request_id", "line", "requested_at", "received_at"),
+    )
     day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
     late = (F.unix_micros("received_at") - F.unix_micros("requested_at")) > 3_600_000_000
     return resolved.groupBy(day.alias("day"), "status").agg(

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from skyrank import schemas
 from skyrank.config import DEFAULT_MODEL_SETTINGS, ModelSettings
 from skyrank.operators import evaluation, splits, training
+from skyrank.operators.mllib_fit import mllib_models
 from skyrank.operators.models import load_models, save_models as write_models
 from skyrank.operators.ranking import collect_bounded
 from skyrank.plans.prepare import flight_records, prepare, prepared_features, supplied_features
+from skyrank.plans.recommend import Lookups, rank_requests
 from skyrank.sources import tables, workspace
 
 
@@ -177,8 +179,6 @@ def train_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
     ``carrier_names``. Features, dictionaries, models and ranked answers are
     all written under one fresh folder.
     """
-    from skyrank.plans.recommend import Lookups, rank_requests
-
     root = workspace.fresh_folder(spark, "train-and-recommend")
     prepared = prepare(flight_records(spark, folder), f"{root}/prepared")
     models = train(prepared.features, prepared.carriers, prepared.airports, root)
@@ -203,9 +203,6 @@ def fit_amount_ten_iterations(spark: SparkSession, folder: str) -> DataFrame:
     The training rows are reduced to per-carrier moments in one scan; MLlib
     then fits each carrier from a weighted point set with the same moments.
     """
-    from skyrank.operators.mllib_fit import mllib_models
-    from skyrank.operators.training import TRAINING_VARIABLES
-
     moments = workspace.stage(training.carrier_feature_moments(training_rows(_features(spark, folder))), "moments")
-    label = TRAINING_VARIABLES.index("AirlineDelay")
+    label = training.TRAINING_VARIABLES.index("AirlineDelay")
     return mllib_models(spark, moments, label, 4, "amount", max_iter=10)
