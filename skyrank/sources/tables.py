@@ -50,16 +50,14 @@ def read_file_stream(
     return reader.parquet(directory)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered CSV files with a header row, every column as text.
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files with a header row, every column as text, no trimming.
 
-    Columns are chosen by header name, so extra or reordered columns in a
-    delivery do not matter. Values are not trimmed. An empty field is null,
-    while a quoted empty field (``""``) stays an empty text: no field can
-    equal the NUL character used as the null marker, so only truly empty
-    fields become null.
+    An empty field is null, while a quoted empty field (``""``) stays an
+    empty text: no field can equal the NUL character used as the null
+    marker, so only truly empty fields become null.
     """
-    raw = (
+    return (
         spark.read.option("header", True)
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
@@ -69,7 +67,15 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", False)
         .csv(path)
     )
-    return raw.select(*RAW_COLUMNS)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered CSV files with a header row, every column as text.
+
+    Columns are chosen by header name, so extra or reordered columns in a
+    delivery do not matter; values are read as by ``read_csv_text``.
+    """
+    return read_csv_text(spark, path).select(*RAW_COLUMNS)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
