@@ -166,3 +166,21 @@ def test_single_request_line(spark, sf_small):
     assert len(rows) == 16
     assert {r["status"] for r in rows} == {"unknown_airport"}
     assert [r["rank"] for r in rows] == sorted(r["rank"] for r in rows)
+
+
+@pytest.mark.parametrize("k", [None, 3])
+def test_joined_path_equals_compiled_path(spark, odd_dir, k):
+    from skyrank.operators import ranking
+    from skyrank.plans.recommend import resolve, stored_lookups
+    from skyrank.sources import tables
+
+    found = stored_lookups(spark, odd_dir)
+    compiled, joined = RankSettings(), RankSettings(max_inline_candidates=0)
+    candidates = ranking.build_candidates(found.models, found.carriers, found.names, compiled)
+    resolved = resolve(tables.read_table(spark, odd_dir, "route_requests"), found.airports)
+    a = ranking.ranked_rows(resolved, candidates, k, compiled).collect()
+    b = ranking.ranked_rows(resolved, candidates, k, joined).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    c = ranking.candidate_rows(resolved, candidates, compiled).collect()
+    d = ranking.candidate_rows(resolved, candidates, joined).collect()
+    assert sorted(map(tuple, c)) == sorted(map(tuple, d))
