@@ -137,21 +137,30 @@ def _score(model: LinearModel | None, airline_value: float | None, x: Sequence[C
     return literal_score(model.intercept, model.coefficients, features)
 
 
+def _with_scores(resolved: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    """Add each candidate's raw amount and chance scores as plain columns, computed once."""
+    x = [F.col("epoch_seconds").cast("double"), F.col("OriginId").cast("double"), F.col("DestId").cast("double")]
+    ok = F.col("status") == F.lit(STATUS_OK)
+    scores = {}
+    for i, c in enumerate(candidates):
+        scores[f"_amount{i}"] = F.when(ok, _score(c.amount, c.amount_airline, x))
+        scores[f"_chance{i}"] = F.when(ok, _score(c.probability, c.probability_airline, x))
+    return resolved.withColumns(scores)
+
+
 def candidate_array(candidates: Sequence[Candidate], settings: RankSettings = DEFAULT_RANK_SETTINGS) -> Column:
     """Per request: an array with one struct per candidate.
 
     Struct fields, in sort order: ``PredictedDelayAmount, AirlineId,
     AirlineChanceOfDelay, Reporting_Airline, AirlineName, status``, then the
     raw ``amount_score``, ``probability_score`` and ``is_baseline``. Expects
-    ``status``, ``epoch_seconds``, ``OriginId`` and ``DestId`` on the row.
+    ``status`` and the score columns added by ``_with_scores``.
     """
-    x = [F.col("epoch_seconds").cast("double"), F.col("OriginId").cast("double"), F.col("DestId").cast("double")]
     ok = F.col("status") == F.lit(STATUS_OK)
     fallback = F.lit(float(settings.fallback_score))
     structs = []
-    for c in candidates:
-        amount = F.when(ok, _score(c.amount, c.amount_airline, x))
-        chance = F.when(ok, _score(c.probability, c.probability_airline, x))
+    for i, c in enumerate(candidates):
+        amount, chance = F.col(f"_amount{i}"), F.col(f"_chance{i}")
         scored = ok & amount.isNotNull() & chance.isNotNull()
         structs.append(
             F.struct(
@@ -254,7 +263,7 @@ def candidate_rows(
     """One row per request and candidate, unranked: the request status and the candidate fields."""
     if not _inline(candidates, settings):
         return _joined_candidates(resolved, candidates, settings)
-    exploded = resolved.select(
+    exploded = _with_scores(resolved, candidates).select(
         "request_id", F.col("status").alias("request_status"), F.explode(candidate_array(candidates, settings)).alias("c")
     )
     return exploded.select("request_id", "request_status", "c.*")
@@ -281,7 +290,7 @@ def ranked_rows(
     ordered = F.sort_array(candidate_array(candidates, settings))
     if k is not None:
         ordered = F.slice(ordered, 1, k)
-    exploded = resolved.select("request_id", F.posexplode(ordered).alias("pos", "c"))
+    exploded = _with_scores(resolved, candidates).select("request_id", F.posexplode(ordered).alias("pos", "c"))
     return exploded.select("request_id", (F.col("pos") + 1).cast("int").alias("rank"), "c.*")
 
 
