@@ -17,13 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_rows(df: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Rows where every variable is present and not NaN."""
+def usable(variables: Sequence[str]) -> F.Column:
+    """True where every variable is present and not NaN."""
     cond = F.lit(True)
     for v in variables:
         x = F.col(v).cast("double")
         cond = cond & x.isNotNull() & ~F.isnan(x)
-    return df.where(cond)
+    return cond
+
+
+def usable_rows(df: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Rows where every variable is present and not NaN."""
+    return df.where(usable(variables))
 
 
 def _pairs(k: int):
@@ -36,17 +41,22 @@ def grouped_sums(
     """Per ``key``: count, sums and pairwise product sums of the shifted variables, minima and maxima.
 
     Spark folds these map-side in generated code, and they add up exactly
-    across tasks and across groups.
+    across tasks and across groups. Rows where a variable is null or NaN are
+    left out through conditional aggregation rather than a filter: a filter
+    would be pushed below the projections that compute the variables and
+    evaluate their (possibly costly) expressions a second time.
     """
     centers = dict(centers or {})
     k = len(variables)
-    xs = [F.col(v).cast("double") - F.lit(float(centers.get(v, 0.0))) for v in variables]
-    aggs = [F.count(F.lit(1)).alias("n")]
+    ok = usable(variables)
+    xs = [F.when(ok, F.col(v).cast("double") - F.lit(float(centers.get(v, 0.0)))) for v in variables]
+    raw = [F.when(ok, F.col(v).cast("double")) for v in variables]
+    aggs = [F.count(F.when(ok, 1)).alias("n")]
     aggs += [F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
     aggs += [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for i, j in _pairs(k)]
-    aggs += [F.min(F.col(v).cast("double")).alias(f"lo{i}") for i, v in enumerate(variables)]
-    aggs += [F.max(F.col(v).cast("double")).alias(f"hi{i}") for i, v in enumerate(variables)]
-    return usable_rows(df, variables).groupBy(key).agg(*aggs)
+    aggs += [F.min(x).alias(f"lo{i}") for i, x in enumerate(raw)]
+    aggs += [F.max(x).alias(f"hi{i}") for i, x in enumerate(raw)]
+    return df.groupBy(key).agg(*aggs).where(F.col("n") > 0)
 
 
 def total_sums(sums: DataFrame, key: str, k: int) -> DataFrame:

@@ -23,7 +23,7 @@ from skyrank.sources import tables, workspace
 
 
 def flight_records(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_table(spark, folder, "flight_records")
+    return tables.read_fact_table(spark, folder, "flight_records")
 
 
 @dataclass(frozen=True)

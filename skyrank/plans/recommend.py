@@ -61,7 +61,7 @@ def rank_requests(
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_table(spark, folder, "route_requests")
+    return tables.read_fact_table(spark, folder, "route_requests")
 
 
 def _candidate_rows(spark: SparkSession, folder: str, settings: RankSettings = DEFAULT_RANK_SETTINGS) -> DataFrame:

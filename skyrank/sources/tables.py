@@ -26,6 +26,30 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table too small to fill the cluster's task slots with file splits.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    row group is read by one task however many cores wait. A table whose
+    size (Catalyst's estimate from the file sizes) is below one full split
+    per task slot is redistributed round-robin (Spark sorts first, so a
+    retried task gets the same rows). Larger tables are left as stored, so
+    big inputs are never reshuffled.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("bB") or 134217728)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= slots * split:
+        return df
+    return df.repartition(slots)
+
+
+def read_fact_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A large input table (flights, requests), spread over the task slots if stored in few splits."""
+    return spread(read_table(spark, folder, name))
+
+
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
