@@ -193,3 +193,94 @@ def fit_from_moments(
             yield frame
 
     return moments.mapInPandas(fit, FIT_SCHEMA)
+
+
+def _pairs(k: int):
+    return [(i, j) for i in range(k) for j in range(i, k)]
+
+
+def finish_sums(n: float, s: np.ndarray, p: np.ndarray, lo: np.ndarray, hi: np.ndarray, centers: np.ndarray):
+    """Means and population covariance (k*k) from sums of shifted values.
+
+    ``p`` is the symmetric matrix of product sums. A variable whose minimum
+    equals its maximum is exactly constant: mean that value, covariances 0.
+    """
+    means = s / n + centers
+    cov = (p - np.outer(s, s) / n) / n
+    np.fill_diagonal(cov, np.clip(np.diag(cov), 0.0, None))
+    constant = lo == hi
+    means = np.where(constant, lo, means)
+    cov[constant, :] = 0.0
+    cov[:, constant] = 0.0
+    return means, cov
+
+
+def _sums_of(row: dict, k: int):
+    s = np.array([row[f"s{i}"] for i in range(k)], dtype=float)
+    p = np.zeros((k, k))
+    for i, j in _pairs(k):
+        p[i, j] = p[j, i] = row[f"p{i}_{j}"]
+    lo = np.array([row[f"lo{i}"] for i in range(k)], dtype=float)
+    hi = np.array([row[f"hi{i}"] for i in range(k)], dtype=float)
+    return float(row["n"]), s, p, lo, hi
+
+
+def fit_from_sums(
+    sums: DataFrame,
+    key: str,
+    centers: Sequence[float],
+    specs: Sequence[ModelSpec],
+    features: int,
+    reg: float,
+    alpha: float,
+) -> DataFrame:
+    """Model rows from per-group sums (``moments.grouped_sums``), in ``FIT_SCHEMA``.
+
+    The sums table has one small row per group; it is gathered into one task
+    (its size is the number of groups, not of rows), where each group's
+    moments and the all-rows moments (the sums added up) are finished and
+    every spec is solved.
+    """
+    specs = tuple(specs)
+    centers = np.asarray(centers, dtype=float)
+    k = len(centers)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        groups = []
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                groups.append((row[key], _sums_of(row, k)))
+        out = []
+
+        def emit(group, n, means, cov, pooled):
+            for spec in specs:
+                if spec.pooled != pooled:
+                    continue
+                intercept, coefs, fmeans = fit_row(int(n), means, cov.ravel(), features, spec.label, reg, alpha)
+                out.append(
+                    {
+                        "kind": spec.kind,
+                        "AirlineId": None if pooled else int(group),
+                        "n": int(n),
+                        "intercept": intercept,
+                        "coefficients": coefs,
+                        "feature_means": fmeans,
+                    }
+                )
+
+        for group, (n, s, p, lo, hi) in sorted(groups, key=lambda g: g[0]):
+            means, cov = finish_sums(n, s, p, lo, hi, centers)
+            emit(group, n, means, cov, pooled=False)
+        if groups and any(spec.pooled for spec in specs):
+            n = sum(g[1][0] for g in groups)
+            s = sum(g[1][1] for g in groups)
+            p = sum(g[1][2] for g in groups)
+            lo = np.min([g[1][3] for g in groups], axis=0)
+            hi = np.max([g[1][4] for g in groups], axis=0)
+            means, cov = finish_sums(n, s, p, lo, hi, centers)
+            emit(None, n, means, cov, pooled=True)
+        frame = pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
+        frame["AirlineId"] = frame["AirlineId"].astype("Int64")
+        yield frame
+
+    return sums.coalesce(1).mapInPandas(fit, FIT_SCHEMA)

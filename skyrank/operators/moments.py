@@ -48,14 +48,14 @@ def grouped_sums(
     """
     centers = dict(centers or {})
     k = len(variables)
-    ok = usable(variables)
-    xs = [F.when(ok, F.col(v).cast("double") - F.lit(float(centers.get(v, 0.0)))) for v in variables]
-    raw = [F.when(ok, F.col(v).cast("double")) for v in variables]
-    aggs = [F.count(F.when(ok, 1)).alias("n")]
-    aggs += [F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
-    aggs += [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for i, j in _pairs(k)]
-    aggs += [F.min(x).alias(f"lo{i}") for i, x in enumerate(raw)]
-    aggs += [F.max(x).alias(f"hi{i}") for i, x in enumerate(raw)]
+    ok = " AND ".join(f"(CAST(`{v}` AS DOUBLE) IS NOT NULL AND NOT isnan(CAST(`{v}` AS DOUBLE)))" for v in variables)
+    xs = [f"CASE WHEN {ok} THEN CAST(`{v}` AS DOUBLE) - {float(centers.get(v, 0.0))!r} END" for v in variables]
+    raw = [f"CASE WHEN {ok} THEN CAST(`{v}` AS DOUBLE) END" for v in variables]
+    aggs = [F.expr(f"count(CASE WHEN {ok} THEN 1 END)").alias("n")]
+    aggs += [F.expr(f"sum({x})").alias(f"s{i}") for i, x in enumerate(xs)]
+    aggs += [F.expr(f"sum(({xs[i]}) * ({xs[j]}))").alias(f"p{i}_{j}") for i, j in _pairs(k)]
+    aggs += [F.expr(f"min({x})").alias(f"lo{i}") for i, x in enumerate(raw)]
+    aggs += [F.expr(f"max({x})").alias(f"hi{i}") for i, x in enumerate(raw)]
     return df.groupBy(key).agg(*aggs).where(F.col("n") > 0)
 
 
@@ -134,3 +134,4 @@ def moments_with_total(
     sums = grouped_sums(df, key, variables, centers).cache()
     both = sums.unionByName(total_sums(sums, key, len(variables)))
     return moments_from_sums(both, key, variables, centers)
+

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.config import DEFAULT_MODEL_SETTINGS, FEATURE_NAMES, ModelSettings
-from skyrank.operators.elastic_net import ModelSpec, fit_from_moments
-from skyrank.operators.moments import grouped_moments, moments_with_total
+from skyrank.operators.elastic_net import ModelSpec, fit_from_moments, fit_from_sums
+from skyrank.operators.moments import grouped_sums, moments_with_total
 from skyrank.operators.splits import cutoff_epoch
 
 # Moment variables: the four features, then the three delay targets.
@@ -39,9 +39,27 @@ def fit_models(
     )
 
 
+def _fit_sums(sums: DataFrame, variables, specs, settings: ModelSettings) -> DataFrame:
+    centers = _centers(settings)
+    return fit_from_sums(
+        sums,
+        "AirlineId",
+        [centers.get(v, 0.0) for v in variables],
+        specs,
+        len(FEATURE_NAMES),
+        settings.reg_param,
+        settings.elastic_net_param,
+    )
+
+
 def train_models(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
-    """Pooled, amount and probability models from the training rows, in one scan."""
-    return fit_models(carrier_feature_moments(training, settings), TRAINING_SPECS, settings)
+    """Pooled, amount and probability models from the training rows, in one scan.
+
+    One grouped aggregation yields every carrier's sums; the solver finishes
+    the per-carrier and all-rows moments from them.
+    """
+    sums = grouped_sums(training, "AirlineId", TRAINING_VARIABLES, _centers(settings))
+    return _fit_sums(sums, TRAINING_VARIABLES, TRAINING_SPECS, settings)
 
 
 def fit_by_carrier(
@@ -49,11 +67,8 @@ def fit_by_carrier(
 ) -> DataFrame:
     """One model of ``label`` per carrier (no pooled row), e.g. a cancellation model."""
     variables = (*FEATURE_NAMES, label)
-    moments = grouped_moments(training, "AirlineId", variables, _centers(settings))
-    spec = ModelSpec(kind, len(FEATURE_NAMES), pooled=False)
-    return fit_from_moments(
-        moments, "AirlineId", [spec], len(FEATURE_NAMES), settings.reg_param, settings.elastic_net_param
-    )
+    sums = grouped_sums(training, "AirlineId", variables, _centers(settings))
+    return _fit_sums(sums, variables, [ModelSpec(kind, len(FEATURE_NAMES), pooled=False)], settings)
 
 
 def with_feature_names(models: DataFrame) -> DataFrame:
