@@ -11,19 +11,38 @@ identical re-deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyrank.config import DEFAULT_LIMITS
+from skyrank.operators.encode import bounded_broadcast
+from skyrank.sources.workspace import stage
+
 FLIGHT_KEY = ("FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime")
 
 
-def latest_deliveries(rows: DataFrame) -> DataFrame:
-    """The rows of each flight from its latest file, identical rows once."""
-    latest = rows.groupBy(*FLIGHT_KEY).agg(F.max("source_file").alias("latest_file"))
-    latest = latest.select(*[F.col(k).alias(f"key_{k}") for k in FLIGHT_KEY], "latest_file")
-    cond = [rows[k].eqNullSafe(latest[f"key_{k}"]) for k in FLIGHT_KEY]
-    cond.append(rows["source_file"] == latest["latest_file"])
-    kept = rows.join(latest, cond, "inner").select(*rows.columns)
+def file_order(rows: DataFrame) -> DataFrame:
+    """Each delivered file name with its position in text order (a small table: one row per file)."""
+    files = rows.select("source_file").distinct()
+    order = Window.orderBy(F.col("source_file").asc())
+    return files.select("source_file", F.row_number().over(order).cast("long").alias("file_rank"))
+
+
+def latest_deliveries(rows: DataFrame, max_files: int = DEFAULT_LIMITS.broadcast_rows) -> DataFrame:
+    """The rows of each flight from its latest file, identical rows once.
+
+    File names are replaced by their rank in text order (a small table,
+    written once and broadcast after a size check), so the latest file per
+    flight is a hash aggregation of an integer rather than a sort by six text
+    columns.
+    """
+    ranks = bounded_broadcast(stage(file_order(rows), "file-order"), max_files)
+    ranked = rows.join(ranks, "source_file")
+    latest = ranked.groupBy(*FLIGHT_KEY).agg(F.max("file_rank").alias("latest_rank"))
+    latest = latest.select(*[F.col(k).alias(f"key_{k}") for k in FLIGHT_KEY], "latest_rank")
+    cond = [ranked[k].eqNullSafe(latest[f"key_{k}"]) for k in FLIGHT_KEY]
+    cond.append(ranked["file_rank"] == latest["latest_rank"])
+    kept = ranked.join(latest, cond, "inner").select(*rows.columns)
     return kept.distinct()
 
 

@@ -102,7 +102,7 @@ def start_features_stream(
     airports = airports.select("Origin", "id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = encode_or_quarantine(batch, carriers, airports, settings).persist()
+        rows = encode_or_quarantine(tables.spread(batch), carriers, airports, settings).persist()
         try:
             sinks.write_batch(features_of(rows), f"{output}/features", batch_id)
             sinks.write_batch(quarantined(rows), f"{output}/quarantine", batch_id)
@@ -146,7 +146,7 @@ def start_incremental_prepare(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = tables.spread(batch).persist()
         typed = flight_ops.typed_flights(batch)
         try:
             known_carriers = _existing(spark, carrier_dir, schemas.CARRIER_CODES, batch_id)
