@@ -253,3 +253,23 @@ def request_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.groupBy(day.alias("day"), "status").agg(
         F.count(F.lit(1)).alias("requests"), _count_if(late).alias("late")
     )
+
+
+def route_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested routes that no kept carrier has flown since the cutoff.
+
+    Ranking does not check routes, so an answer for such a route rests only
+    on the models' extrapolation. Over readable requests with known airports
+    (each request once): per requested (origin, dest), the request count,
+    kept only when no prepared flight of a kept carrier on or after the
+    cutoff has that origin and destination codes. Both sides are aggregated
+    before the anti join, so only route rows are shuffled.
+    """
+    resolved = resolve(tables.read_fact_table(spark, folder, "route_requests"), tables.read_table(spark, folder, "airport_codes"))
+    asked = resolved.where(F.col("status") == STATUS_OK).groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("requests"))
+    settings = DEFAULT_MODEL_SETTINGS
+    features = prepared_features(flight_records(spark, folder))
+    kept = splits.exclude_carriers(features, settings.excluded_carriers)
+    recent = splits.holdout_split(kept, splits.cutoff_epoch(settings.cutoff_date, settings.time_zone))
+    flown = recent.select(F.col("Origin").alias("origin"), F.col("Dest").alias("dest")).distinct()
+    return asked.join(flown, ["origin", "dest"], "left_anti")
