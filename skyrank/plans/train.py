@@ -18,7 +18,15 @@ from skyrank.operators import evaluation, splits, training
 from skyrank.operators.mllib_fit import mllib_models
 from skyrank.operators.models import load_models, save_models as write_models
 from skyrank.operators.ranking import collect_bounded
-from skyrank.plans.prepare import flight_records, prepare, prepared_features, supplied_features
+from skyrank.operators.flights import typed_flights as typed_flights_of
+from skyrank.plans.prepare import (
+    features_from_typed,
+    flight_records,
+    prepare,
+    prepared_features,
+    staged_dictionaries,
+    supplied_features,
+)
 from skyrank.plans.recommend import Lookups, rank_requests
 from skyrank.sources import tables, workspace
 
@@ -79,11 +87,11 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_slice(spark: SparkSession, folder: str, code: str = "AS", target: str = "AirlineDelay") -> DataFrame:
     """One carrier's training rows as ``label, features``, found by its dictionary id."""
-    raw = flight_records(spark, folder)
-    features = prepared_features(raw)
-    ids = features.where(F.col("Reporting_Airline") == code).select("AirlineId").distinct()
-    found = collect_bounded(ids, 1, "carrier id")
-    airline = F.lit(found[0]["AirlineId"] if found else None).cast("long")
+    typed = typed_flights_of(flight_records(spark, folder))
+    carriers, airports = staged_dictionaries(typed)
+    found = collect_bounded(carriers.where(F.col("Reporting_Airline") == code).select("id"), 1, "carrier id")
+    airline = F.lit(found[0]["id"] if found else None).cast("long")
+    features = features_from_typed(typed, carriers, airports)
     return splits.carrier_slice(training_rows(features), airline, target)
 
 
