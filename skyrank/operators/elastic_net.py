@@ -16,8 +16,9 @@ zero weights and its value as intercept.
 The solve is coordinate descent (Friedman, Hastie and Tibshirani, 2010) run
 until the active set settles, then an exact linear solve on that active set
 checked against the optimality conditions, so the result is the minimiser
-itself rather than a solve cut short. It runs on the small moment table in
-``mapInPandas``: Python sees one row per model, never a flight.
+itself rather than a solve cut short. It runs on the small table of
+per-group sums in ``mapInPandas``: Python sees one row per group, never a
+flight.
 """
 
 from __future__ import annotations
@@ -148,53 +149,6 @@ def fit_row(n: int, means: np.ndarray, cov: np.ndarray, features: int, label: in
     return intercept, [float(x) for x in w], [float(x) for x in m[f]]
 
 
-def fit_from_moments(
-    moments: DataFrame,
-    key: str,
-    specs: Sequence[ModelSpec],
-    features: int,
-    reg: float,
-    alpha: float,
-) -> DataFrame:
-    """One model row per moment row and matching spec, in ``FIT_SCHEMA``.
-
-    ``moments`` has ``key, n, means, cov`` with the first ``features``
-    variables as model inputs. Rows with ``n = 0`` give no model.
-    """
-    specs = tuple(specs)
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                n = int(row.n)
-                if n <= 0:
-                    continue
-                group = getattr(row, key)
-                is_pooled = group is None or (isinstance(group, float) and np.isnan(group))
-                for spec in specs:
-                    if spec.pooled != is_pooled:
-                        continue
-                    intercept, coefs, fmeans = fit_row(
-                        n, np.asarray(row.means), np.asarray(row.cov), features, spec.label, reg, alpha
-                    )
-                    out.append(
-                        {
-                            "kind": spec.kind,
-                            "AirlineId": None if is_pooled else int(group),
-                            "n": n,
-                            "intercept": intercept,
-                            "coefficients": coefs,
-                            "feature_means": fmeans,
-                        }
-                    )
-            frame = pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
-            frame["AirlineId"] = frame["AirlineId"].astype("Int64")
-            yield frame
-
-    return moments.mapInPandas(fit, FIT_SCHEMA)
-
-
 def _pairs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
 

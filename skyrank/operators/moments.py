@@ -26,11 +26,6 @@ def usable(variables: Sequence[str]) -> F.Column:
     return cond
 
 
-def usable_rows(df: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Rows where every variable is present and not NaN."""
-    return df.where(usable(variables))
-
-
 def _pairs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
 

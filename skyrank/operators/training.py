@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.config import DEFAULT_MODEL_SETTINGS, FEATURE_NAMES, ModelSettings
-from skyrank.operators.elastic_net import ModelSpec, fit_from_moments, fit_from_sums
+from skyrank.operators.elastic_net import ModelSpec, fit_from_sums
 from skyrank.operators.moments import grouped_sums, moments_with_total
 from skyrank.operators.splits import cutoff_epoch
 
@@ -30,15 +30,6 @@ def carrier_feature_moments(training: DataFrame, settings: ModelSettings = DEFAU
     return moments_with_total(training, "AirlineId", TRAINING_VARIABLES, _centers(settings))
 
 
-def fit_models(
-    moments: DataFrame, specs=TRAINING_SPECS, settings: ModelSettings = DEFAULT_MODEL_SETTINGS
-) -> DataFrame:
-    """Model rows (kind, AirlineId, n, intercept, coefficients, feature_means)."""
-    return fit_from_moments(
-        moments, "AirlineId", specs, len(FEATURE_NAMES), settings.reg_param, settings.elastic_net_param
-    )
-
-
 def _fit_sums(sums: DataFrame, variables, specs, settings: ModelSettings) -> DataFrame:
     centers = _centers(settings)
     return fit_from_sums(

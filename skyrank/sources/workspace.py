@@ -9,7 +9,6 @@ there every task runs on the same machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,6 +50,3 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     return spark.read.parquet(path)
 
-
-def join_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyrank.config import FEATURE_NAMES
 from skyrank.operators import moments, training
-from skyrank.operators.elastic_net import ModelSpec, fit_from_moments, fit_row, solve
+from skyrank.operators.elastic_net import ModelSpec, fit_from_sums, fit_row, solve
 
 CLOSED_FORMS = [
     ([0, 10, 20, 30], 9.7331, 0.4003),
@@ -22,10 +22,10 @@ CLOSED_FORMS = [
 
 @pytest.mark.parametrize("labels,weight,intercept", CLOSED_FORMS)
 def test_closed_forms_through_spark(spark, labels, weight, intercept):
-    rows = [(float(x), 7.0, 5.0, 9.0, float(y), 1) for x, y in enumerate(labels)]
-    df = spark.createDataFrame(rows, "FlightDate double, AirlineId double, OriginId double, DestId double, y double, g long")
-    per = moments.grouped_moments(df, "g", [*FEATURE_NAMES, "y"])
-    fitted = fit_from_moments(per.withColumnRenamed("g", "AirlineId"), "AirlineId", [ModelSpec("amount", 4, False)], 4, 0.3, 0.8)
+    rows = [(float(x), 7, 5.0, 9.0, float(y)) for x, y in enumerate(labels)]
+    df = spark.createDataFrame(rows, "FlightDate double, AirlineId long, OriginId double, DestId double, y double")
+    sums = moments.grouped_sums(df, "AirlineId", [*FEATURE_NAMES, "y"])
+    fitted = fit_from_sums(sums, "AirlineId", [0.0] * 5, [ModelSpec("amount", 4, False)], 4, 0.3, 0.8)
     row = fitted.collect()[0]
     assert row["coefficients"][0] == pytest.approx(weight, abs=1e-4)
     assert row["coefficients"][1:] == [0.0, 0.0, 0.0]
