@@ -46,10 +46,23 @@ def latest_deliveries(rows: DataFrame, max_files: int = DEFAULT_LIMITS.broadcast
     return kept.distinct()
 
 
-def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
+def _same_flight(left: DataFrame, right: DataFrame, prefix: str):
+    return [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in FLIGHT_KEY]
+
+
+def merge_delivery(current: DataFrame, delivery: DataFrame, max_keys: int = DEFAULT_LIMITS.broadcast_rows) -> DataFrame:
     """Merge a later delivery into a deduplicated table, replacing older versions.
 
-    The rule is idempotent and order-free, so applying it to the union of the
-    stored table and the new rows gives the table a full rebuild would give.
+    Only flights present in the delivery can change. Their keys (a staged,
+    size-checked table, usually a small share of the stored flights) split
+    the stored rows: the untouched ones are kept as they are, the touched
+    ones are re-decided together with the delivery. With a broadcastable key
+    set the stored table is not shuffled at all; the result equals a full
+    rebuild over all deliveries.
     """
-    return latest_deliveries(current.unionByName(delivery))
+    keys = stage(delivery.select(*FLIGHT_KEY).distinct(), "delivery-keys")
+    keys = bounded_broadcast(keys.select(*[F.col(k).alias(f"new_{k}") for k in FLIGHT_KEY]), max_keys)
+    same = _same_flight(current, keys, "new_")
+    untouched = current.join(keys, same, "left_anti")
+    touched = current.join(keys, same, "left_semi")
+    return untouched.unionByName(latest_deliveries(touched.unionByName(delivery)))
