@@ -97,11 +97,11 @@ def test_fits_agree_with_mllib_run_to_convergence(spark, sf_small):
     ]
     for kind, airline, rows, label in cases:
         data = assembler.transform(rows.select(*FEATURE_NAMES, F.col(label).cast("double").alias("label")))
-        reference = LinearRegression(maxIter=2000, regParam=0.3, elasticNetParam=0.8, tol=1e-12).fit(data)
+        converged = LinearRegression(maxIter=2000, regParam=0.3, elasticNetParam=0.8, tol=1e-12).fit(data)
         ours = models[(kind, airline)]
         sample = [r["features"].toArray() for r in data.limit(50).collect()]
         for x in sample:
-            expected = reference.intercept + float(np.dot(reference.coefficients.toArray(), x))
+            expected = converged.intercept + float(np.dot(converged.coefficients.toArray(), x))
             got = ours["intercept"] + float(np.dot(ours["coefficients"], x))
             assert got == pytest.approx(expected, rel=1e-3, abs=1e-3)
     training_set.unpersist()
