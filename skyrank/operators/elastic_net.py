@@ -238,3 +238,46 @@ def fit_from_sums(
         yield frame
 
     return sums.coalesce(1).mapInPandas(fit, FIT_SCHEMA)
+
+
+MOMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("AirlineId", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("means", T.ArrayType(T.DoubleType())),
+        T.StructField("cov", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def moments_from_sums(sums: DataFrame, key: str, centers: Sequence[float]) -> DataFrame:
+    """Per group and for all rows (null key): ``n``, ``means`` and row-major population ``cov``.
+
+    Like ``fit_from_sums``, the small per-group sums table is finished in one
+    task; the all-rows moments come from the sums added up.
+    """
+    centers = np.asarray(centers, dtype=float)
+    k = len(centers)
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        groups = []
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                groups.append((row[key], _sums_of(row, k)))
+        out = []
+        for group, (n, s, p, lo, hi) in sorted(groups, key=lambda g: g[0]):
+            means, cov = finish_sums(n, s, p, lo, hi, centers)
+            out.append({"AirlineId": int(group), "n": int(n), "means": list(means), "cov": list(cov.ravel())})
+        if groups:
+            n = sum(g[1][0] for g in groups)
+            s = sum(g[1][1] for g in groups)
+            p = sum(g[1][2] for g in groups)
+            lo = np.min([g[1][3] for g in groups], axis=0)
+            hi = np.max([g[1][4] for g in groups], axis=0)
+            means, cov = finish_sums(n, s, p, lo, hi, centers)
+            out.append({"AirlineId": None, "n": int(n), "means": list(means), "cov": list(cov.ravel())})
+        frame = pd.DataFrame(out, columns=MOMENT_SCHEMA.fieldNames())
+        frame["AirlineId"] = frame["AirlineId"].astype("Int64")
+        yield frame
+
+    return sums.coalesce(1).mapInPandas(finish, MOMENT_SCHEMA)

@@ -17,15 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(variables: Sequence[str]) -> F.Column:
-    """True where every variable is present and not NaN."""
-    cond = F.lit(True)
-    for v in variables:
-        x = F.col(v).cast("double")
-        cond = cond & x.isNotNull() & ~F.isnan(x)
-    return cond
-
-
 def _pairs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
 
@@ -52,81 +43,3 @@ def grouped_sums(
     aggs += [F.expr(f"min({x})").alias(f"lo{i}") for i, x in enumerate(raw)]
     aggs += [F.expr(f"max({x})").alias(f"hi{i}") for i, x in enumerate(raw)]
     return df.groupBy(key).agg(*aggs).where(F.col("n") > 0)
-
-
-def total_sums(sums: DataFrame, key: str, k: int) -> DataFrame:
-    """The sums of all groups together, keyed by null (a tiny aggregation over group rows)."""
-    aggs = [F.sum("n").alias("n")]
-    aggs += [F.sum(f"s{i}").alias(f"s{i}") for i in range(k)]
-    aggs += [F.sum(f"p{i}_{j}").alias(f"p{i}_{j}") for i, j in _pairs(k)]
-    aggs += [F.min(f"lo{i}").alias(f"lo{i}") for i in range(k)]
-    aggs += [F.max(f"hi{i}").alias(f"hi{i}") for i in range(k)]
-    total = sums.groupBy().agg(*aggs).where(F.col("n") > 0)
-    return total.select(F.lit(None).cast(sums.schema[key].dataType).alias(key), *total.columns)
-
-
-def moments_from_sums(
-    sums: DataFrame, key: str, variables: Sequence[str], centers: Mapping[str, float] | None = None
-) -> DataFrame:
-    """Count, means and population covariances (row-major) from ``grouped_sums`` rows.
-
-    Each variable was shifted by a fixed ``centers`` value (0 by default)
-    near its typical size, so ``sum(xy)/n - mean(x)mean(y)`` loses no more
-    than a digit even for epoch seconds near 1.5e9. A variable whose minimum
-    equals its maximum is exactly constant: its mean is that value and its
-    covariances are 0, free of rounding (ids near 1e12 would otherwise leave
-    a tiny spurious variance).
-    """
-    centers = dict(centers or {})
-    k = len(variables)
-    n = F.col("n").cast("double")
-
-    def constant(i: int):
-        return F.col(f"lo{i}") == F.col(f"hi{i}")
-
-    def mean(i: int, v: str):
-        return F.when(constant(i), F.col(f"lo{i}")).otherwise(F.col(f"s{i}") / n + F.lit(float(centers.get(v, 0.0))))
-
-    def cov(i: int, j: int):
-        raw = (F.col(f"p{i}_{j}") - F.col(f"s{i}") * F.col(f"s{j}") / n) / n
-        if i == j:
-            raw = F.greatest(raw, F.lit(0.0))
-        return F.when(constant(i) | constant(j), F.lit(0.0)).otherwise(raw)
-
-    def at(i: int, j: int):
-        return F.col(f"c{min(i, j)}_{max(i, j)}")
-
-    finished = sums.select(
-        key,
-        "n",
-        *[mean(i, v).alias(f"m{i}") for i, v in enumerate(variables)],
-        *[cov(i, j).alias(f"c{i}_{j}") for i, j in _pairs(k)],
-    )
-    return finished.select(
-        key,
-        "n",
-        F.array(*[F.col(f"m{i}") for i in range(k)]).alias("means"),
-        F.array(*[at(i, j) for i in range(k) for j in range(k)]).alias("cov"),
-    )
-
-
-def grouped_moments(
-    df: DataFrame, key: str, variables: Sequence[str], centers: Mapping[str, float] | None = None
-) -> DataFrame:
-    """Per ``key``: ``n``, ``means`` (one per variable) and ``cov`` (row-major k*k)."""
-    return moments_from_sums(grouped_sums(df, key, variables, centers), key, variables, centers)
-
-
-def moments_with_total(
-    df: DataFrame, key: str, variables: Sequence[str], centers: Mapping[str, float] | None = None
-) -> DataFrame:
-    """Per-group moments plus one row with a null key for all rows together.
-
-    The all-rows sums are the sums of the group rows. The group sums (one
-    small row per group) are cached, so both branches read them and the
-    facts are scanned and shuffled once.
-    """
-    sums = grouped_sums(df, key, variables, centers).cache()
-    both = sums.unionByName(total_sums(sums, key, len(variables)))
-    return moments_from_sums(both, key, variables, centers)
-

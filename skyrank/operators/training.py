@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.config import DEFAULT_MODEL_SETTINGS, FEATURE_NAMES, ModelSettings
-from skyrank.operators.elastic_net import ModelSpec, fit_from_sums
-from skyrank.operators.moments import grouped_sums, moments_with_total
+from skyrank.operators.elastic_net import ModelSpec, fit_from_sums, moments_from_sums
+from skyrank.operators.moments import grouped_sums
 from skyrank.operators.splits import cutoff_epoch
 
 # Moment variables: the four features, then the three delay targets.
@@ -26,8 +26,10 @@ def _centers(settings: ModelSettings) -> dict[str, float]:
 
 
 def carrier_feature_moments(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
-    """Count, means and covariances of the seven variables per carrier and overall."""
-    return moments_with_total(training, "AirlineId", TRAINING_VARIABLES, _centers(settings))
+    """Count, means and covariances of the seven variables per carrier and overall (null id)."""
+    centers = _centers(settings)
+    sums = grouped_sums(training, "AirlineId", TRAINING_VARIABLES, centers)
+    return moments_from_sums(sums, "AirlineId", [centers.get(v, 0.0) for v in TRAINING_VARIABLES])
 
 
 def _fit_sums(sums: DataFrame, variables, specs, settings: ModelSettings) -> DataFrame:

@@ -76,7 +76,10 @@ def test_constant_feature_gets_zero_weight():
 def test_pooled_moments_equal_direct_moments(spark):
     rows = [(g, float(x), float(y)) for g, x, y in [(1, 1, 2), (1, 2, 3), (2, 5, 1), (2, 7, 0), (2, 9, 4), (3, 4, 4)]]
     df = spark.createDataFrame(rows, "g long, x double, y double")
-    both = moments.moments_with_total(df, "g", ["x", "y"]).where(F.col("g").isNull()).collect()[0]
+    from skyrank.operators.elastic_net import moments_from_sums
+
+    sums = moments.grouped_sums(df.withColumnRenamed("g", "AirlineId"), "AirlineId", ["x", "y"])
+    both = moments_from_sums(sums, "AirlineId", [0.0, 0.0]).where(F.col("AirlineId").isNull()).collect()[0]
     data = np.array([[x, y] for _, x, y in rows])
     assert both["n"] == 6
     assert both["means"] == pytest.approx(list(data.mean(0)))
