@@ -145,8 +145,9 @@ def fit_row(n: int, means: np.ndarray, cov: np.ndarray, features: int, label: in
     m = np.asarray(means, dtype=float)
     f = list(range(features))
     w = solve(C[np.ix_(f, f)], C[f, label], float(C[label, label]), reg, alpha)
-    intercept = float(m[label] - float(np.dot(w, m[f])))
-    return intercept, [float(x) for x in w], [float(x) for x in m[f]]
+    intercept = float(m[label] - float(np.dot(w, m[f]))) + 0.0
+    # Adding 0.0 turns a signed zero into 0.0.
+    return intercept, [float(x) + 0.0 for x in w], [float(x) for x in m[f]]
 
 
 def _pairs(k: int):

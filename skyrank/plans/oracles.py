@@ -22,5 +22,5 @@ def oracle_queries() -> dict[str, str]:
         if path.name == _SHARED:
             continue
         body = path.read_text().strip().rstrip(";")
-        out[path.stem] = f"WITH {shared},\nresult AS (\n{body}\n)\nSELECT * FROM result"
+        out[path.stem] = f"WITH RECURSIVE {shared},\nresult AS (\n{body}\n)\nSELECT * FROM result"
     return out
