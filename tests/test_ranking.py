@@ -184,3 +184,31 @@ def test_joined_path_equals_compiled_path(spark, odd_dir, k):
     c = ranking.candidate_rows(resolved, candidates, compiled).collect()
     d = ranking.candidate_rows(resolved, candidates, joined).collect()
     assert sorted(map(tuple, c)) == sorted(map(tuple, d))
+
+
+def _jobs_for(spark, group, action):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_requests(spark, sf_small):
+    from skyrank.plans.recommend import stored_lookups
+    from skyrank.sources import tables
+
+    found = stored_lookups(spark, sf_small)
+    requests_table = tables.read_table(spark, sf_small, "route_requests")
+    ids = sorted(r[0] for r in requests_table.select("request_id").distinct().collect())
+
+    def run(lowest_id):
+        table = requests_table.where(F.col("request_id") >= lowest_id)
+        return lambda: rank_requests(table, found).write.format("noop").mode("overwrite").save()
+
+    run(ids[0])()
+    small = _jobs_for(spark, "rank-few", run(ids[-5]))
+    large = _jobs_for(spark, "rank-all", run(ids[0]))
+    assert small == large
