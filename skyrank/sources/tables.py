@@ -26,6 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
+def byte_size(text: str) -> int:
+    """A Spark size setting such as ``134217728b``, ``128m`` or ``1g``, in bytes."""
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = str(text).strip().lower().rstrip("b")
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table too small to fill the cluster's task slots with file splits.
 
@@ -38,7 +47,7 @@ def spread(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("bB") or 134217728)
+    split = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size >= slots * split:
         return df
