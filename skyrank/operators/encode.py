@@ -20,6 +20,11 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_LIMITS.broadcast
     return F.broadcast(small) if rows <= max_rows else small
 
 
+def one_id_per_code(dictionary: DataFrame, code_column: str) -> DataFrame:
+    """``code, id`` with one id per code (the smallest), so a lookup never adds rows."""
+    return dictionary.groupBy(code_column).agg(F.min("id").alias("id"))
+
+
 def encode_codes(
     flights: DataFrame,
     carriers: DataFrame,

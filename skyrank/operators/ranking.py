@@ -93,12 +93,14 @@ def build_candidates(
     usable = usable_models(models, carriers).select("kind", "AirlineId", "intercept", "coefficients", "feature_means")
     by_key = {(r["kind"], r["AirlineId"]): _model(r) for r in collect_bounded(usable, max_rows, "model table")}
     code_rows = collect_bounded(carriers.select("Reporting_Airline", "id"), max_rows, "carrier dictionary")
-    code_of = {int(r["id"]): r["Reporting_Airline"] for r in code_rows}
+    code_of: dict[int, str] = {}
+    for r in sorted(code_rows, key=lambda r: r["Reporting_Airline"], reverse=True):
+        code_of[int(r["id"])] = r["Reporting_Airline"]
     id_of = {r["Reporting_Airline"]: int(r["id"]) for r in code_rows}
-    name_of = {
-        int(r["AirlineId"]): r["AirlineName"]
-        for r in collect_bounded(names.select("AirlineId", "AirlineName"), max_rows, "carrier names")
-    }
+    name_rows = collect_bounded(names.select("AirlineId", "AirlineName"), max_rows, "carrier names")
+    name_of: dict[int, str] = {}
+    for r in sorted(name_rows, key=lambda r: r["AirlineName"], reverse=True):
+        name_of[int(r["AirlineId"])] = r["AirlineName"]
     out = []
     for airline in ids:
         out.append(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyrank.config import DEFAULT_LIMITS, STATUS_BAD_REQUEST, STATUS_OK, STATUS_UNKNOWN_AIRPORT
 from skyrank.functions.parsing import local_midnight_epoch, parse_day
-from skyrank.operators.encode import bounded_broadcast
+from skyrank.operators.encode import bounded_broadcast, one_id_per_code
 
 
 def distinct_requests(requests: DataFrame, columns: tuple[str, ...] = ("request_id", "line")) -> DataFrame:
@@ -73,7 +73,7 @@ def resolve_airports(
     are not checked. The airport table is small and size-checked, so both
     lookups are broadcast hash joins and requests are not shuffled.
     """
-    ids = bounded_broadcast(airports.select("Origin", "id"), max_broadcast_rows)
+    ids = bounded_broadcast(one_id_per_code(airports, "Origin"), max_broadcast_rows)
     origin_ids = ids.select(F.col("Origin").alias("origin_code"), F.col("id").alias("OriginId"))
     dest_ids = ids.select(F.col("Origin").alias("dest_code"), F.col("id").alias("DestId"))
     df = parsed.join(origin_ids, parsed["origin"] == origin_ids["origin_code"], "left")

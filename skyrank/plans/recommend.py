@@ -155,10 +155,13 @@ def attach_carrier_names(spark: SparkSession, folder: str) -> DataFrame:
     lookups = stored_lookups(spark, folder)
     models = lookups.models
     amount_ids = models.where((F.col("kind") == "amount") & F.col("AirlineId").isNotNull()).select("AirlineId").distinct()
-    baseline = amount_ids.limit(1).select(F.lit(DEFAULT_RANK_SETTINGS.baseline_id).cast("long").alias("AirlineId"))
+    baseline = spark.createDataFrame([(DEFAULT_RANK_SETTINGS.baseline_id,)], "AirlineId long")
     ids = amount_ids.unionByName(baseline)
-    codes = bounded_broadcast(lookups.carriers.select(F.col("id").alias("AirlineId"), "Reporting_Airline"))
-    names = bounded_broadcast(lookups.names.select("AirlineId", "AirlineName"))
+    # One code and one name per id, so the lookups never add rows.
+    codes = bounded_broadcast(
+        lookups.carriers.groupBy(F.col("id").alias("AirlineId")).agg(F.min("Reporting_Airline").alias("Reporting_Airline"))
+    )
+    names = bounded_broadcast(lookups.names.groupBy("AirlineId").agg(F.min("AirlineName").alias("AirlineName")))
     return ids.join(codes, "AirlineId", "left").join(names, "AirlineId", "left").select(
         "AirlineId", "Reporting_Airline", "AirlineName"
     )

@@ -65,8 +65,12 @@ def encode_or_quarantine(
     in the dictionaries. Dictionaries are small and size-checked, so the
     lookups are broadcast joins.
     """
-    carrier_ids = encode.bounded_broadcast(carriers.select(F.col("Reporting_Airline").alias("c_code"), F.col("id").alias("AirlineId")))
-    airport_ids = encode.bounded_broadcast(airports.select("Origin", "id"))
+    carrier_ids = encode.bounded_broadcast(
+        encode.one_id_per_code(carriers, "Reporting_Airline").select(
+            F.col("Reporting_Airline").alias("c_code"), F.col("id").alias("AirlineId")
+        )
+    )
+    airport_ids = encode.bounded_broadcast(encode.one_id_per_code(airports, "Origin"))
     origin_ids = airport_ids.select(F.col("Origin").alias("o_code"), F.col("id").alias("OriginId"))
     dest_ids = airport_ids.select(F.col("Origin").alias("d_code"), F.col("id").alias("DestId"))
     texts = raw.select(*[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS], "source_file", *RAW_COLUMNS)

@@ -157,7 +157,8 @@ def test_names_are_kept_untrimmed(spark):
 def test_ranking_plan_has_no_shuffle_after_dedupe_and_no_python(spark):
     plan = rank_requests(requests(spark), lookups(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange hashpartitioning") <= 1
+    assert plan.count("Exchange hashpartitioning(request_id") == 1
+    assert "SortMergeJoin" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
