@@ -3,7 +3,8 @@
 A text's features are the character n-grams of its words, each counted once
 and hashed. A feature is scaled by its naive Bayes log-count ratio, how much
 more often it occurs in toxic texts than in others, and a logistic regression
-weighs the scaled features.
+weighs the scaled features. Features whose ratio could be chance are left out,
+since a long text has thousands of those.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ from pyspark.sql import functions as F
 from skyrank.sources.workspace import stage
 
 FEATURES = 1 << 18
-LENGTHS = (3, 4, 5)
+LENGTHS = (3, 4, 5, 6)
 #: Labelled texts that the model is fitted on at most, chosen by hash of their ids.
 TRAINING_ROWS = 20_000
-
-
-#: Where each feature was seen last in the text at hand.
-_LAST = np.zeros(FEATURES, np.int64)
+#: A feature counts if it occurs in so many texts and its share of toxic ones is so many deviations from chance.
+LEAST_TEXTS, CHANCE = 3, 4
 
 
 def ngram_features(text: str) -> np.ndarray:
-    """The distinct features of a text: n-grams within its lower-cased words and a blank on either side."""
+    """The features of a text's lower-cased words, each with a blank on either side; some occur more than once."""
     words = dict.fromkeys(text.lower().split())
     codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
     blank = np.cumsum(codes == 32)
@@ -44,10 +43,13 @@ def ngram_features(text: str) -> np.ndarray:
         if n in LENGTHS:  # a blank may only come first or last
             inner = blank[n - 2 : len(blank) - 1] == blank[: len(blank) - n + 1]
             found.append(((mixed[inner] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(46)).astype(np.int32))
-    features = np.concatenate(found) if found else np.empty(0, np.int32)
-    places = np.arange(len(features))
-    _LAST[features] = places
-    return features[_LAST[features] == places]
+    return np.concatenate(found) if found else np.empty(0, np.int32)
+
+
+def distinct(features: np.ndarray) -> np.ndarray:
+    """Each feature once, in order."""
+    features = np.sort(features)
+    return features[np.diff(features, prepend=-1) != 0]
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,9 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """How likely the text is toxic, 0 to 1; null counts as empty."""
-        return float(1 / (1 + np.exp(-(self.weights[ngram_features(text or "")].sum() + self.intercept))))
+        features = ngram_features(text or "")
+        used = distinct(features[self.weights[features] != 0])
+        return float(1 / (1 + np.exp(-(self.weights[used].sum(dtype=float) + self.intercept))))
 
 
 def fit(
@@ -67,7 +71,7 @@ def fit(
     text_column: str = "text",
     label_column: str = "toxic",
     max_rows: int = TRAINING_ROWS,
-    penalty: float = 1e-4,
+    penalty: float = 1e-3,
 ) -> ToxicityModel:
     """Learn from the texts that ``labels`` marks 0 or 1.
 
@@ -83,7 +87,7 @@ def fit(
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([np.sort(ngram_features(t.as_py())) for t in batch.column(0)], pa.list_(pa.int32()))
+            found = pa.array([distinct(ngram_features(t.as_py())) for t in batch.column(0)], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["features", "toxic"])
 
     rows = stage(texts.select("text", "toxic").mapInArrow(features, "features array<int>, toxic double"), "ngrams")
@@ -93,18 +97,25 @@ def fit(
         return ToxicityModel(weights, 30.0 if kinds.get(1.0) else -30.0)
     counts = rows.select(F.explode("features").alias("f"), "toxic").groupBy("f")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).toPandas()  # FEATURES rows at most
-    toxic, clean = np.ones(FEATURES), np.ones(FEATURES)
-    toxic[counts["f"]] += counts["toxic"]
-    clean[counts["f"]] += counts["texts"] - counts["toxic"]
-    ratios = np.log(toxic / (kinds[1.0] + 2)) - np.log(clean / (kinds[0.0] + 2))
+    texts_of, share = sum(kinds.values()), kinds[1.0] / sum(kinds.values())
+    seen, toxic = counts["texts"].to_numpy(), counts["toxic"].to_numpy()
+    spread = np.sqrt(seen * share * (1 - share) * (1 - seen / (texts_of + 1)))
+    telling = (seen >= LEAST_TEXTS) & (np.abs(toxic - seen * share) > CHANCE * spread)
+    chosen, seen, toxic = counts["f"].to_numpy()[telling], seen[telling], toxic[telling]
+    if not len(chosen):
+        return ToxicityModel(weights, float(np.log(share / (1 - share))))
+    ratios = np.log((toxic + share) / (kinds[1.0] + share))
+    ratios -= np.log((seen - toxic + 1 - share) / (kinds[0.0] + 1 - share))
+    place = dict(zip(chosen.tolist(), range(len(chosen))))
 
     @F.udf(VectorUDT())
-    def scaled(found: list[int]) -> SparseVector:
-        return SparseVector(FEATURES, found, ratios[found] if found else [])
+    def scaled(features: list[int]) -> SparseVector:
+        own = sorted(place[f] for f in features if f in place)
+        return SparseVector(len(place), own, ratios[own])
 
-    regression = LogisticRegression(labelCol="toxic", regParam=penalty, standardization=False, maxIter=50)
+    regression = LogisticRegression(labelCol="toxic", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
     model = regression.fit(rows.select(scaled("features").alias("features"), "toxic"))
-    weights[:] = model.coefficients.toArray() * ratios
+    weights[chosen] = model.coefficients.toArray() * ratios
     return ToxicityModel(weights, float(model.intercept))
 
 
