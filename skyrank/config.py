@@ -94,9 +94,6 @@ class RankSettings:
     top_k: int = 20
     time_zone: str = "America/Denver"
     baseline_id: int = BASELINE_AIRLINE_ID
-    # Candidate sets up to this size are compiled into the scoring expression;
-    # larger ones are joined to the model table instead.
-    max_inline_candidates: int = 512
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,8 @@
 
 A flight is identified by six raw texts (a null matches a null). Among the
 rows of a flight, only those from the greatest ``source_file`` survive, and
-identical rows among them appear once. The latest file per flight comes from
-a grouped aggregation (partial aggregation first, so a hot key costs one
-partial row per task); it is joined back on the key, where adaptive
-execution splits a skewed key's partition, and a final ``distinct`` removes
-identical re-deliveries.
+identical rows among them appear once. Rows are shuffled once, by flight:
+the latest file is a window maximum, and equal rows already stand together.
 """
 
 from __future__ import annotations
@@ -21,29 +18,11 @@ from skyrank.sources.workspace import stage
 FLIGHT_KEY = ("FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime")
 
 
-def file_order(rows: DataFrame) -> DataFrame:
-    """Each delivered file name with its position in text order (a small table: one row per file)."""
-    files = rows.select("source_file").distinct()
-    order = Window.orderBy(F.col("source_file").asc())
-    return files.select("source_file", F.row_number().over(order).cast("long").alias("file_rank"))
-
-
-def latest_deliveries(rows: DataFrame, max_files: int = DEFAULT_LIMITS.broadcast_rows) -> DataFrame:
-    """The rows of each flight from its latest file, identical rows once.
-
-    File names are replaced by their rank in text order (a small table,
-    written once and broadcast after a size check), so the latest file per
-    flight is a hash aggregation of an integer rather than a sort by six text
-    columns.
-    """
-    ranks = bounded_broadcast(stage(file_order(rows), "file-order"), max_files)
-    ranked = rows.join(ranks, "source_file")
-    latest = ranked.groupBy(*FLIGHT_KEY).agg(F.max("file_rank").alias("latest_rank"))
-    latest = latest.select(*[F.col(k).alias(f"key_{k}") for k in FLIGHT_KEY], "latest_rank")
-    cond = [ranked[k].eqNullSafe(latest[f"key_{k}"]) for k in FLIGHT_KEY]
-    cond.append(ranked["file_rank"] == latest["latest_rank"])
-    kept = ranked.join(latest, cond, "inner").select(*rows.columns)
-    return kept.distinct()
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """The rows of each flight from its latest file, identical rows once."""
+    latest = F.max("source_file").over(Window.partitionBy(*FLIGHT_KEY))
+    kept = rows.withColumn("latest_file", latest).where(F.col("source_file") == F.col("latest_file"))
+    return kept.select(*rows.columns).distinct()
 
 
 def _same_flight(left: DataFrame, right: DataFrame, prefix: str):

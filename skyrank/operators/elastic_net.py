@@ -238,7 +238,7 @@ def fit_from_sums(
         frame["AirlineId"] = frame["AirlineId"].astype("Int64")
         yield frame
 
-    return sums.coalesce(1).mapInPandas(fit, FIT_SCHEMA)
+    return sums.repartition(1).mapInPandas(fit, FIT_SCHEMA)
 
 
 MOMENT_SCHEMA = T.StructType(
@@ -281,4 +281,4 @@ def moments_from_sums(sums: DataFrame, key: str, centers: Sequence[float]) -> Da
         frame["AirlineId"] = frame["AirlineId"].astype("Int64")
         yield frame
 
-    return sums.coalesce(1).mapInPandas(finish, MOMENT_SCHEMA)
+    return sums.repartition(1).mapInPandas(finish, MOMENT_SCHEMA)

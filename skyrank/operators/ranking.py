@@ -6,11 +6,6 @@ the scoring expression as literals. Each request row then computes an array
 of candidate structs, sorts it, cuts it to ``k`` and explodes it: a pure
 projection with no join and no shuffle of requests, which works the same on
 a batch table and on a stream (where ranking windows are not allowed).
-
-A candidate set larger than ``RankSettings.max_inline_candidates`` is not
-compiled in: each request is expanded by the candidate ids, joined to the
-candidate table on ``AirlineId`` (broadcast when its size allows) and ranked
-with a window per request. Both forms give the same rows.
 """
 
 from __future__ import annotations
@@ -28,11 +23,7 @@ from skyrank.config import (
     STATUS_OK,
     RankSettings,
 )
-from pyspark.sql import Window
-from pyspark.sql import types as T
-
 from skyrank.functions.scoring import linear_score, literal_score
-from skyrank.operators.encode import bounded_broadcast
 from skyrank.operators.models import usable_models
 
 
@@ -180,91 +171,10 @@ def candidate_array(candidates: Sequence[Candidate], settings: RankSettings = DE
     return F.array(*structs)
 
 
-CANDIDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("AirlineId", T.LongType()),
-        T.StructField("is_baseline", T.BooleanType()),
-        T.StructField("amount_intercept", T.DoubleType()),
-        T.StructField("amount_coefficients", T.ArrayType(T.DoubleType())),
-        T.StructField("amount_airline", T.DoubleType()),
-        T.StructField("probability_intercept", T.DoubleType()),
-        T.StructField("probability_coefficients", T.ArrayType(T.DoubleType())),
-        T.StructField("probability_airline", T.DoubleType()),
-        T.StructField("Reporting_Airline", T.StringType()),
-        T.StructField("AirlineName", T.StringType()),
-    ]
-)
-
-
-def candidate_table(spark, candidates: Sequence[Candidate]) -> DataFrame:
-    """The candidate set as a table, one row per candidate."""
-    rows = []
-    for c in candidates:
-        a, p = c.amount, c.probability
-        rows.append(
-            (
-                c.airline_id,
-                c.is_baseline,
-                a.intercept if a else None,
-                list(a.coefficients) if a else None,
-                c.amount_airline if a else None,
-                p.intercept if p else None,
-                list(p.coefficients) if p else None,
-                c.probability_airline if p else None,
-                c.code,
-                c.name,
-            )
-        )
-    return spark.createDataFrame(rows, CANDIDATE_SCHEMA)
-
-
-def _joined_candidates(resolved: DataFrame, candidates: Sequence[Candidate], settings: RankSettings) -> DataFrame:
-    """Request-candidate rows through an equi-join with the candidate table."""
-    table = bounded_broadcast(candidate_table(resolved.sparkSession, candidates))
-    ids = F.array(*[F.lit(c.airline_id).cast("long") for c in candidates])
-    pairs = resolved.select(
-        "request_id", "status", "epoch_seconds", "OriginId", "DestId", F.explode(ids).alias("AirlineId")
-    )
-    df = pairs.join(table, "AirlineId")
-    x0 = F.col("epoch_seconds").cast("double")
-    origin, dest = F.col("OriginId").cast("double"), F.col("DestId").cast("double")
-    ok = F.col("status") == F.lit(STATUS_OK)
-    amount = F.when(
-        ok, linear_score(F.col("amount_intercept"), F.col("amount_coefficients"), [x0, F.col("amount_airline"), origin, dest])
-    )
-    chance = F.when(
-        ok,
-        linear_score(
-            F.col("probability_intercept"), F.col("probability_coefficients"), [x0, F.col("probability_airline"), origin, dest]
-        ),
-    )
-    scored = ok & amount.isNotNull() & chance.isNotNull()
-    fallback = F.lit(float(settings.fallback_score))
-    return df.select(
-        "request_id",
-        F.col("status").alias("request_status"),
-        F.when(scored, amount).otherwise(fallback).alias("PredictedDelayAmount"),
-        "AirlineId",
-        F.when(scored, chance).otherwise(fallback).alias("AirlineChanceOfDelay"),
-        "Reporting_Airline",
-        "AirlineName",
-        F.when(~ok, F.col("status")).when(scored, F.lit(STATUS_OK)).otherwise(F.lit(STATUS_NO_MODEL)).alias("status"),
-        amount.alias("amount_score"),
-        chance.alias("probability_score"),
-        "is_baseline",
-    )
-
-
-def _inline(candidates: Sequence[Candidate], settings: RankSettings) -> bool:
-    return len(candidates) <= settings.max_inline_candidates
-
-
 def candidate_rows(
     resolved: DataFrame, candidates: Sequence[Candidate], settings: RankSettings = DEFAULT_RANK_SETTINGS
 ) -> DataFrame:
     """One row per request and candidate, unranked: the request status and the candidate fields."""
-    if not _inline(candidates, settings):
-        return _joined_candidates(resolved, candidates, settings)
     exploded = _with_scores(resolved, candidates).select(
         "request_id", F.col("status").alias("request_status"), F.explode(candidate_array(candidates, settings)).alias("c")
     )
@@ -282,13 +192,6 @@ def ranked_rows(
     Compiled candidates are sorted inside each request's array, so no
     shuffle or window is needed; ``k=None`` keeps every candidate.
     """
-    if not _inline(candidates, settings):
-        rows = _joined_candidates(resolved, candidates, settings)
-        order = Window.partitionBy("request_id").orderBy(F.col("PredictedDelayAmount"), F.col("AirlineId"))
-        ranked = rows.withColumn("rank", F.row_number().over(order).cast("int"))
-        if k is not None:
-            ranked = ranked.where(F.col("rank") <= k)
-        return ranked.select("request_id", "rank", *[f for f in _STRUCT_FIELDS])
     ordered = F.sort_array(candidate_array(candidates, settings))
     if k is not None:
         ordered = F.slice(ordered, 1, k)
@@ -296,19 +199,6 @@ def ranked_rows(
     return exploded.select("request_id", (F.col("pos") + 1).cast("int").alias("rank"), "c.*")
 
 
-_STRUCT_FIELDS = (
-    "PredictedDelayAmount",
-    "AirlineId",
-    "AirlineChanceOfDelay",
-    "Reporting_Airline",
-    "AirlineName",
-    "status",
-    "amount_score",
-    "probability_score",
-    "is_baseline",
-)
-
-
 def recommendation_columns(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "request_id",

@@ -23,7 +23,7 @@ from skyrank.sources import tables, workspace
 
 
 def flight_records(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_fact_table(spark, folder, "flight_records")
+    return tables.read_table(spark, folder, "flight_records")
 
 
 @dataclass(frozen=True)
@@ -103,6 +103,18 @@ def prepared_features(
     return features_from_typed(typed, carriers, airports, settings, carry)
 
 
+def coded_flights(raw: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
+    """The flights of the feature table with their codes instead of ids.
+
+    Every code that is not null gets an id, so no dictionary is needed to tell
+    which flights are in the table, and the raw rows are read once.
+    """
+    rows = measured_from_typed(flight_ops.typed_flights(raw)).dropna(
+        subset=["flight_day", "Reporting_Airline", "Origin", "Dest"]
+    )
+    return rows.withColumn("FlightDate", local_midnight_epoch(F.col("flight_day"), settings.time_zone))
+
+
 def supplied_features(
     raw: DataFrame, carriers: DataFrame, airports: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS
 ) -> DataFrame:

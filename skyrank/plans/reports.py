@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyrank.config import CAUSE_COLUMNS, CAUSE_NAMES, DEFAULT_MODEL_SETTINGS, STATUS_OK
 from skyrank.operators import flights as flight_ops
 from skyrank.operators import splits
-from skyrank.plans.prepare import flight_records, prepared_features
+from skyrank.plans.prepare import flight_records, coded_flights
 from skyrank.plans.recommend import resolve
 from skyrank.sources import tables
 
@@ -62,10 +62,10 @@ def carrier_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Delay profile of each directed origin-destination route."""
-    features = prepared_features(flight_records(spark, folder))
+    features = coded_flights(flight_records(spark, folder))
     return features.groupBy("Origin", "Dest").agg(
         F.count(F.lit(1)).alias("flights"),
-        F.countDistinct("AirlineId").alias("carriers"),
+        F.countDistinct("Reporting_Airline").alias("carriers"),
         F.avg("isDelayed").alias("delay_rate"),
         F.avg(F.col("AirlineDelay").cast("double")).alias("avg_airline_delay"),
         F.avg(F.col("NonAirlineDelay").cast("double")).alias("avg_non_airline_delay"),
@@ -85,12 +85,12 @@ def airport_delay_summary_frame(features: DataFrame) -> DataFrame:
 
 def airport_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Departure-side delay profile of each airport, with its share of all flights."""
-    return airport_delay_summary_frame(prepared_features(flight_records(spark, folder)))
+    return airport_delay_summary_frame(coded_flights(flight_records(spark, folder)))
 
 
 def busiest_origins(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The airports with the most departures (ties by code), ranked 1..top."""
-    summary = airport_delay_summary_frame(prepared_features(flight_records(spark, folder)))
+    summary = airport_delay_summary_frame(coded_flights(flight_records(spark, folder)))
     leaders = summary.orderBy(F.col("departures").desc(), F.col("Origin").asc()).limit(top)
     order = Window.orderBy(F.col("departures").desc(), F.col("Origin").asc())
     return leaders.select(
@@ -138,7 +138,7 @@ def cancellation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """Per route flown since the cutoff: the carriers that flew it and the flight count."""
-    features = prepared_features(flight_records(spark, folder))
+    features = coded_flights(flight_records(spark, folder))
     settings = DEFAULT_MODEL_SETTINGS
     recent = splits.holdout_split(features, splits.cutoff_epoch(settings.cutoff_date, settings.time_zone))
     return recent.groupBy("Origin", "Dest").agg(
@@ -148,7 +148,7 @@ def route_carriers(spark: SparkSession, folder: str) -> DataFrame:
 
 def empirical_carrier_ranking(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
     """Per route, the kept carriers with the lowest mean carrier-caused delay."""
-    features = prepared_features(flight_records(spark, folder))
+    features = coded_flights(flight_records(spark, folder))
     kept = splits.exclude_carriers(features, DEFAULT_MODEL_SETTINGS.excluded_carriers)
     per = kept.groupBy("Origin", "Dest", "Reporting_Airline").agg(
         F.count(F.lit(1)).alias("flights"), F.avg(F.col("AirlineDelay").cast("double")).alias("avg_airline_delay")
@@ -187,9 +187,9 @@ def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     raw = flight_records(spark, folder)
     typed = flight_ops.typed_flights(raw, carry=("source_file",))
     pattern = r"ontime_(\d{4})_(\d{2})\.csv"
-    delivery = F.regexp_extract("source_file", pattern, 1).cast("int") * 12 + F.regexp_extract(
+    delivery = F.regexp_extract("source_file", pattern, 1).try_cast("int") * 12 + F.regexp_extract(
         "source_file", pattern, 2
-    ).cast("int")
+    ).try_cast("int")
     flown = F.year("FlightDate") * 12 + F.month("FlightDate")
     lag = F.when(F.col("FlightDate").isNotNull(), F.col("delivery_month") - flown)
     agg = typed.withColumn("delivery_month", delivery).groupBy("source_file").agg(
@@ -265,10 +265,10 @@ def route_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     cutoff has that origin and destination codes. Both sides are aggregated
     before the anti join, so only route rows are shuffled.
     """
-    resolved = resolve(tables.read_fact_table(spark, folder, "route_requests"), tables.read_table(spark, folder, "airport_codes"))
+    resolved = resolve(tables.read_table(spark, folder, "route_requests"), tables.read_table(spark, folder, "airport_codes"))
     asked = resolved.where(F.col("status") == STATUS_OK).groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("requests"))
     settings = DEFAULT_MODEL_SETTINGS
-    features = prepared_features(flight_records(spark, folder))
+    features = coded_flights(flight_records(spark, folder))
     kept = splits.exclude_carriers(features, settings.excluded_carriers)
     recent = splits.holdout_split(kept, splits.cutoff_epoch(settings.cutoff_date, settings.time_zone))
     flown = recent.select(F.col("Origin").alias("origin"), F.col("Dest").alias("dest")).distinct()

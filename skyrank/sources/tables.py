@@ -26,51 +26,19 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(table_path(folder, name))
 
 
-def byte_size(text: str) -> int:
-    """A Spark size setting such as ``134217728b``, ``128m`` or ``1g``, in bytes."""
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = str(text).strip().lower().rstrip("b")
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table too small to fill the cluster's task slots with file splits.
-
-    Parquet splits at row-group boundaries, so a small table written as one
-    row group is read by one task however many cores wait. A table whose
-    size (Catalyst's estimate from the file sizes) is below one full split
-    per task slot is redistributed round-robin (Spark sorts first, so a
-    retried task gets the same rows). Larger tables are left as stored, so
-    big inputs are never reshuffled.
-    """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    split = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= slots * split:
-        return df
-    return df.repartition(slots)
-
-
-def read_fact_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A large input table (flights, requests), spread over the task slots if stored in few splits."""
-    return spread(read_table(spark, folder, name))
-
-
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of the Parquet files of one table in ``folder``.
+    """Streaming read of one table in ``folder``, stored as one file or as a directory of part files.
 
-    A file stream watches a directory; the glob filter keeps the other tables
-    of the folder out. New files that match are picked up as they appear.
+    New part files are picked up as they appear. The last letter stands in a
+    bracket so that Spark takes the path as a pattern: as such it may name a
+    single file, which a plain stream path may not.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}.parque[t]"))
 
 
 def read_file_stream(

@@ -26,7 +26,11 @@ from skyrank.sources import tables, workspace
 from skyrank.streaming import sinks
 
 
-def flight_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Delivered files that one micro-batch takes at most, so that what it keeps in memory is bounded.
+FILES_PER_BATCH = 64
+
+
+def flight_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The ``flight_records`` files of ``folder`` as a stream."""
     return tables.read_table_stream(spark, folder, "flight_records", schemas.FLIGHT_RECORDS, max_files_per_trigger)
 
@@ -106,7 +110,7 @@ def start_features_stream(
     airports = airports.select("Origin", "id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = encode_or_quarantine(tables.spread(batch), carriers, airports, settings).persist()
+        rows = encode_or_quarantine(batch, carriers, airports, settings).persist()
         try:
             sinks.write_batch(features_of(rows), f"{output}/features", batch_id)
             sinks.write_batch(quarantined(rows), f"{output}/quarantine", batch_id)
@@ -150,7 +154,7 @@ def start_incremental_prepare(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = tables.spread(batch).persist()
+        batch = batch.persist()
         typed = flight_ops.typed_flights(batch)
         try:
             known_carriers = _existing(spark, carrier_dir, schemas.CARRIER_CODES, batch_id)
@@ -163,12 +167,9 @@ def start_incremental_prepare(
             )
             carriers = _existing(spark, carrier_dir, schemas.CARRIER_CODES, batch_id + 1)
             airports = _existing(spark, airport_dir, schemas.AIRPORT_CODES, batch_id + 1)
-            rows = encode_or_quarantine(batch, carriers, airports, settings).persist()
-            try:
-                sinks.write_batch(features_of(rows), os.path.join(root, "features"), batch_id)
-                sinks.write_batch(quarantined(rows), os.path.join(root, "rejected"), batch_id)
-            finally:
-                rows.unpersist()
+            rows = encode_or_quarantine(batch, carriers, airports, settings)
+            sinks.write_batch(features_of(rows), os.path.join(root, "features"), batch_id)
+            sinks.write_batch(quarantined(rows), os.path.join(root, "rejected"), batch_id)
         finally:
             batch.unpersist()
 

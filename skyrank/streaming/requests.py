@@ -1,15 +1,16 @@
 """Streaming jobs over arriving route requests.
 
-Requests are read as a file stream with a declared schema, in arrival order.
-A repeated delivery repeats the whole row, arrival time included, so copies
-are dropped with a watermark on the arrival time: de-duplication state only
-covers the last ``dedupe_delay`` of arrivals, and a request sent days before
-it arrives is still answered, since lateness of the send time plays no part.
-Models and lookups are static inputs, fixed when the stream starts.
+Requests are read as a file stream with a declared schema. Each micro-batch is
+answered as a table. A request may be delivered again at any time, so the ids
+taken by each batch are stored by day of arrival: a copy repeats the arrival
+time, so only the days of a batch are looked up, and no request is dropped for
+being late. Models and lookups are static inputs, fixed when the stream starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,19 +24,39 @@ from skyrank.sources import tables, workspace
 from skyrank.streaming import sinks
 
 
-def unique_arrivals(stream: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries of a request id within the arrival-time watermark."""
-    return stream.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
+def unseen_requests(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The requests of a micro-batch that no earlier batch had, each once.
+
+    Their ids are added to the table at ``seen``. A repeated batch compares
+    itself with earlier ones only, so it gets the same requests again.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+    rows = batch.withColumn("day", day).dropDuplicates(["request_id"])
+    if sinks.exists(spark, seen):
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        earlier = spark.read.schema("request_id long, batch_id long, day string").parquet(seen)
+        earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+        rows = rows.join(earlier.select("request_id"), "request_id", "left_anti")
+    sinks.write_batch(rows.select("request_id", "day"), seen, batch_id, partition_by=["day"])
+    return rows.drop("day")
+
+
+def start_request_stream(
+    stream: DataFrame,
+    answer: Callable[[DataFrame], DataFrame],
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Write ``answer`` of each batch's new requests to ``output``; progress is kept in ``checkpoint``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(answer(unseen_requests(batch, f"{checkpoint}-requests", batch_id)), output, batch_id)
 
-def answer_stream(
-    stream: DataFrame, lookups: Lookups, settings: RankSettings = DEFAULT_RANK_SETTINGS, dedupe_delay: str = "1 hour"
-) -> DataFrame:
-    """Ranked answers for a request stream: the batch ranking, applied row by row."""
-    candidates = ranking.build_candidates(lookups.models, lookups.carriers, lookups.names, settings)
-    parsed = request_ops.parse_lines(unique_arrivals(stream, dedupe_delay), settings.time_zone)
-    resolved = request_ops.resolve_airports(parsed, lookups.airports)
-    return ranking.recommendation_columns(ranking.ranked_rows(resolved, candidates, settings.top_k, settings))
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_recommend_stream(
@@ -46,44 +67,36 @@ def start_recommend_stream(
     settings: RankSettings = DEFAULT_RANK_SETTINGS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start answering requests into ``output``; progress is kept in ``checkpoint``."""
-    writer = (
-        answer_stream(stream, lookups, settings)
-        .writeStream.foreachBatch(sinks.batch_writer(output))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
+    """Rank the carriers for every request as it arrives."""
+    candidates = ranking.build_candidates(lookups.models, lookups.carriers, lookups.names, settings)
 
-def hourly_volume_stream(stream: DataFrame, airports: DataFrame, time_zone: str, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Per hour of sending: distinct requests and those unreadable or naming an unknown airport.
+    def answer(requests: DataFrame) -> DataFrame:
+        resolved = request_ops.resolve_airports(request_ops.parse_lines(requests, settings.time_zone), lookups.airports)
+        return ranking.recommendation_columns(ranking.ranked_rows(resolved, candidates, settings.top_k, settings))
 
-    The hourly counts are updated in place as late requests arrive; state is
-    one row per hour with requests.
-    """
-    parsed = request_ops.parse_lines(unique_arrivals(stream, dedupe_delay), time_zone)
-    resolved = request_ops.resolve_airports(parsed, airports)
-    counts = resolved.groupBy(F.window("requested_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("status") == STATUS_BAD_REQUEST, 1)).alias("bad_request"),
-        F.count(F.when(F.col("status") == STATUS_UNKNOWN_AIRPORT, 1)).alias("unknown_airport"),
-    )
-    return counts.select(F.col("w.start").alias("window_start"), "requests", "bad_request", "unknown_airport")
+    return start_request_stream(stream, answer, output, checkpoint, available_now)
 
 
 def start_hourly_volume_stream(
     stream: DataFrame, airports: DataFrame, output: str, checkpoint: str, time_zone: str = DEFAULT_RANK_SETTINGS.time_zone
 ) -> StreamingQuery:
-    return (
-        hourly_volume_stream(stream, airports, time_zone)
-        .writeStream.foreachBatch(sinks.batch_writer(output))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Count each batch's requests per hour of sending; ``read_hourly_volume`` adds the batches up."""
+
+    def count(requests: DataFrame) -> DataFrame:
+        resolved = request_ops.resolve_airports(request_ops.parse_lines(requests, time_zone), airports)
+        return resolved.groupBy(F.window("requested_at", "1 hour")["start"].alias("window_start")).agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count(F.when(F.col("status") == STATUS_BAD_REQUEST, 1)).alias("bad_request"),
+            F.count(F.when(F.col("status") == STATUS_UNKNOWN_AIRPORT, 1)).alias("unknown_airport"),
+        )
+
+    return start_request_stream(stream, count, output, checkpoint)
+
+
+def read_hourly_volume(spark: SparkSession, output: str) -> DataFrame:
+    """Requests per hour so far, and those unreadable or naming an unknown airport."""
+    counts = ["requests", "bad_request", "unknown_airport"]
+    return spark.read.parquet(output).groupBy("window_start").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def request_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,4 +122,4 @@ def request_volume_by_hour_stream(spark: SparkSession, folder: str) -> DataFrame
     airports = tables.read_table(spark, folder, "airport_codes")
     query = start_hourly_volume_stream(request_stream(spark, folder), airports, f"{root}/output", f"{root}/checkpoint")
     query.awaitTermination()
-    return sinks.read_latest(spark, f"{root}/output", ["window_start"])
+    return read_hourly_volume(spark, f"{root}/output")

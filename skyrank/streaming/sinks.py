@@ -28,12 +28,12 @@ def _done(spark: SparkSession, path: str) -> bool:
     return exists(spark, path + "/_SUCCESS")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch to ``root/batch_id=<n>`` unless it is already complete."""
     path = os.path.join(root, f"batch_id={batch_id}")
     if _done(df.sparkSession, path):
         return
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:

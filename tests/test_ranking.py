@@ -1,6 +1,7 @@
 """Ranking requests with hand-written models and lookups, against a brute-force answer."""
 
 import datetime
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,22 +170,18 @@ def test_single_request_line(spark, sf_small):
     assert [r["rank"] for r in rows] == sorted(r["rank"] for r in rows)
 
 
-@pytest.mark.parametrize("k", [None, 3])
-def test_joined_path_equals_compiled_path(spark, odd_dir, k):
+def test_many_candidates_are_ranked(spark, odd_dir):
     from skyrank.operators import ranking
     from skyrank.plans.recommend import resolve, stored_lookups
     from skyrank.sources import tables
 
     found = stored_lookups(spark, odd_dir)
-    compiled, joined = RankSettings(), RankSettings(max_inline_candidates=0)
-    candidates = ranking.build_candidates(found.models, found.carriers, found.names, compiled)
+    few = ranking.build_candidates(found.models, found.carriers, found.names, RankSettings())
+    many = [replace(c, airline_id=c.airline_id + i) for i in range(40) for c in few][:600]
     resolved = resolve(tables.read_table(spark, odd_dir, "route_requests"), found.airports)
-    a = ranking.ranked_rows(resolved, candidates, k, compiled).collect()
-    b = ranking.ranked_rows(resolved, candidates, k, joined).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-    c = ranking.candidate_rows(resolved, candidates, compiled).collect()
-    d = ranking.candidate_rows(resolved, candidates, joined).collect()
-    assert sorted(map(tuple, c)) == sorted(map(tuple, d))
+    rows = ranking.ranked_rows(resolved.orderBy("request_id").limit(3), many, None).collect()
+    assert len(rows) == 1800
+    assert sorted(r["rank"] for r in rows) == sorted([*range(1, 601)] * 3)
 
 
 def _jobs_for(spark, group, action):

@@ -114,17 +114,3 @@ def test_merging_a_delivery_equals_a_full_rebuild(spark, odd_dir):
     rebuilt = latest_deliveries(rows)
     ok, why = rows_match([tuple(r) for r in merged.collect()], [tuple(r) for r in rebuilt.collect()], 0, 0)
     assert ok, why
-
-
-def test_size_settings_are_read_in_any_unit():
-    assert tables.byte_size("134217728b") == 128 << 20
-    assert tables.byte_size("128m") == 128 << 20
-    assert tables.byte_size("1GB") == 1 << 30
-    assert tables.byte_size("4096") == 4096
-
-
-def test_small_tables_are_spread_over_task_slots(spark, sf_small):
-    df = tables.read_fact_table(spark, sf_small, "flight_records")
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    sizes = df.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
-    assert len(sizes) > 1

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_match
@@ -16,17 +15,29 @@ from skyrank.streaming import requests as request_streams
 from skyrank.streaming import sinks
 
 
-def _split_by_arrival(spark, folder, target, parts):
-    rows = spark.read.parquet(os.path.join(folder, "route_requests.parquet"))
-    ordered = rows.withColumn("slot", F.ntile(parts).over(Window.orderBy("received_at", "request_id")))
+def _split_as_stored(spark, folder, target, parts):
+    """Late and repeated requests stay where they are, so later parts hold some of earlier days."""
+    rows = spark.read.parquet(os.path.join(folder, "route_requests.parquet")).coalesce(1)
+    numbered = rows.withColumn("slot", (F.monotonically_increasing_id() * parts / rows.count()).cast("int"))
     for i in range(parts):
-        ordered.where(F.col("slot") == i + 1).drop("slot").coalesce(1).write.parquet(os.path.join(target, f"part{i}"))
+        numbered.where(F.col("slot") == i).drop("slot").coalesce(1).write.parquet(os.path.join(target, f"part{i}"))
+
+
+def test_tables_stored_as_directories_are_streamed(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    for name in ("route_requests", "carrier_codes", "airport_codes", "carrier_names", "stored_models", "flight_records"):
+        table = spark.read.parquet(os.path.join(sf_small, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for job in (request_streams.recommend_stream, request_streams.request_volume_by_hour_stream, flight_streams.features_stream):
+        one, many = job(spark, sf_small), job(spark, root)
+        ok, why = rows_match([tuple(r) for r in many.collect()], [tuple(r) for r in one.collect()])
+        assert ok, why
 
 
 def test_recommend_stream_restart_equals_batch(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="stream-test-")
     staged = os.path.join(root, "staged")
-    _split_by_arrival(spark, odd_dir, staged, 3)
+    _split_as_stored(spark, odd_dir, staged, 3)
     inbox = os.path.join(root, "inbox")
     os.makedirs(inbox)
     lookups = recommend_jobs.stored_lookups(spark, odd_dir)
