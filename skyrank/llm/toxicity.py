@@ -109,7 +109,7 @@ def fit(
     place = dict(zip(chosen.tolist(), range(len(chosen))))
 
     @F.udf(VectorUDT())
-    def scaled(features: list[int]) -> SparseVector:
+    def scaled(features):
         own = sorted(place[f] for f in features if f in place)
         return SparseVector(len(place), own, ratios[own])
 
