@@ -27,10 +27,10 @@ BLOCK_ROWS = 20_000
 def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
     """For each unit vector, the rows of its nearest others."""
     found = []
-    for first in range(0, len(vectors), 1000):
-        near = vectors[first : first + 1000] @ vectors.T
+    for first in range(0, len(vectors), 200):
+        near = vectors[first : first + 200] @ vectors.T
         near[np.arange(len(near)), first + np.arange(len(near))] = -np.inf
-        found.append(np.argpartition(-near, links - 1, axis=1)[:, :links])
+        found.append(np.argpartition(near, -links, axis=1)[:, -links:].copy())  # a view would keep the whole block
     return np.concatenate(found)
 
 
