@@ -51,3 +51,9 @@ def local_midnight_epoch(day: Column, time_zone: str) -> Column:
     zero = F.lit(0)
     ts = F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), zero, zero, zero, F.lit(time_zone))
     return F.unix_seconds(ts)
+
+
+def local_day(epoch_seconds: Column, time_zone: str) -> Column:
+    """The date in ``time_zone`` at that moment, whatever the session time zone."""
+    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), time_zone))
+    return F.date_from_unix_date(F.floor(shifted / 86400).cast("int"))

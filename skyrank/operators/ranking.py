@@ -199,6 +199,26 @@ def ranked_rows(
     return exploded.select("request_id", (F.col("pos") + 1).cast("int").alias("rank"), "c.*")
 
 
+def with_best_carrier(
+    resolved: DataFrame,
+    candidates: Sequence[Candidate],
+    output: str,
+    settings: RankSettings = DEFAULT_RANK_SETTINGS,
+) -> DataFrame:
+    """``resolved`` with each request's first-ranked carrier, the baseline left out.
+
+    ``output`` is a struct of ``PredictedDelayAmount`` and ``AirlineId``, null
+    without any carrier.
+    """
+    carriers = [c for c in candidates if not c.is_baseline]
+    if not carriers:
+        nothing = F.lit(None).cast("struct<PredictedDelayAmount: double, AirlineId: bigint>")
+        return resolved.withColumn(output, nothing)
+    first = F.array_min(candidate_array(carriers, settings))
+    best = F.struct(first["PredictedDelayAmount"].alias("PredictedDelayAmount"), first["AirlineId"].alias("AirlineId"))
+    return _with_scores(resolved, carriers).select(*resolved.columns, best.alias(output))
+
+
 def recommendation_columns(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "request_id",

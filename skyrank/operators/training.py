@@ -51,7 +51,16 @@ def train_models(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SE
     One grouped aggregation yields every carrier's sums; the solver finishes
     the per-carrier and all-rows moments from them.
     """
-    sums = grouped_sums(training, "AirlineId", TRAINING_VARIABLES, _centers(settings))
+    return models_from_sums(training_sums(training, settings), settings)
+
+
+def training_sums(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
+    """The sums of the training rows that all models are solved from, one row per carrier."""
+    return grouped_sums(training, "AirlineId", TRAINING_VARIABLES, _centers(settings))
+
+
+def models_from_sums(sums: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
+    """Pooled, amount and probability models from ``training_sums`` with the same cutoff."""
     return _fit_sums(sums, TRAINING_VARIABLES, TRAINING_SPECS, settings)
 
 

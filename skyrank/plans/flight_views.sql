@@ -93,6 +93,9 @@ supplied_features AS (
 kept AS (
   SELECT * FROM features WHERE Reporting_Airline NOT IN ('US', 'FL', 'YX', 'OH', 'G4')
 ),
+supplied_kept AS (
+  SELECT * FROM supplied_features WHERE Reporting_Airline NOT IN ('US', 'FL', 'YX', 'OH', 'G4')
+),
 -- Distinct requests, parsed.
 requests AS (
   SELECT * FROM route_requests QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1
@@ -168,48 +171,60 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY PredictedDelayAmount, AirlineId)::INTEGER AS rank
   FROM scored
 ),
--- Elastic-net fits by coordinate descent on standardised moments (lambda 0.3, alpha 0.8).
+-- Elastic-net fits by coordinate descent on standardised moments (alpha 0.8).
+-- Three families: the training rows, the same rows under the supplied ids, and
+-- the training rows before 2016, which are fitted with several penalties.
+penalties(family, penalty) AS (
+  VALUES ('training', 0.3::DOUBLE), ('supplied', 0.3), ('before 2016', 0.01), ('before 2016', 0.1),
+    ('before 2016', 0.3), ('before 2016', 1.0)
+),
 samples AS (
-  SELECT 'pooled' AS kind, NULL::BIGINT AS g, FlightDate::DOUBLE AS x1, AirlineId::DOUBLE AS x2, OriginId::DOUBLE AS x3,
-    DestId::DOUBLE AS x4, NonAirlineDelay::DOUBLE AS y FROM kept WHERE FlightDate < 1483254000
-  UNION ALL
-  SELECT 'amount', AirlineId, FlightDate::DOUBLE, AirlineId::DOUBLE, OriginId::DOUBLE, DestId::DOUBLE, AirlineDelay::DOUBLE
-  FROM kept WHERE FlightDate < 1483254000
-  UNION ALL
-  SELECT 'probability', AirlineId, FlightDate::DOUBLE, AirlineId::DOUBLE, OriginId::DOUBLE, DestId::DOUBLE, isDelayed
-  FROM kept WHERE FlightDate < 1483254000
-  UNION ALL
-  SELECT 'cancellation', AirlineId, FlightDate::DOUBLE, AirlineId::DOUBLE, OriginId::DOUBLE, DestId::DOUBLE, Cancelled::DOUBLE
-  FROM kept WHERE FlightDate < 1483254000 AND Cancelled IS NOT NULL AND NOT isnan(Cancelled)
+  SELECT family, kind, CASE WHEN kind <> 'pooled' THEN AirlineId END AS g, FlightDate::DOUBLE AS x1,
+    AirlineId::DOUBLE AS x2, OriginId::DOUBLE AS x3, DestId::DOUBLE AS x4,
+    CASE kind WHEN 'pooled' THEN NonAirlineDelay::DOUBLE WHEN 'amount' THEN AirlineDelay::DOUBLE
+      WHEN 'probability' THEN isDelayed ELSE Cancelled::DOUBLE END AS y
+  FROM (
+    SELECT 'training' AS family, FlightDate, AirlineId, OriginId, DestId, AirlineDelay, NonAirlineDelay, isDelayed, Cancelled
+    FROM kept WHERE FlightDate < 1483254000
+    UNION ALL
+    SELECT 'supplied', FlightDate, AirlineId, OriginId, DestId, AirlineDelay, NonAirlineDelay, isDelayed, NULL
+    FROM supplied_kept WHERE FlightDate < 1483254000
+    UNION ALL
+    SELECT 'before 2016', FlightDate, AirlineId, OriginId, DestId, AirlineDelay, NonAirlineDelay, isDelayed, NULL
+    FROM kept WHERE FlightDate < 1451631600
+  ) CROSS JOIN (VALUES ('pooled'), ('amount'), ('probability'), ('cancellation')) AS kinds(kind)
+  WHERE kind <> 'cancellation' OR (Cancelled IS NOT NULL AND NOT isnan(Cancelled))
 ),
 fit_stats AS (
-  SELECT kind, g, count(*) AS n, avg(x1) AS m1, CASE WHEN min(x1) = max(x1) THEN 0.0 ELSE var_pop(x1) END AS v1, CASE WHEN min(x1) = max(x1) THEN min(x1) ELSE avg(x1) END AS mm1, covar_pop(x1, y) AS cy1, avg(x2) AS m2, CASE WHEN min(x2) = max(x2) THEN 0.0 ELSE var_pop(x2) END AS v2, CASE WHEN min(x2) = max(x2) THEN min(x2) ELSE avg(x2) END AS mm2, covar_pop(x2, y) AS cy2, avg(x3) AS m3, CASE WHEN min(x3) = max(x3) THEN 0.0 ELSE var_pop(x3) END AS v3, CASE WHEN min(x3) = max(x3) THEN min(x3) ELSE avg(x3) END AS mm3, covar_pop(x3, y) AS cy3, avg(x4) AS m4, CASE WHEN min(x4) = max(x4) THEN 0.0 ELSE var_pop(x4) END AS v4, CASE WHEN min(x4) = max(x4) THEN min(x4) ELSE avg(x4) END AS mm4, covar_pop(x4, y) AS cy4, covar_pop(x1, x2) AS c12, covar_pop(x1, x3) AS c13, covar_pop(x1, x4) AS c14, covar_pop(x2, x3) AS c23, covar_pop(x2, x4) AS c24, covar_pop(x3, x4) AS c34, avg(y) AS my, CASE WHEN min(y) = max(y) THEN 0.0 ELSE var_pop(y) END AS vy
-  FROM samples GROUP BY kind, g
+  SELECT family, kind, g, count(*) AS n, avg(x1) AS m1, CASE WHEN min(x1) = max(x1) THEN 0.0 ELSE var_pop(x1) END AS v1, CASE WHEN min(x1) = max(x1) THEN min(x1) ELSE avg(x1) END AS mm1, covar_pop(x1, y) AS cy1, avg(x2) AS m2, CASE WHEN min(x2) = max(x2) THEN 0.0 ELSE var_pop(x2) END AS v2, CASE WHEN min(x2) = max(x2) THEN min(x2) ELSE avg(x2) END AS mm2, covar_pop(x2, y) AS cy2, avg(x3) AS m3, CASE WHEN min(x3) = max(x3) THEN 0.0 ELSE var_pop(x3) END AS v3, CASE WHEN min(x3) = max(x3) THEN min(x3) ELSE avg(x3) END AS mm3, covar_pop(x3, y) AS cy3, avg(x4) AS m4, CASE WHEN min(x4) = max(x4) THEN 0.0 ELSE var_pop(x4) END AS v4, CASE WHEN min(x4) = max(x4) THEN min(x4) ELSE avg(x4) END AS mm4, covar_pop(x4, y) AS cy4, covar_pop(x1, x2) AS c12, covar_pop(x1, x3) AS c13, covar_pop(x1, x4) AS c14, covar_pop(x2, x3) AS c23, covar_pop(x2, x4) AS c24, covar_pop(x3, x4) AS c34, avg(y) AS my, CASE WHEN min(y) = max(y) THEN 0.0 ELSE var_pop(y) END AS vy
+  FROM samples GROUP BY family, kind, g
 ),
 fit_norm AS (
-  SELECT kind, g, n, my, sqrt(vy) AS sy, mm1, mm2, mm3, mm4,
+  SELECT family, penalty, kind, g, n, my, sqrt(vy) AS sy, mm1, mm2, mm3, mm4,
     sqrt(v1) AS s1, sqrt(v2) AS s2, sqrt(v3) AS s3, sqrt(v4) AS s4,
     CASE WHEN v1 > 0 AND vy > 0 THEN cy1 / (sqrt(v1) * sqrt(vy)) ELSE 0.0 END AS r1, CASE WHEN v2 > 0 AND vy > 0 THEN cy2 / (sqrt(v2) * sqrt(vy)) ELSE 0.0 END AS r2, CASE WHEN v3 > 0 AND vy > 0 THEN cy3 / (sqrt(v3) * sqrt(vy)) ELSE 0.0 END AS r3, CASE WHEN v4 > 0 AND vy > 0 THEN cy4 / (sqrt(v4) * sqrt(vy)) ELSE 0.0 END AS r4,
     CASE WHEN v1 > 0 AND v2 > 0 THEN c12 / (sqrt(v1) * sqrt(v2)) ELSE 0.0 END AS r12, CASE WHEN v1 > 0 AND v3 > 0 THEN c13 / (sqrt(v1) * sqrt(v3)) ELSE 0.0 END AS r13, CASE WHEN v1 > 0 AND v4 > 0 THEN c14 / (sqrt(v1) * sqrt(v4)) ELSE 0.0 END AS r14, CASE WHEN v2 > 0 AND v3 > 0 THEN c23 / (sqrt(v2) * sqrt(v3)) ELSE 0.0 END AS r23, CASE WHEN v2 > 0 AND v4 > 0 THEN c24 / (sqrt(v2) * sqrt(v4)) ELSE 0.0 END AS r24, CASE WHEN v3 > 0 AND v4 > 0 THEN c34 / (sqrt(v3) * sqrt(v4)) ELSE 0.0 END AS r34,
-    CASE WHEN vy > 0 THEN 0.3 * 0.8 / sqrt(vy) END AS l1,
-    CASE WHEN vy > 0 THEN 0.3 * 0.2 / sqrt(vy) END AS l2
-  FROM fit_stats
+    CASE WHEN vy > 0 THEN penalty * 0.8 / sqrt(vy) END AS l1,
+    CASE WHEN vy > 0 THEN penalty * 0.2 / sqrt(vy) END AS l2
+  FROM fit_stats JOIN penalties USING (family)
 ),
 fit_steps AS (
-  SELECT kind, g, 0 AS step, 0.0::DOUBLE AS v1, 0.0::DOUBLE AS v2, 0.0::DOUBLE AS v3, 0.0::DOUBLE AS v4 FROM fit_norm
+  SELECT family, penalty, kind, g, 0 AS step, 0.0::DOUBLE AS v1, 0.0::DOUBLE AS v2, 0.0::DOUBLE AS v3, 0.0::DOUBLE AS v4 FROM fit_norm
   UNION ALL
-  SELECT c.kind, c.g, c.step + 1,
+  SELECT c.family, c.penalty, c.kind, c.g, c.step + 1,
     CASE WHEN c.step % 4 = 0 THEN (CASE WHEN s1 = 0 OR sy = 0 THEN 0.0 ELSE sign((r1 - (r12 * c.v2 + r13 * c.v3 + r14 * c.v4))) * greatest(abs((r1 - (r12 * c.v2 + r13 * c.v3 + r14 * c.v4))) - l1, 0.0) / (1.0 + l2) END) ELSE c.v1 END AS v1,
     CASE WHEN c.step % 4 = 1 THEN (CASE WHEN s2 = 0 OR sy = 0 THEN 0.0 ELSE sign((r2 - (r12 * c.v1 + r23 * c.v3 + r24 * c.v4))) * greatest(abs((r2 - (r12 * c.v1 + r23 * c.v3 + r24 * c.v4))) - l1, 0.0) / (1.0 + l2) END) ELSE c.v2 END AS v2,
     CASE WHEN c.step % 4 = 2 THEN (CASE WHEN s3 = 0 OR sy = 0 THEN 0.0 ELSE sign((r3 - (r13 * c.v1 + r23 * c.v2 + r34 * c.v4))) * greatest(abs((r3 - (r13 * c.v1 + r23 * c.v2 + r34 * c.v4))) - l1, 0.0) / (1.0 + l2) END) ELSE c.v3 END AS v3,
     CASE WHEN c.step % 4 = 3 THEN (CASE WHEN s4 = 0 OR sy = 0 THEN 0.0 ELSE sign((r4 - (r14 * c.v1 + r24 * c.v2 + r34 * c.v3))) * greatest(abs((r4 - (r14 * c.v1 + r24 * c.v2 + r34 * c.v3))) - l1, 0.0) / (1.0 + l2) END) ELSE c.v4 END AS v4
-  FROM fit_steps c JOIN fit_norm f ON c.kind = f.kind AND c.g IS NOT DISTINCT FROM f.g
+  FROM fit_steps c JOIN fit_norm f ON c.family = f.family AND c.penalty = f.penalty AND c.kind = f.kind AND c.g IS NOT DISTINCT FROM f.g
   WHERE c.step < 8000
 ),
-fitted AS (
-  SELECT f.kind, f.g AS AirlineId, f.n,
+all_fits AS (
+  SELECT f.family, f.penalty, f.kind, f.g AS AirlineId, f.n,
     f.my - ((CASE WHEN f.s1 > 0 THEN c.v1 * f.sy / f.s1 ELSE 0.0 END) * f.mm1 + (CASE WHEN f.s2 > 0 THEN c.v2 * f.sy / f.s2 ELSE 0.0 END) * f.mm2 + (CASE WHEN f.s3 > 0 THEN c.v3 * f.sy / f.s3 ELSE 0.0 END) * f.mm3 + (CASE WHEN f.s4 > 0 THEN c.v4 * f.sy / f.s4 ELSE 0.0 END) * f.mm4) AS intercept,
     [(CASE WHEN f.s1 > 0 THEN c.v1 * f.sy / f.s1 ELSE 0.0 END) + 0.0, (CASE WHEN f.s2 > 0 THEN c.v2 * f.sy / f.s2 ELSE 0.0 END) + 0.0, (CASE WHEN f.s3 > 0 THEN c.v3 * f.sy / f.s3 ELSE 0.0 END) + 0.0, (CASE WHEN f.s4 > 0 THEN c.v4 * f.sy / f.s4 ELSE 0.0 END) + 0.0] AS coefficients,
     [f.mm1, f.mm2, f.mm3, f.mm4] AS feature_means
-  FROM fit_norm f JOIN fit_steps c ON c.kind = f.kind AND c.g IS NOT DISTINCT FROM f.g AND c.step = 8000
-)
+  FROM fit_norm f JOIN fit_steps c ON c.family = f.family AND c.penalty = f.penalty AND c.kind = f.kind AND c.g IS NOT DISTINCT FROM f.g AND c.step = 8000
+),
+fitted AS (SELECT * FROM all_fits WHERE family = 'training'),
+retrained AS (SELECT * FROM all_fits WHERE family = 'supplied')

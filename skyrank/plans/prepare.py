@@ -55,14 +55,18 @@ def features_from_typed(
     return encode.feature_rows(encoded, settings.time_zone, carry)
 
 
-def prepare(raw: DataFrame, root: str, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> PreparedFlights:
+def prepare(
+    raw: DataFrame, root: str, settings: ModelSettings = DEFAULT_MODEL_SETTINGS, store_rejected: bool = True
+) -> PreparedFlights:
     """Run the whole preparation, writing every table under ``root``.
 
     Writes, each failing if it exists: ``typed_flights`` (the typed snapshot
     of the twelve columns), ``carrier_codes`` and ``airport_codes`` (dense
     dictionaries over all typed rows), ``features`` and ``rejected`` (rows
     whose date cannot be read). Later steps read the written snapshot and
-    dictionaries instead of recomputing them from the raw rows.
+    dictionaries instead of recomputing them from the raw rows. Without
+    ``store_rejected``, rejected rows are not written but found when read, which
+    spares jobs that do not need them a scan of the raw rows.
     """
     spark = raw.sparkSession
     paths = {name: f"{root}/{name}" for name in ("typed_flights", "carrier_codes", "airport_codes", "features", "rejected")}
@@ -75,14 +79,17 @@ def prepare(raw: DataFrame, root: str, settings: ModelSettings = DEFAULT_MODEL_S
     carriers = spark.read.parquet(paths["carrier_codes"])
     airports = spark.read.parquet(paths["airport_codes"])
     tables.write_new_table(features_from_typed(typed, carriers, airports, settings), paths["features"])
-    tables.write_new_table(flight_ops.reject_bad_flights(raw), paths["rejected"])
+    rejected = flight_ops.reject_bad_flights(raw)
+    if store_rejected:
+        tables.write_new_table(rejected, paths["rejected"])
+        rejected = spark.read.parquet(paths["rejected"])
     return PreparedFlights(
         root=root,
         snapshot=typed,
         carriers=carriers,
         airports=airports,
         features=spark.read.parquet(paths["features"]),
-        rejected=spark.read.parquet(paths["rejected"]),
+        rejected=rejected,
     )
 
 

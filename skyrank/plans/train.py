@@ -122,7 +122,7 @@ def fit_probability_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
 def train_models(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare, fit and store every model with its dictionaries; the stored rows."""
     root = workspace.fresh_folder(spark, "train")
-    prepared = prepare(flight_records(spark, folder), f"{root}/prepared")
+    prepared = prepare(flight_records(spark, folder), f"{root}/prepared", store_rejected=False)
     stored = train(prepared.features, prepared.carriers, prepared.airports, root)
     return stored.select(*schemas.FITTED_MODELS.fieldNames())
 
@@ -130,7 +130,7 @@ def train_models(spark: SparkSession, folder: str) -> DataFrame:
 def save_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted models written as one table and read back with the declared schema."""
     root = workspace.fresh_folder(spark, "models")
-    prepared = prepare(flight_records(spark, folder), f"{root}/prepared")
+    prepared = prepare(flight_records(spark, folder), f"{root}/prepared", store_rejected=False)
     return train(prepared.features, prepared.carriers, prepared.airports, root)
 
 
@@ -142,7 +142,7 @@ def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Error of freshly trained models on the held-out flights, per model."""
-    features = _features(spark, folder)
+    features = workspace.stage(kept_rows(_features(spark, folder)), "features")
     models = workspace.stage(fit_all(features), "models")
     errors = evaluation.model_errors(holdout_rows(features), models)
     return errors.select("kind", "AirlineId", "n", "mae", "rmse", "mean_label", "mean_prediction")
@@ -188,7 +188,7 @@ def train_and_recommend(spark: SparkSession, folder: str) -> DataFrame:
     all written under one fresh folder.
     """
     root = workspace.fresh_folder(spark, "train-and-recommend")
-    prepared = prepare(flight_records(spark, folder), f"{root}/prepared")
+    prepared = prepare(flight_records(spark, folder), f"{root}/prepared", store_rejected=False)
     models = train(prepared.features, prepared.carriers, prepared.airports, root)
     supplied = tables.read_table(spark, folder, "carrier_codes").select(
         "Reporting_Airline", F.col("id").alias("supplied_id")
