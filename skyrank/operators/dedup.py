@@ -2,18 +2,18 @@
 
 A flight is identified by six raw texts (a null matches a null). Among the
 rows of a flight, only those from the greatest ``source_file`` survive, and
-identical rows among them appear once. Rows are shuffled once, by flight:
-the latest file is a window maximum, and equal rows already stand together.
+identical rows among them appear once. Rows are shuffled once, by ranges of
+these texts: the latest file is a window maximum, equal rows already stand
+together, and so do the flights of neighbouring days, which keeps the files of
+a table stored by month few.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyrank.config import DEFAULT_LIMITS
-from skyrank.operators.encode import bounded_broadcast
-from skyrank.sources.workspace import stage
+from skyrank.functions.parsing import parse_day
 
 FLIGHT_KEY = ("FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime")
 
@@ -21,27 +21,11 @@ FLIGHT_KEY = ("FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airlin
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """The rows of each flight from its latest file, identical rows once."""
     latest = F.max("source_file").over(Window.partitionBy(*FLIGHT_KEY))
-    kept = rows.withColumn("latest_file", latest).where(F.col("source_file") == F.col("latest_file"))
+    ranged = rows.repartitionByRange(*FLIGHT_KEY)
+    kept = ranged.withColumn("latest_file", latest).where(F.col("source_file") == F.col("latest_file"))
     return kept.select(*rows.columns).distinct()
 
 
-def _same_flight(left: DataFrame, right: DataFrame, prefix: str):
-    return [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in FLIGHT_KEY]
-
-
-def merge_delivery(current: DataFrame, delivery: DataFrame, max_keys: int = DEFAULT_LIMITS.broadcast_rows) -> DataFrame:
-    """Merge a later delivery into a deduplicated table, replacing older versions.
-
-    Only flights present in the delivery can change. Their keys (a staged,
-    size-checked table, usually a small share of the stored flights) split
-    the stored rows: the untouched ones are kept as they are, the touched
-    ones are re-decided together with the delivery. With a broadcastable key
-    set the stored table is not shuffled at all; the result equals a full
-    rebuild over all deliveries.
-    """
-    keys = stage(delivery.select(*FLIGHT_KEY).distinct(), "delivery-keys")
-    keys = bounded_broadcast(keys.select(*[F.col(k).alias(f"new_{k}") for k in FLIGHT_KEY]), max_keys)
-    same = _same_flight(current, keys, "new_")
-    untouched = current.join(keys, same, "left_anti")
-    touched = current.join(keys, same, "left_semi")
-    return untouched.unionByName(latest_deliveries(touched.unionByName(delivery)))
+def flight_month(date_text: Column) -> Column:
+    """The month of a raw flight date as ``yyyy-MM``, or ``unread``; all rows of a flight share it."""
+    return F.coalesce(F.date_format(parse_day(date_text), "yyyy-MM"), F.lit("unread"))

@@ -1,34 +1,79 @@
-"""Delivery housekeeping: collapsing re-delivered and corrected flight rows."""
+"""Delivery housekeeping: collapsing re-delivered and corrected flight rows.
+
+The stored table has one folder per version and, in it, one per flight month.
+A later delivery writes a new version of the months that it has flights of and
+leaves the others as they are; readers take each month's newest version.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyrank.operators.dedup import latest_deliveries, merge_delivery
+from skyrank.config import DEFAULT_LIMITS
+from skyrank.operators.dedup import flight_month, latest_deliveries
+from skyrank.operators.ranking import collect_bounded
 from skyrank.plans.prepare import flight_records
-from skyrank.sources import tables, workspace
+from skyrank.sources import workspace
+
+
+def _write_version(rows: DataFrame, path: str, version: int) -> None:
+    by_month = rows.withColumn("flight_month", flight_month(F.col("FlightDate")))
+    by_month.write.partitionBy("flight_month").parquet(f"{path}/version={version}")  # fails if it exists
+
+
+def _all_versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    whole = StructType(list(schema.fields)).add("version", "integer").add("flight_month", "string")
+    return spark.read.schema(whole).parquet(path)
+
+
+def _newest_versions(versions: DataFrame) -> dict[str, int]:
+    """Month to newest version; read from folder names and file footers."""
+    months = versions.groupBy("flight_month").agg(F.max("version").alias("version"))
+    return {r["flight_month"]: r["version"] for r in collect_bounded(months, DEFAULT_LIMITS.model_rows, "flight months")}
+
+
+def _months(versions: DataFrame, newest: dict[str, int]) -> DataFrame:
+    """The rows of these months in these versions; other folders are not read."""
+    chosen = F.lit(False)
+    for version in sorted(set(newest.values())):
+        months = [month for month, v in newest.items() if v == version]
+        chosen |= (F.col("version") == version) & F.col("flight_month").isin(months)
+    return versions.where(chosen).drop("version", "flight_month")
+
+
+def build_deduplicated(rows: DataFrame, path: str) -> None:
+    """Write the latest version of every flight as a new table at ``path``."""
+    _write_version(latest_deliveries(rows), path, 1)
+
 
+def read_deduplicated(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The flights of the table at ``path``; ``schema`` is that of the delivered rows."""
+    versions = _all_versions(spark, path, schema)
+    return _months(versions, _newest_versions(versions))
 
-def build_deduplicated(rows: DataFrame, path: str) -> DataFrame:
-    """Write the latest version of every flight as a table at ``path`` (fails if it exists)."""
-    tables.write_new_table(latest_deliveries(rows), path)
-    return rows.sparkSession.read.parquet(path)
 
+def merge_into(path: str, delivery: DataFrame) -> None:
+    """Merge a later delivery into the table at ``path``, replacing older versions of its flights.
 
-def merge_into(current: DataFrame, delivery: DataFrame, path: str) -> DataFrame:
-    """Write ``current`` with a later ``delivery`` merged in as a new table version at ``path``."""
-    tables.write_new_table(merge_delivery(current, delivery), path)
-    return current.sparkSession.read.parquet(path)
+    Only the months of the delivery's flights are read and written, and the
+    table then equals one built from all deliveries at once.
+    """
+    versions = _all_versions(delivery.sparkSession, path, delivery.schema)
+    newest = _newest_versions(versions)
+    months = delivery.select(flight_month(F.col("FlightDate")).alias("month")).distinct()
+    touched = {r["month"] for r in collect_bounded(months, DEFAULT_LIMITS.model_rows, "flight months")}
+    current = _months(versions, {month: v for month, v in newest.items() if month in touched})
+    _write_version(latest_deliveries(current.unionByName(delivery)), path, max(newest.values(), default=1) + 1)
 
 
 def deduplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version of every flight: earlier files form the table, the newest file is merged in."""
     rows = flight_records(spark, folder)
     newest = rows.agg(F.max("source_file").alias("f")).collect()[0]["f"]
-    root = workspace.fresh_folder(spark, "deliveries")
-    earlier = rows.where(F.col("source_file") < newest) if newest is not None else rows
-    table = build_deduplicated(earlier, f"{root}/v1")
-    if newest is None:
-        return table
-    return merge_into(table, rows.where(F.col("source_file") == newest), f"{root}/v2")
+    path = workspace.fresh_folder(spark, "deliveries")
+    build_deduplicated(rows if newest is None else rows.where(F.col("source_file") < newest), path)
+    if newest is not None:
+        merge_into(path, rows.where(F.col("source_file") == newest))
+    return read_deduplicated(spark, path, rows.schema)

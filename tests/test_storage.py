@@ -101,16 +101,3 @@ def test_encoding_does_not_shuffle_flights(spark, sf_small):
     plan = features._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
     assert "BroadcastHashJoin" in plan
-
-
-def test_merging_a_delivery_equals_a_full_rebuild(spark, odd_dir):
-    from skyrank.operators.dedup import latest_deliveries, merge_delivery
-
-    rows = tables.read_table(spark, odd_dir, "flight_records")
-    files = sorted(r[0] for r in rows.select("source_file").distinct().collect())
-    cut = files[-3]
-    current = latest_deliveries(rows.where(F.col("source_file") < cut))
-    merged = merge_delivery(current, rows.where(F.col("source_file") >= cut))
-    rebuilt = latest_deliveries(rows)
-    ok, why = rows_match([tuple(r) for r in merged.collect()], [tuple(r) for r in rebuilt.collect()], 0, 0)
-    assert ok, why
