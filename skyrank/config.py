@@ -87,13 +87,18 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class RankSettings:
-    """How requests are answered."""
+    """How requests are answered.
+
+    ``baseline_feature_value`` is the carrier id that the pooled model is given
+    for the baseline row; by default it is the mean id of its training rows.
+    """
 
     probability_from: str = "AS"
     fallback_score: float = 100.0
     top_k: int = 20
     time_zone: str = "America/Denver"
     baseline_id: int = BASELINE_AIRLINE_ID
+    baseline_feature_value: float | None = None
 
 
 @dataclass(frozen=True)

@@ -40,7 +40,7 @@ class Candidate:
 
     ``amount_airline`` and ``probability_airline`` are the values fed to the
     ``AirlineId`` input of each model (the carrier's own id; for the baseline
-    the pooled mean and the donor carrier's id).
+    the pooled mean, or the value set for it, and the donor carrier's id).
     """
 
     airline_id: int
@@ -107,13 +107,16 @@ def build_candidates(
             )
         )
     pooled = by_key.get(("pooled", None))
+    baseline_airline = settings.baseline_feature_value
+    if baseline_airline is None and pooled:
+        baseline_airline = pooled.feature_means[1]
     donor = id_of.get(settings.probability_from)
     out.append(
         Candidate(
             airline_id=settings.baseline_id,
             is_baseline=True,
             amount=pooled,
-            amount_airline=pooled.feature_means[1] if pooled else None,
+            amount_airline=baseline_airline,
             probability=by_key.get(("probability", donor)) if donor is not None else None,
             probability_airline=float(donor) if donor is not None else None,
             code=code_of.get(settings.baseline_id),

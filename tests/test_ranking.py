@@ -94,7 +94,8 @@ def brute_force(settings=RankSettings()):
             if cid == settings.baseline_id:
                 pooled = models[("pooled", None)]
                 donor = dict(CARRIERS)["AS"]
-                amount = score(pooled, [float(epoch), pooled[2][1], float(o), float(d)])
+                airline = settings.baseline_feature_value
+                amount = score(pooled, [float(epoch), pooled[2][1] if airline is None else airline, float(o), float(d)])
                 chance_model = models.get(("probability", donor))
                 chance = score(chance_model, [float(epoch), float(donor), float(o), float(d)]) if chance_model else None
             else:
@@ -111,9 +112,10 @@ def brute_force(settings=RankSettings()):
     return sorted(out)
 
 
-def test_ranking_matches_brute_force(spark):
-    got = sorted(tuple(r) for r in rank_requests(requests(spark), lookups(spark)).collect())
-    expected = brute_force()
+@pytest.mark.parametrize("settings", [RankSettings(), RankSettings(baseline_feature_value=9999999999999.0)])
+def test_ranking_matches_brute_force(spark, settings):
+    got = sorted(tuple(r) for r in rank_requests(requests(spark), lookups(spark), settings).collect())
+    expected = brute_force(settings)
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g[:2] == e[:2] and g[3] == e[3] and g[5:] == e[5:]
