@@ -1,7 +1,7 @@
 """Passages that already occur in an earlier document, with their offsets.
 
-Texts are cut into lines, and lines at the ends of sentences, so that a
-passage copied into the middle of another line is still found. The units'
+Texts are cut into lines, and lines at punctuation, so that a passage copied
+into the middle of another line or sentence is still found. The units'
 normalised digests are grouped over the whole corpus; the occurrence that
 comes first by document id and offset stays and all later ones go.
 """
@@ -18,20 +18,35 @@ from pyspark.sql import functions as F
 
 from skyrank.sources.workspace import stage
 
-UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)")
+LINE = re.compile(r"[^\n]+")
+CLAUSE = re.compile(r".+?(?:[.,;:!?]+(?=\s)|\Z)", re.DOTALL)
 UNIT_SCHEMA = "high long, low long, id {id}, number int, start int, end int, words int"
 
 
 def text_units(text: str, min_words: int) -> Iterator[tuple[bytes, int, int, int]]:
     """Digest, start, end (in characters) and words of each unit of at least ``min_words`` words.
 
-    Case and white space do not count for the digest.
+    A unit is as many clauses of a line as give it so many words; what is left
+    at the end of the line goes to its last unit. Where a unit ends depends on
+    few words before it, so equal passages soon have equal units. Case and white
+    space do not count for the digest.
     """
-    for match in UNIT.finditer(text):
-        words = match[0].lower().split()
-        if len(words) >= min_words:
-            skipped = len(match[0]) - len(match[0].lstrip())
-            yield xxhash.xxh3_128_digest(" ".join(words)), match.start() + skipped, match.end(), len(words)
+    for line in LINE.finditer(text):
+        units: list[tuple[list[str], int, int]] = []
+        words: list[str] = []
+        first = line.start()
+        for clause in CLAUSE.finditer(line[0]):
+            if not words:
+                first = line.start() + clause.end() - len(clause[0].lstrip())
+            words += clause[0].lower().split()
+            if len(words) >= min_words:
+                units.append((words, first, line.start() + clause.end()))
+                words = []
+        if words and units:
+            last, first, _ = units.pop()
+            units.append((last + words, first, line.end()))
+        for words, start, end in units:
+            yield xxhash.xxh3_128_digest(" ".join(words)), start, end, len(words)
 
 
 def corpus_units(docs: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
@@ -78,7 +93,7 @@ def repeated_passages(
     A unit repeats if the same words stand earlier in the corpus, by document
     id (null first) and offset. Repeated units that follow one another form a
     passage; it is reported if they have ``min_words`` words together, since
-    shorter ones, such as notices or greetings, are ordinary language. Units
+    shorter ones, such as notices or greetings, are ordinary language. Lines
     under ``min_unit_words`` words neither count nor part a passage. ``start``
     and ``end`` are character offsets in the original text, so that it can be
     cut or restored; ``kept_doc_id`` and ``kept_start`` say where the passage's

@@ -94,3 +94,13 @@ def test_repeated_passages_keep_the_first_and_give_offsets(spark):
     assert without_spans(rows[1][1], [(found[0]["start"], found[0]["end"])]).endswith("words.  And then more follows here now.")
     assert rows[0][1][found[0]["kept_start"] :].startswith("Sentence number 1")
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_passage_within_one_sentence_is_found(spark):
+    clauses = [f"clause number {i} of a long sentence has its own words" for i in range(8)]
+    passage = ", ".join(clauses)
+    rows = [(1, f"A text begins and {passage} and it ends"), (2, f"{passage}, but another goes on"), (3, "word " * 100_000)]
+    rows += [(4, " , ; .\n\n,,,\n" * 50), (5, f"Yet {clauses[3]}, and no more of it")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["kept_doc_id"]) for r in found] == [(2, 1)]
+    assert rows[1][1][found[0]["start"] : found[0]["end"]] == ", ".join(clauses[1:7]) + ","
