@@ -1,4 +1,5 @@
 import os
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -45,6 +46,29 @@ def test_licences_are_found_by_line_and_in_whole_texts(spark):
     assert scan_licenses(docs.limit(0), templates).count() == 0
 
 
+def test_licences_are_found_within_lines_and_over_several(spark):
+    templates = license_templates(spark)
+    texts = {(r["license"], len(r["template"]) > 200): r["template"] for r in templates.collect()}
+    # Made-up documents around published notices.
+    mit, gpl, bsd = ("\n".join(textwrap.wrap(texts[name, True], 70)) for name in ("MIT", "GPL-3.0", "BSD-3-Clause"))
+    code = "\n".join(f"def function_{i}(value):\n    return value + {i}" for i in range(50))
+    rows = [
+        ("This project is released under the MIT License.", {(1, "MIT")}),
+        ("A page.\nCopyright (c) 2024 Example Inc. All rights reserved.", {(2, "all-rights-reserved")}),
+        (f"# Copyright\n{mit}\n{code}", {(0, "MIT")}),
+        (f"{gpl}\n{code}", {(0, "GPL-3.0")}),
+        (f"{code}\n{bsd}", {(0, "BSD-3-Clause")}),
+        ("We say: licensed under the MIT License. The text is licensed under CC BY 4.0.", {(1, "MIT"), (1, "CC-BY-4.0")}),
+        ("SPDX-License-Identifier: AGPL-3.0-only", {(1, "AGPL-3.0")}),
+        ("SPDX-License-Identifier: Zlib\nThe rights of all are reserved to us under the law.", set()),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    found = [set() for _ in rows]
+    for r in scan_licenses(docs, templates).collect():
+        found[r["doc_id"]].add((r["line"], r["license"]))
+    assert found == [want for _, want in rows]
+
+
 def test_similarity_counts_repeated_bigrams(spark):
     one = spark.createDataFrame([("L", "a b a b c d e")], "license string, template string")
     text = "a b c d e a b a"
