@@ -2,7 +2,8 @@
 
 Texts are turned into templates: numbers, names and units of measure become
 typed placeholders. Windows of template words are joined by hash with those
-of the benchmark. Where a document matches most of an item's windows in a row,
+of the benchmark, and so are windows in which names stay ordinary words, since
+only capital letters tell names and a copy may have others. Where a document matches most of an item's windows in a row,
 the words behind the placeholders must fit too: each value of the item stands
 for one value in the document throughout, and the other way round.
 """
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from skyrank.sources.workspace import stage
 
 WORD, NUMBER, UNIT, NAME, MARK = range(5)
+#: Sets of windows: names are placeholders, or ordinary words.
+NAMED, PLAIN = range(2)
 NUMERIC = re.compile(r"[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?\Z")
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg lb lbs oz t ml cl l gal s sec secs min mins h hr hrs d ms hz khz mhz ghz w kw kwh v"
@@ -53,7 +56,7 @@ class Templates(dict):
             self.traits = np.resize(self.traits, 2 * at)
         self.traits[at] = (
             xxhash.xxh64_intdigest(value),
-            MARK if not bare else NUMBER if NUMERIC.match(bare) else UNIT if value in UNITS else WORD,
+            MARK if not bare else NUMBER if NUMERIC.match(value) else UNIT if value in UNITS else WORD,
             bare[:1].isupper() and (len(bare) == 1 or not bare.isupper()),
             word.rstrip("\"'”’»)]")[-1:] in (".", "!", "?", ":", "…"),
         )
@@ -62,11 +65,15 @@ class Templates(dict):
         return at
 
 
-def template(text: str, known: Templates) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code, kind and place in ``known`` of each template word.
+Words = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def template(text: str, known: Templates) -> list[Words]:
+    """Code, kind and place in ``known`` of each template word, for each set of windows.
 
     A unit counts as one after a number only. A capitalised word within a
-    sentence is a name, and names in a row are one. Marks alone are left out.
+    sentence is a name, and names in a row are one; in the second set they are
+    ordinary words. Marks alone are left out.
     """
     if len(known) > known.MAX_WORDS:
         known.clear()
@@ -77,19 +84,22 @@ def template(text: str, known: Templates) -> tuple[np.ndarray, np.ndarray, np.nd
     inside[1:] = ~traits["stops"][:-1]
     after_number[1:] = kinds[:-1] == NUMBER
     kinds[(kinds == UNIT) & ~after_number] = WORD
-    kinds[(kinds == WORD) & traits["capital"] & inside] = NAME
-    kept = kinds != MARK
-    kept[1:] &= (kinds[1:] != NAME) | (kinds[:-1] != NAME)
-    codes, kinds = traits["code"][kept], kinds[kept]
-    return np.where(kinds == WORD, codes, kinds.astype(np.uint64)), kinds, words[kept]
+    named = np.where((kinds == WORD) & traits["capital"] & inside, NAME, kinds)
+    sets = []
+    for kinds in (named, kinds):
+        kept = kinds != MARK
+        kept[1:] &= (kinds[1:] != NAME) | (kinds[:-1] != NAME)
+        codes, kinds = traits["code"][kept], kinds[kept]
+        sets.append((np.where(kinds == WORD, codes, kinds.astype(np.uint64)), kinds, words[kept]))
+    return sets
 
 
-def window_hashes(codes: np.ndarray, kinds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def window_hashes(codes: np.ndarray, kinds: np.ndarray, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each window of ``size`` template words, and whether it has enough ordinary words."""
     n = len(codes) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, bool)
-    hashes, plain = np.zeros(n, np.uint64), np.zeros(n, np.int8)
+    hashes, plain = np.full(n, seed, np.uint64), np.zeros(n, np.int8)
     for k in range(size):
         hashes = (hashes ^ codes[k : k + n]) * MIX
         hashes ^= hashes >> np.uint64(29)
@@ -100,39 +110,39 @@ def window_hashes(codes: np.ndarray, kinds: np.ndarray, size: int) -> tuple[np.n
 def template_windows(
     texts: DataFrame, id_column: str, text_column: str, size: int, marked: np.ndarray | None = None
 ) -> DataFrame:
-    """``id, hash, at, of, slots`` of each window, or of those only whose hash is marked in a bitmap.
+    """``id, set, hash, at, slots`` of each window, or of those only whose hash is marked in a bitmap.
 
-    ``at`` is the window's place among the text's ``of`` windows; ``slots`` has
+    ``at`` is the window's place among the text's windows of its set; ``slots`` has
     the kind and value behind each of its placeholders, empty for ordinary words.
     """
     rows = texts.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, hash long, at int, of int, slots array<string>"
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, set int, hash long, at int, slots array<string>"
     known = {}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = known.setdefault("templates", Templates())
         for batch in batches:
-            rows_at, hashes_at, places, totals, slots = [], [], [], [], []
+            rows_at, sets, hashes_at, places, slots = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                codes, kinds, words = template(text.as_py() or "", templates)
-                hashes, use = window_hashes(codes, kinds, size)
-                if marked is not None:
-                    use &= marked[hashes >> np.uint64(64 - FILTER_BITS)]
-                for at in np.flatnonzero(use).tolist():
-                    rows_at.append(row)
-                    hashes_at.append(hashes[at])
-                    places.append(at)
-                    totals.append(len(hashes))
-                    window = zip(kinds[at : at + size].tolist(), words[at : at + size].tolist())
-                    slots.append(["" if kind == WORD else f"{kind}{templates.values[w]}" for kind, w in window])
+                for number, (codes, kinds, words) in enumerate(template(text.as_py() or "", templates)):
+                    hashes, use = window_hashes(codes, kinds, size, number)
+                    if marked is not None:
+                        use &= marked[hashes >> np.uint64(64 - FILTER_BITS)]
+                    for at in np.flatnonzero(use).tolist():
+                        rows_at.append(row)
+                        sets.append(number)
+                        hashes_at.append(hashes[at])
+                        places.append(at)
+                        window = zip(kinds[at : at + size].tolist(), words[at : at + size].tolist())
+                        slots.append(["" if kind == WORD else f"{kind}{templates.values[w]}" for kind, w in window])
             columns = [
                 batch.column(0).take(pa.array(rows_at, pa.int64())),
+                pa.array(sets, pa.int32()),
                 pa.array(np.array(hashes_at, np.uint64).view(np.int64)),
                 pa.array(places, pa.int32()),
-                pa.array(totals, pa.int32()),
                 pa.array(slots, pa.list_(pa.string())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "at", "of", "slots"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "set", "hash", "at", "slots"])
 
     return rows.mapInArrow(find, schema)
 
@@ -148,10 +158,10 @@ def contaminated(
 ) -> DataFrame:
     """``doc_id, item_id, share, first_word, changed``: documents that hold a benchmark item.
 
-    ``share`` of the item's windows, at least ``min_share``, stand in the
-    document at the same distance from one another, with consistent values;
+    ``share`` of the item's windows of either set, at least ``min_share``, stand
+    in the document at the same distance from one another, with consistent values;
     ``first_word`` is where the item begins among the document's template words
-    and ``changed`` counts the values that differ from the item's. An item that
+    (names in a row count as one, unless more is found with names as words) and ``changed`` counts the values that differ from the item's. An item that
     stands in a document more than once is reported for its best place.
     Windows of ``size`` words; shorter items and texts, null and empty ones have
     none. Rows that repeat an id are read as one document. Other columns are not
@@ -164,15 +174,15 @@ def contaminated(
     head = F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("head")
     marked = np.zeros(1 << FILTER_BITS, bool)
     marked[items.select(head).distinct().toPandas()["head"].to_numpy()] = True  # as many rows as the bitmap has bits
-    of = items.select(F.col("id").alias("item"), "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    usable = items.groupBy(F.col("id").alias("item")).agg(F.countDistinct("at").alias("windows"))
-    hits = template_windows(docs, id_column, text_column, size, marked).join(of, "hash")
+    of = items.select(F.col("id").alias("item"), "set", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    usable = items.groupBy(F.col("id").alias("item"), "set").agg(F.countDistinct("at").alias("windows"))
+    hits = template_windows(docs, id_column, text_column, size, marked).join(of, ["set", "hash"])
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != "")
     places = (
-        hits.select("id", "item", "item_at", (F.col("at") - F.col("item_at")).alias("first_word"), pairs.alias("pairs"))
-        .groupBy("id", "item", "first_word")
+        hits.select("id", "item", "set", "item_at", (F.col("at") - F.col("item_at")).alias("first_word"), pairs.alias("pairs"))
+        .groupBy("id", "item", "set", "first_word")
         .agg(F.countDistinct("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-        .join(usable, "item")
+        .join(usable, ["item", "set"])
         .withColumn("share", F.col("found") / F.col("windows"))
         .where(F.col("share") >= min_share)
     )
@@ -182,7 +192,7 @@ def contaminated(
 
     consistent = places.where((values("a") == F.size("pairs")) & (values("b") == F.size("pairs")))
     changed = F.size(F.filter("pairs", lambda x: x["a"] != x["b"]))
-    best = F.struct("share", -F.col("first_word"), "first_word", changed.alias("changed"))
+    best = F.struct("share", -F.col("set"), -F.col("first_word"), "first_word", changed.alias("changed"))
     return (
         consistent.groupBy("id", "item")
         .agg(F.max(best).alias("best"))

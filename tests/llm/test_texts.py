@@ -27,6 +27,15 @@ def test_changed_values_are_found_only_if_they_fit(spark):
     assert contaminated(docs.limit(0), items).count() == 0
 
 
+def test_copies_in_other_case_are_found(spark):
+    # Made up for this test, like the questions above.
+    item = "Natalia sold clips to 48 of her friends in April, and then she sold half as many clips in May."
+    rows = [(1, item.lower()), (2, item.upper()), (3, item), (4, item.replace("Natalia", "Joan").lower().replace("clips", "books"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert {r["doc_id"]: r["share"] for r in contaminated(docs, items).collect()} == {1: 1.0, 2: 1.0, 3: 1.0}
+
+
 def plain_dice(a, b):
     from collections import Counter
 
