@@ -11,7 +11,7 @@ for one value in the document throughout, and the other way round.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from skyrank.sources.workspace import stage
 
 WORD, NUMBER, UNIT, NAME, MARK = range(5)
-#: Sets of windows: names are placeholders, or ordinary words.
-NAMED, PLAIN = range(2)
+#: Sets of windows: names are placeholders, or ordinary words. From EXACT on, a set has windows of one length and no placeholders.
+NAMED, PLAIN, EXACT = range(3)
 NUMERIC = re.compile(r"[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?\Z")
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg lb lbs oz t ml cl l gal s sec secs min mins h hr hrs d ms hz khz mhz ghz w kw kwh v"
@@ -50,7 +50,7 @@ class Templates(dict):
 
     def __missing__(self, word: str) -> int:
         bare = word.strip("\"'“”‘’«»()[]{}<>*_~-–—.,;:!?…¿¡")
-        value = bare.lower()
+        value = bare.lower() or word
         at = len(self.values)
         if at == len(self.traits):
             self.traits = np.resize(self.traits, 2 * at)
@@ -73,7 +73,8 @@ def template(text: str, known: Templates) -> list[Words]:
 
     A unit counts as one after a number only. A capitalised word within a
     sentence is a name, and names in a row are one; in the second set they are
-    ordinary words. Marks alone are left out.
+    ordinary words. Marks alone are left out. Last come all words, marks too, as
+    they are.
     """
     if len(known) > known.MAX_WORDS:
         known.clear()
@@ -91,7 +92,7 @@ def template(text: str, known: Templates) -> list[Words]:
         kept[1:] &= (kinds[1:] != NAME) | (kinds[:-1] != NAME)
         codes, kinds = traits["code"][kept], kinds[kept]
         sets.append((np.where(kinds == WORD, codes, kinds.astype(np.uint64)), kinds, words[kept]))
-    return sets
+    return [*sets, (traits["code"], np.where(traits["kind"] == MARK, MARK, WORD), words)]
 
 
 def window_hashes(codes: np.ndarray, kinds: np.ndarray, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,12 +109,19 @@ def window_hashes(codes: np.ndarray, kinds: np.ndarray, size: int, seed: int) ->
 
 
 def template_windows(
-    texts: DataFrame, id_column: str, text_column: str, size: int, marked: np.ndarray | None = None
+    texts: DataFrame,
+    id_column: str,
+    text_column: str,
+    size: int,
+    marked: np.ndarray | None = None,
+    exact_lengths: Sequence[int] = (),
 ) -> DataFrame:
     """``id, set, hash, at, slots`` of each window, or of those only whose hash is marked in a bitmap.
 
     ``at`` is the window's place among the text's windows of its set; ``slots`` has
     the kind and value behind each of its placeholders, empty for ordinary words.
+    Exact windows are made of ``exact_lengths``; without a bitmap, a text that has
+    no other window is one itself, without marks at its ends.
     """
     rows = texts.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, set int, hash long, at int, slots array<string>"
@@ -124,8 +132,17 @@ def template_windows(
         for batch in batches:
             rows_at, sets, hashes_at, places, slots = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                for number, (codes, kinds, words) in enumerate(template(text.as_py() or "", templates)):
-                    hashes, use = window_hashes(codes, kinds, size, number)
+                *sets_of, exact = template(text.as_py() or "", templates)
+                found = [(k, words, size, *window_hashes(*words[:2], size, k)) for k, words in enumerate(sets_of)]
+                lengths = exact_lengths
+                if marked is None and not any(use.any() for *_, use in found):
+                    inner = np.flatnonzero(exact[1] != MARK)
+                    exact = tuple(x[inner[0] : inner[-1] + 1] if len(inner) else x[:0] for x in exact)
+                    lengths = [len(exact[0])] if len(inner) else []
+                for length in lengths:
+                    hashes, _ = window_hashes(*exact[:2], length, EXACT + length)
+                    found.append((EXACT + length, exact, length, hashes, np.ones(len(hashes), bool)))
+                for number, (_, kinds, words), length, hashes, use in found:
                     if marked is not None:
                         use &= marked[hashes >> np.uint64(64 - FILTER_BITS)]
                     for at in np.flatnonzero(use).tolist():
@@ -133,8 +150,10 @@ def template_windows(
                         sets.append(number)
                         hashes_at.append(hashes[at])
                         places.append(at)
-                        window = zip(kinds[at : at + size].tolist(), words[at : at + size].tolist())
-                        slots.append(["" if kind == WORD else f"{kind}{templates.values[w]}" for kind, w in window])
+                        window = zip(kinds[at : at + length].tolist(), words[at : at + length].tolist())
+                        slots.append(
+                            [f"{kind}{templates.values[w]}" if kind in (NUMBER, UNIT, NAME) else "" for kind, w in window]
+                        )
             columns = [
                 batch.column(0).take(pa.array(rows_at, pa.int64())),
                 pa.array(sets, pa.int32()),
@@ -163,8 +182,9 @@ def contaminated(
     ``first_word`` is where the item begins among the document's template words
     (names in a row count as one, unless more is found with names as words) and ``changed`` counts the values that differ from the item's. An item that
     stands in a document more than once is reported for its best place.
-    Windows of ``size`` words; shorter items and texts, null and empty ones have
-    none. Rows that repeat an id are read as one document. Other columns are not
+    Windows have ``size`` words. An item too short for one, or with hardly any
+    ordinary word, is found where all its words stand unchanged but for case and
+    punctuation. Null and empty items are never found. Rows that repeat an id are read as one document. Other columns are not
     read.
 
     Documents are searched for windows that a bitmap of fixed size marks, so
@@ -174,9 +194,10 @@ def contaminated(
     head = F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("head")
     marked = np.zeros(1 << FILTER_BITS, bool)
     marked[items.select(head).distinct().toPandas()["head"].to_numpy()] = True  # as many rows as the bitmap has bits
+    exact = [r["set"] - EXACT for r in items.where(F.col("set") > EXACT).select("set").distinct().collect()]
     of = items.select(F.col("id").alias("item"), "set", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     usable = items.groupBy(F.col("id").alias("item"), "set").agg(F.countDistinct("at").alias("windows"))
-    hits = template_windows(docs, id_column, text_column, size, marked).join(of, ["set", "hash"])
+    hits = template_windows(docs, id_column, text_column, size, marked, exact).join(of, ["set", "hash"])
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != "")
     places = (
         hits.select("id", "item", "set", "item_at", (F.col("at") - F.col("item_at")).alias("first_word"), pairs.alias("pairs"))

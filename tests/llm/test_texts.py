@@ -36,6 +36,15 @@ def test_copies_in_other_case_are_found(spark):
     assert {r["doc_id"]: r["share"] for r in contaminated(docs, items).collect()} == {1: 1.0, 2: 1.0, 3: 1.0}
 
 
+def test_short_items_are_found_as_exact_copies(spark):
+    # Made up for this test.
+    items = spark.createDataFrame([(0, "Who wrote Hamlet?"), (1, "- What is 12 * 7?"), (2, "..."), (3, "")], "item_id long, text string")
+    rows = [(1, "Quiz: who wrote **Hamlet**? Nobody knows."), (2, "What is 12 * 7? It is 84."), (3, "Who wrote Macbeth?")]
+    rows += [(4, "What is 12 * 8?"), (5, "What is 12 - 7?"), (6, "... and so on ..."), (7, "Hamlet")]
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["share"], r["changed"]) for r in found} == {(1, 0, 1.0, 0), (2, 1, 1.0, 0)}
+
+
 def plain_dice(a, b):
     from collections import Counter
 
