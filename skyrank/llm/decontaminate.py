@@ -5,7 +5,8 @@ typed placeholders. Windows of template words are joined by hash with those
 of the benchmark, and so are windows in which names stay ordinary words, since
 only capital letters tell names and a copy may have others. Where a document matches most of an item's windows in a row,
 the words behind the placeholders must fit too: each value of the item stands
-for one value in the document throughout, and the other way round.
+for one value in the document throughout. Different names and units also stay
+different; different numbers may become equal.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.sources.workspace import stage
@@ -208,10 +209,11 @@ def contaminated(
         .where(F.col("share") >= min_share)
     )
 
-    def values(side: str):
-        return F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
+    def differ(pairs: Column, side: str) -> Column:
+        return F.size(F.array_distinct(F.transform(pairs, lambda x: x[side]))) == F.size(pairs)
 
-    consistent = places.where((values("a") == F.size("pairs")) & (values("b") == F.size("pairs")))
+    others = F.filter("pairs", lambda x: ~x["a"].startswith(str(NUMBER)))
+    consistent = places.where(differ(F.col("pairs"), "a") & differ(others, "b"))
     changed = F.size(F.filter("pairs", lambda x: x["a"] != x["b"]))
     best = F.struct("share", -F.col("set"), -F.col("first_word"), "first_word", changed.alias("changed"))
     return (

@@ -45,6 +45,15 @@ def test_short_items_are_found_as_exact_copies(spark):
     assert {(r["doc_id"], r["item_id"], r["share"], r["changed"]) for r in found} == {(1, 0, 1.0, 0), (2, 1, 1.0, 0)}
 
 
+def test_different_numbers_may_become_equal(spark):
+    # Made up for this test.
+    text = "A farmer has {} cows and buys {} goats. How many animals does he own?"
+    docs = spark.createDataFrame([(1, text.format(4, 4)), (2, text.format(4, 3))], "doc_id long, text string")
+    for values, want in (((5, 2), {1, 2}), ((5, 5), {1})):
+        items = spark.createDataFrame([(0, text.format(*values))], "item_id long, text string")
+        assert {r["doc_id"] for r in contaminated(docs, items).collect()} == want
+
+
 def plain_dice(a, b):
     from collections import Counter
 
