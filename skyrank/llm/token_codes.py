@@ -108,7 +108,8 @@ def write_token_file(path: str, doc_ids: list, lengths: list[int], ids: np.ndarr
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across white space, each new word once.
 
-    The tokenizer must lower-case its input and drop white space. Texts in
+    The tokenizer must drop white space. Words are remembered as they stand in
+    the text, since it composes characters before it lower-cases them. Texts in
     which a special token could stand are encoded whole.
     """
 
@@ -125,7 +126,7 @@ class WordEncoder:
     def __call__(self, text: str) -> np.ndarray:
         if "<|" in text:
             return np.frombuffer(self._encode([text])[0], np.uint32)
-        words = text.encode().lower().split()  # at ASCII white space; only A-Z change here
+        words = text.encode().split()  # at ASCII white space
         found = list(map(self._known.get, words))
         if None in found:
             if len(self._known) > self.MAX_WORDS:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from skyrank.llm.token_codes import TokenFile, read_documents, write_token_file, write_tokens
+from skyrank.llm.token_codes import TokenFile, WordEncoder, read_documents, write_token_file, write_tokens
 from skyrank.llm.warc import read_records, spans, write_archives
 from skyrank.sources.workspace import fresh_folder
 
@@ -60,3 +60,10 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
         start += len(ids)
     assert sorted(map(tuple, found), key=lambda r: r[1]) == want
     assert read_documents(write_tokens(docs.limit(0), fresh_folder(spark, "tokens"), path, 1)).count() == 0
+
+
+def test_decomposed_capitals_get_the_tokenizers_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, encode = Tokenizer.from_file(path), WordEncoder(path)
+    for text in ("H\u0331a", "J\u030c", "T\u0308", "W\u030a", "Y\u030a", "j\u030c J\u030c.", "Word WORD word."):
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
