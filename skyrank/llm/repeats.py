@@ -1,7 +1,7 @@
 """Passages that already occur in an earlier document, with their offsets.
 
-Texts are cut into lines, and lines at punctuation, so that a passage copied
-into the middle of another line or sentence is still found. The units'
+Texts are cut at line ends and punctuation, so that a passage copied into the
+middle of another line or sentence is still found. The units'
 normalised digests are grouped over the whole corpus; the occurrence that
 comes first by document id and offset stays and all later ones go.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -18,35 +19,64 @@ from pyspark.sql import functions as F
 
 from skyrank.sources.workspace import stage
 
-LINE = re.compile(r"[^\n]+")
-CLAUSE = re.compile(r".+?(?:[.,;:!?]+(?=\s)|\Z)", re.DOTALL)
+#: Scripts without spaces between words: Thai to Burmese, Khmer; kana, Chinese characters.
+PHRASED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+UNSPACED = re.compile(f"[{PHRASED}\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+CLAUSE = re.compile(rf".+?(?:[.,;:!?]+(?=\s)|[。、，；：！？．]+|(?=\n)|(?<=[{PHRASED}])(?=\s)|\Z)", re.DOTALL)
+WORDLIKE = re.compile(r"[^\W_]")
 UNIT_SCHEMA = "high long, low long, id {id}, number int, start int, end int, words int"
 
 
 def text_units(text: str, min_words: int) -> Iterator[tuple[bytes, int, int, int]]:
-    """Digest, start, end (in characters) and words of each unit of at least ``min_words`` words.
-
-    A unit is as many clauses of a line as give it so many words; what is left
-    at the end of the line goes to its last unit. Where a unit ends depends on
-    few words before it, so equal passages soon have equal units. Case and white
-    space do not count for the digest.
+    """Digest, start, end (in characters) and words of each unit.
+
+    Units are made within a line, or within short lines in a row. A unit ends with
+    a clause whose hash is the lowest of all that end less than ``min_words`` words
+    away, so a clause of that many words always ends one, and short ones are
+    joined. This depends on the few words around only, so equal passages have equal
+    units but for their edges; only where clauses repeat are words counted from the
+    last end. A single line under ``min_words`` words has no unit. Where a script
+    has no spaces, characters count as words. Case and white space do not count for
+    the digest.
     """
-    for line in LINE.finditer(text):
-        units: list[tuple[list[str], int, int]] = []
-        words: list[str] = []
-        first = line.start()
-        for clause in CLAUSE.finditer(line[0]):
-            if not words:
-                first = line.start() + clause.end() - len(clause[0].lstrip())
-            words += clause[0].lower().split()
-            if len(words) >= min_words:
-                units.append((words, first, line.start() + clause.end()))
-                words = []
-        if words and units:
-            last, first, _ = units.pop()
-            units.append((last + words, first, line.end()))
-        for words, start, end in units:
-            yield xxhash.xxh3_128_digest(" ".join(words)), start, end, len(words)
+    unspaced = UNSPACED.search(text) is not None
+    lines: list[list[tuple[int, int, int, int]]] = [[]]  # of each clause: start, end, words, hash
+    for clause in CLAUSE.finditer(text):
+        if clause[0][0] == "\n":
+            lines.append([])
+        if WORDLIKE.search(clause[0]):
+            words = clause[0].lower().split()
+            plain = " ".join(words)
+            count = len(UNSPACED.sub(" x ", plain).split()) if unspaced else len(words)
+            lines[-1].append((*clause.span(), count, xxhash.xxh3_64_intdigest(plain)))
+    parts, short = [], False
+    for line in filter(None, lines):
+        joined, short = short, sum(clause[2] for clause in line) < min_words
+        if joined and short:
+            parts[-1] += line
+        else:
+            parts.append(line)
+    for part in parts:
+        starts, ends, counts, hashes = zip(*part)
+        reached = [*accumulate(counts)]
+        if reached[-1] < min_words:
+            continue
+        first = before = 0
+        for i, at in enumerate(reached):
+            if i < len(part) - 1:
+                j, k, again = i - 1, i + 1, False
+                while j >= 0 and at - reached[j] < min_words and hashes[j] >= hashes[i]:
+                    again |= hashes[j] == hashes[i]
+                    j -= 1
+                while k < len(part) and reached[k] - at < min_words and hashes[k] >= hashes[i]:
+                    k += 1
+                lower = j >= 0 and at - reached[j] < min_words or k < len(part) and reached[k] - at < min_words
+                if lower or again and at - before < min_words:
+                    continue
+            unit = text[starts[first] : ends[i]]
+            start = ends[i] - len(unit.lstrip())
+            yield xxhash.xxh3_128_digest(" ".join(unit.lower().split())), start, ends[i], at - before
+            first, before = i + 1, at
 
 
 def corpus_units(docs: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
@@ -93,9 +123,9 @@ def repeated_passages(
     A unit repeats if the same words stand earlier in the corpus, by document
     id (null first) and offset. Repeated units that follow one another form a
     passage; it is reported if they have ``min_words`` words together, since
-    shorter ones, such as notices or greetings, are ordinary language. Lines
-    under ``min_unit_words`` words neither count nor part a passage. ``start``
-    and ``end`` are character offsets in the original text, so that it can be
+    shorter ones, such as notices or greetings, are ordinary language. Short
+    lines in a row are read as one; a single line under ``min_unit_words`` words
+    neither counts nor parts a passage. ``start`` and ``end`` are character offsets in the original text, so that it can be
     cut or restored; ``kept_doc_id`` and ``kept_start`` say where the passage's
     first unit stays. Null and empty texts have no passage. Rows that repeat an
     id and its text are one document. Other columns are not read.

@@ -104,3 +104,19 @@ def test_a_passage_within_one_sentence_is_found(spark):
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r["doc_id"], r["kept_doc_id"]) for r in found] == [(2, 1)]
     assert rows[1][1][found[0]["start"] : found[0]["end"]] == ", ".join(clauses[1:7]) + ","
+
+
+def test_passages_of_short_lines_lists_and_unspaced_scripts_are_found(spark):
+    # Made-up texts: a poem of short lines, tags of one word each, sentences of random Chinese characters.
+    rng = random.Random(1)
+    poem = "\n".join(f"line{i} has{i} few{i}" for i in range(25))
+    tags = ", ".join(f"tag{i}" for i in range(80))
+    chinese = "".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(12)) + "。" for _ in range(8))
+    rows = []
+    for i, passage in enumerate((poem, tags, chinese)):
+        rows += [(2 * i, f"Tags{i}: {passage}"), (2 * i + 1, f"{passage}\nAnother end{i}")]
+    found = {}
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r["kept_doc_id"] == r["doc_id"] - 1
+        found[r["doc_id"]] = found.get(r["doc_id"], 0) + r["end"] - r["start"]
+    assert all(found.get(2 * i + 1, 0) > 0.6 * len(passage) for i, passage in enumerate((poem, tags, chinese)))
