@@ -12,6 +12,9 @@ Every module holds one operator that takes and returns DataFrames:
 - ``neighbours``: nearest vectors through learned partitions.
 - ``mixing``: sources mixed to target weights.
 - ``sharding``: balanced shards on a consistent-hash ring.
+- ``centroids``: exact clusters of vectors around centroids.
+- ``languages``: the language family of a text, then its language.
+- ``word_runs``: words that repeat periodically.
 
 ``jobs`` applies each of them to the tables of a folder. Nothing else in the
 library imports this subpackage.

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrank.llm import (
+    centroids,
     decontaminate,
+    languages,
     licenses,
     mixing,
     neighbours,
@@ -22,6 +24,7 @@ from skyrank.llm import (
     token_codes,
     toxicity,
     warc,
+    word_runs,
 )
 from skyrank.sources.tables import read_table
 from skyrank.sources.workspace import fresh_folder
@@ -114,3 +117,41 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every vector, with how tight its cluster and all of them are."""
+    found = centroids.cluster(read_table(spark, folder, "embeddings"))
+    described = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),  # one row a cluster
+        F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"),
+    )
+    columns = ["vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"]
+    return found.members.join(F.broadcast(described), "cluster").select(*columns)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that leaves a quarter of the documents for testing."""
+    docs = read_table(spark, folder, "documents")
+    model = languages.fit(docs.where(~held_out("doc_id")))
+    told = languages.predict(docs.select("doc_id", "text"), model, output="lang_pred")
+    return told.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """How many runs each document has, the strongest one, and digests of all runs and of the text without repeats."""
+    found = word_runs.word_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    strongest = F.col("strongest")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        strongest.start.alias("start"),
+        strongest.length.alias("length"),
+        strongest.period.alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
