@@ -119,7 +119,7 @@ def test_runs_equal_a_plain_version():
 
 def test_runs_of_documents(spark):
     rows = [(1, "so " + "ha " * 7 + "end"), (2, "a b\tc\n" * 5 + "a"), (3, None), (4, ""), (4, ""), (None, "x " * 6), (5, "one two")]
-    rows += [(6, "na " * 200_000), (7, "a a " * 3)]
+    rows += [(6, "na " * 200_000), (7, "a\u00a0a " * 3)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, runs string")
     found = [(r["doc_id"], [tuple(x) for x in r["runs"]], r["strongest"] and tuple(r["strongest"]), r["collapsed"]) for r in word_runs.word_runs(docs).collect()]
     want = [
@@ -131,7 +131,7 @@ def test_runs_of_documents(spark):
         (None, [(0, 6, 1)], (0, 6, 1), "x"),
         (5, [], None, "one two"),
         (6, [(0, 200_000, 1)], (0, 200_000, 1), "na"),
-        (7, [], None, "a a a a a a"),
+        (7, [], None, "a\u00a0a a\u00a0a a\u00a0a"),
     ]
     assert sorted(found, key=str) == sorted(want, key=str)
     assert word_runs.word_runs(docs.limit(0)).count() == 0
