@@ -2,7 +2,7 @@
 
 Requests are read as a file stream with a declared schema. Each micro-batch is
 answered as a table. A request may be delivered again at any time, so the ids
-taken by each batch are stored by day of arrival: a copy repeats the arrival
+taken by each batch are stored by UTC day of arrival: a copy repeats the arrival
 time, so only the days of a batch are looked up, and no request is dropped for
 being late. Models and lookups are static inputs, fixed when the stream starts.
 """
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skyrank import schemas
 from skyrank.config import DEFAULT_RANK_SETTINGS, STATUS_BAD_REQUEST, STATUS_UNKNOWN_AIRPORT, RankSettings
@@ -24,22 +25,35 @@ from skyrank.sources import tables, workspace
 from skyrank.streaming import sinks
 
 
-def unseen_requests(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+def _utc_day(moment: Column) -> Column:
+    """The UTC date of a moment as text, whatever the session time zone."""
+    return F.coalesce(F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int")).cast("string"), F.lit("none"))
+
+
+def unseen_requests(batch: DataFrame, state: str, batch_id: int) -> DataFrame:
     """The requests of a micro-batch that no earlier batch had, each once.
 
-    Their ids are added to the table at ``seen``. A repeated batch compares
-    itself with earlier ones only, so it gets the same requests again.
+    They are written once to ``state`` and read back, so later steps do not
+    search for them again, and neither does a repeated batch. Their ids are
+    also filed by day of arrival, and only the days of a batch are looked up:
+    the cost of a batch does not grow with the number of earlier ones.
     """
     spark = batch.sparkSession
-    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
-    rows = batch.withColumn("day", day).dropDuplicates(["request_id"])
-    if sinks.exists(spark, seen):
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        earlier = spark.read.schema("request_id long, batch_id long, day string").parquet(seen)
-        earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
-        rows = rows.join(earlier.select("request_id"), "request_id", "left_anti")
-    sinks.write_batch(rows.select("request_id", "day"), seen, batch_id, partition_by=["day"])
-    return rows.drop("day")
+    new, seen = f"{state}/new", f"{state}/seen"
+    if not sinks.is_written(spark, new, batch_id):
+        rows = batch.withColumn("day", _utc_day(F.col("received_at")))
+        days = [f"{seen}/day={r['day']}" for r in rows.select("day").distinct().collect()]  # days of one batch
+        days = [path for path in days if sinks.exists(spark, path)]
+        rows = rows.dropDuplicates(["request_id"])
+        if days:
+            earlier = spark.read.schema("request_id long, batch_id long").parquet(*days).where(F.col("batch_id") < batch_id)
+            rows = rows.join(earlier.select("request_id"), "request_id", "left_anti")
+        sinks.write_batch(rows, new, batch_id)
+    found = sinks.read_batch(spark, new, batch_id, StructType([*batch.schema.fields, StructField("day", StringType())]))
+    # A repeated batch files its ids again, which changes nothing for those that look them up.
+    ids = found.select("request_id", F.lit(batch_id).cast("long").alias("batch_id"), "day")
+    ids.write.mode("append").partitionBy("day").parquet(seen)
+    return found.drop("day")
 
 
 def start_request_stream(

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,16 +25,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    return exists(spark, path + "/_SUCCESS")
+def _batch_path(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"batch_id={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def is_written(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether the micro-batch was written to ``root`` completely."""
+    return exists(spark, _batch_path(root, batch_id) + "/_SUCCESS")
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch to ``root/batch_id=<n>`` unless it is already complete."""
-    path = os.path.join(root, f"batch_id={batch_id}")
-    if _done(df.sparkSession, path):
-        return
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    if not is_written(df.sparkSession, root, batch_id):
+        df.write.mode("overwrite").parquet(_batch_path(root, batch_id))
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows that one micro-batch wrote."""
+    return spark.read.schema(schema).parquet(_batch_path(root, batch_id))
 
 
 def batch_writer(root: str) -> Callable[[DataFrame, int], None]:

@@ -65,6 +65,28 @@ def test_recommend_stream_restart_equals_batch(spark, odd_dir):
     assert streamed.groupBy("request_id", "rank").count().where("count > 1").count() == 0
 
 
+def test_requests_count_once_after_a_restart_in_another_time_zone(spark):
+    # Made-up requests that arrive near midnight; the second delivery repeats the first.
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    rows = spark.range(40).selectExpr(
+        "id AS request_id", "'2019-02-01 JFK LAX' AS line",
+        "timestamp_seconds(1549000800 + id * 3600) AS requested_at", "timestamp_seconds(1549000800 + id * 3600) AS received_at",
+    )
+    airports = spark.createDataFrame([("JFK", 1), ("LAX", 2)], schemas.AIRPORT_CODES)
+    inbox, out, ckpt = (os.path.join(root, name) for name in ("inbox", "out", "ckpt"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Pacific/Auckland", "America/Los_Angeles", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows.coalesce(1).write.mode("append").parquet(inbox)
+            stream = tables.read_file_stream(spark, inbox, schemas.ROUTE_REQUESTS)
+            request_streams.start_hourly_volume_stream(stream, airports, out, ckpt).awaitTermination()
+            counts = request_streams.read_hourly_volume(spark, out).collect()
+            assert len(counts) == 40 and {r["requests"] for r in counts} == {1}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_carrier_summary_stream_equals_batch(spark, sf_small):
     stream_rows = flight_streams.carrier_delay_summary_stream(spark, sf_small)
     batch = reports.carrier_delay_summary(spark, sf_small)
