@@ -23,10 +23,10 @@ flight.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-
-import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -170,14 +170,25 @@ def finish_sums(n: float, s: np.ndarray, p: np.ndarray, lo: np.ndarray, hi: np.n
     return means, cov
 
 
-def _sums_of(row: dict, k: int):
+class Sums(NamedTuple):
+    """Count, sums, product sums, minima and maxima of a group's shifted variables."""
+
+    n: float
+    s: np.ndarray
+    p: np.ndarray
+    lo: np.ndarray
+    hi: np.ndarray
+
+
+def sums_of(row: dict, k: int) -> Sums:
+    """A row of ``moments.grouped_sums`` over ``k`` variables as arrays."""
     s = np.array([row[f"s{i}"] for i in range(k)], dtype=float)
     p = np.zeros((k, k))
     for i, j in _pairs(k):
         p[i, j] = p[j, i] = row[f"p{i}_{j}"]
     lo = np.array([row[f"lo{i}"] for i in range(k)], dtype=float)
     hi = np.array([row[f"hi{i}"] for i in range(k)], dtype=float)
-    return float(row["n"]), s, p, lo, hi
+    return Sums(float(row["n"]), s, p, lo, hi)
 
 
 def fit_from_sums(
@@ -204,7 +215,7 @@ def fit_from_sums(
         groups = []
         for batch in batches:
             for row in batch.to_dict("records"):
-                groups.append((row[key], _sums_of(row, k)))
+                groups.append((row[key], sums_of(row, k)))
         out = []
 
         def emit(group, n, means, cov, pooled):
@@ -264,7 +275,7 @@ def moments_from_sums(sums: DataFrame, key: str, centers: Sequence[float]) -> Da
         groups = []
         for batch in batches:
             for row in batch.to_dict("records"):
-                groups.append((row[key], _sums_of(row, k)))
+                groups.append((row[key], sums_of(row, k)))
         out = []
         for group, (n, s, p, lo, hi) in sorted(groups, key=lambda g: g[0]):
             means, cov = finish_sums(n, s, p, lo, hi, centers)

@@ -22,9 +22,9 @@ def _pairs(k: int):
 
 
 def grouped_sums(
-    df: DataFrame, key: str, variables: Sequence[str], centers: Mapping[str, float] | None = None
+    df: DataFrame, key: str | Sequence[str], variables: Sequence[str], centers: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Per ``key``: count, sums and pairwise product sums of the shifted variables, minima and maxima.
+    """Per ``key`` (one column or several): count, sums and pairwise product sums of the shifted variables, minima and maxima.
 
     Spark folds these map-side in generated code, and they add up exactly
     across tasks and across groups. Rows where a variable is null or NaN are
@@ -42,4 +42,4 @@ def grouped_sums(
     aggs += [F.expr(f"sum(({xs[i]}) * ({xs[j]}))").alias(f"p{i}_{j}") for i, j in _pairs(k)]
     aggs += [F.expr(f"min({x})").alias(f"lo{i}") for i, x in enumerate(raw)]
     aggs += [F.expr(f"max({x})").alias(f"hi{i}") for i, x in enumerate(raw)]
-    return df.groupBy(key).agg(*aggs).where(F.col("n") > 0)
+    return df.groupBy(*([key] if isinstance(key, str) else key)).agg(*aggs).where(F.col("n") > 0)

@@ -21,19 +21,20 @@ TRAINING_SPECS = (
 )
 
 
-def _centers(settings: ModelSettings) -> dict[str, float]:
+def variable_centers(settings: ModelSettings) -> dict[str, float]:
+    """Values that sums are shifted by, to keep their precision."""
     return {"FlightDate": float(cutoff_epoch(settings.cutoff_date, settings.time_zone))}
 
 
 def carrier_feature_moments(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
     """Count, means and covariances of the seven variables per carrier and overall (null id)."""
-    centers = _centers(settings)
+    centers = variable_centers(settings)
     sums = grouped_sums(training, "AirlineId", TRAINING_VARIABLES, centers)
     return moments_from_sums(sums, "AirlineId", [centers.get(v, 0.0) for v in TRAINING_VARIABLES])
 
 
 def _fit_sums(sums: DataFrame, variables, specs, settings: ModelSettings) -> DataFrame:
-    centers = _centers(settings)
+    centers = variable_centers(settings)
     return fit_from_sums(
         sums,
         "AirlineId",
@@ -56,7 +57,7 @@ def train_models(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SE
 
 def training_sums(training: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
     """The sums of the training rows that all models are solved from, one row per carrier."""
-    return grouped_sums(training, "AirlineId", TRAINING_VARIABLES, _centers(settings))
+    return grouped_sums(training, "AirlineId", TRAINING_VARIABLES, variable_centers(settings))
 
 
 def models_from_sums(sums: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
@@ -69,7 +70,7 @@ def fit_by_carrier(
 ) -> DataFrame:
     """One model of ``label`` per carrier (no pooled row), e.g. a cancellation model."""
     variables = (*FEATURE_NAMES, label)
-    sums = grouped_sums(training, "AirlineId", variables, _centers(settings))
+    sums = grouped_sums(training, "AirlineId", variables, variable_centers(settings))
     return _fit_sums(sums, variables, [ModelSpec(kind, len(FEATURE_NAMES), pooled=False)], settings)
 
 
