@@ -43,6 +43,13 @@ def parse_measure(text: Column) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("float"))
 
 
+def parse_clock(text: Column) -> Column:
+    """A clock time ``hhmm`` from 0000 to 2359 as minutes of the day, or null when unreadable."""
+    t = _trimmed(text)
+    minutes = F.substring(t, 1, 2).try_cast("int") * 60 + F.substring(t, 3, 2).try_cast("int")
+    return F.when(t.rlike("^([01][0-9]|2[0-3])[0-5][0-9]$"), minutes)
+
+
 def local_midnight_epoch(day: Column, time_zone: str) -> Column:
     """Epoch seconds of the midnight that starts ``day`` in ``time_zone``.
 

@@ -227,4 +227,37 @@ all_fits AS (
   FROM fit_norm f JOIN fit_steps c ON c.family = f.family AND c.penalty = f.penalty AND c.kind = f.kind AND c.g IS NOT DISTINCT FROM f.g AND c.step = 8000
 ),
 fitted AS (SELECT * FROM all_fits WHERE family = 'training'),
-retrained AS (SELECT * FROM all_fits WHERE family = 'supplied')
+retrained AS (SELECT * FROM all_fits WHERE family = 'supplied'),
+-- The latest delivery of every flight, with its planned times in minutes since 1970-01-01.
+latest_flights AS (
+  SELECT DISTINCT f.* FROM flight_records f
+  JOIN (
+    SELECT FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, CRSDepTime, max(source_file) AS latest
+    FROM flight_records GROUP BY ALL
+  ) l ON f.FlightDate IS NOT DISTINCT FROM l.FlightDate AND f.Reporting_Airline IS NOT DISTINCT FROM l.Reporting_Airline
+    AND f.Flight_Number_Reporting_Airline IS NOT DISTINCT FROM l.Flight_Number_Reporting_Airline
+    AND f.Origin IS NOT DISTINCT FROM l.Origin AND f.Dest IS NOT DISTINCT FROM l.Dest
+    AND f.CRSDepTime IS NOT DISTINCT FROM l.CRSDepTime AND f.source_file = l.latest
+),
+legs AS (
+  SELECT f.* EXCLUDE (FlightDate), t.FlightDate, depart,
+    epoch(t.FlightDate::TIMESTAMP)::BIGINT // 60 + depart AS leaves,
+    CASE WHEN isfinite(try_cast(f.ArrDelay AS DOUBLE)) THEN try_cast(f.ArrDelay AS DOUBLE) ELSE 0 END AS arrival_delay,
+    CASE WHEN isfinite(try_cast(f.DepDelay AS DOUBLE)) THEN try_cast(f.DepDelay AS DOUBLE) ELSE 0 END AS departure_delay,
+    CASE WHEN try_cast(f.ArrDelayMinutes AS DOUBLE) > 0 AND NOT isnan(try_cast(f.ArrDelayMinutes AS DOUBLE)) THEN try_cast(f.ArrDelayMinutes AS DOUBLE) ELSE 0 END AS late_arrival,
+    CASE WHEN try_cast(f.LateAircraftDelay AS DOUBLE) > 0 AND NOT isnan(try_cast(f.LateAircraftDelay AS DOUBLE)) THEN try_cast(f.LateAircraftDelay AS DOUBLE) ELSE 0 END AS late,
+    coalesce(try_cast(f.Cancelled AS DOUBLE) = 1, false) AS is_cancelled,
+    coalesce(try_cast(f.Cancelled AS DOUBLE) = 1, false) OR coalesce(try_cast(f.Diverted AS DOUBLE) = 1, false) AS failed
+  FROM latest_flights f
+  JOIN (SELECT DISTINCT FlightDate_text, FlightDate FROM typed_flights) t ON f.FlightDate = t.FlightDate_text,
+    LATERAL (SELECT left(f.CRSDepTime, 2)::BIGINT * 60 + right(f.CRSDepTime, 2)::BIGINT AS depart)
+  WHERE t.FlightDate IS NOT NULL AND depart IS NOT NULL
+),
+flown_legs AS (
+  SELECT * FROM legs WHERE Reporting_Airline IS NOT NULL AND Tail_Number IS NOT NULL AND NOT is_cancelled
+),
+timed_legs AS (
+  SELECT l.*, leaves - depart + arrive + CASE WHEN arrive < depart THEN 1440 ELSE 0 END AS due
+  FROM legs l, LATERAL (SELECT left(l.CRSArrTime, 2)::BIGINT * 60 + right(l.CRSArrTime, 2)::BIGINT AS arrive)
+  WHERE arrive IS NOT NULL
+)

@@ -8,12 +8,14 @@ aggregated rows, whose groups are bounded by the number of carriers.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrank.config import CAUSE_COLUMNS, CAUSE_NAMES, DEFAULT_MODEL_SETTINGS, STATUS_OK
 from skyrank.operators import flights as flight_ops
 from skyrank.operators import splits
+from skyrank.operators.changes import stretches
 from skyrank.plans.prepare import flight_records, coded_flights
 from skyrank.plans.recommend import resolve
 from skyrank.sources import tables
@@ -273,3 +275,32 @@ def route_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     recent = splits.holdout_split(kept, splits.cutoff_epoch(settings.cutoff_date, settings.time_zone))
     flown = recent.select(F.col("Origin").alias("origin"), F.col("Dest").alias("dest")).distinct()
     return asked.join(flown, ["origin", "dest"], "left_anti")
+
+
+def punctuality_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier: stretches of months in which its delayed share kept its distance from that of all others."""
+    rows = _dated(spark, folder).groupBy("Reporting_Airline", F.trunc("flight_day", "month").alias("month"))
+    counts = rows.agg(F.count(F.lit(1)).alias("flights"), F.sum("isDelayed").alias("delayed"))
+    of_month = Window.partitionBy("month")  # one row a carrier
+    others, their_delayed = (F.sum(c).over(of_month) - F.col(c) for c in ("flights", "delayed"))
+    gaps = counts.withColumns({"others": others, "their_delayed": their_delayed}).where(F.col("others") > 0)
+    gaps = gaps.select(
+        "Reporting_Airline",
+        "month",
+        (F.col("delayed") / F.col("flights") - F.col("their_delayed") / F.col("others")).alias("gap"),
+    )
+
+    def cut(months: pd.DataFrame) -> pd.DataFrame:
+        months = months.sort_values("month").reset_index(drop=True)
+        found = pd.DataFrame(
+            [
+                (months["Reporting_Airline"][0], own["month"].iloc[0], own["month"].iloc[-1], len(own), own["gap"].mean())
+                for own in (months[first:end] for first, end in stretches(months["gap"]))
+            ],
+            columns=["Reporting_Airline", "start_month", "end_month", "months", "gap"],
+        )
+        return found.assign(change=found["gap"].diff())
+
+    schema = "Reporting_Airline string, start_month date, end_month date, months int, gap double, change double"
+    found = gaps.groupBy("Reporting_Airline").applyInPandas(cut, schema)
+    return found.withColumn("change", F.when(~F.isnan("change"), F.col("change")))
