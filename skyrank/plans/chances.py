@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrank import schemas
 from skyrank.config import DEFAULT_MODEL_SETTINGS, FEATURE_NAMES
-from skyrank.operators import logistic, splits, training
+from skyrank.operators import logistic, risk, splits, training
 from skyrank.operators.certainty import first_shares
 from skyrank.operators.elastic_net import moments_from_sums
 from skyrank.operators.models import load_models, save_models
@@ -53,3 +54,22 @@ def best_carrier_certainty(spark: SparkSession, folder: str) -> DataFrame:
     return first_shares(flights, "Origin", "Reporting_Airline", F.col("AirlineDelay").cast("double")).select(
         "Origin", "Reporting_Airline", "flights", F.col("average").alias("avg_airline_delay"), "first_share"
     )
+
+
+def predeparture_delay_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each held-out flight's chance of delay, from what is known before it departs.
+
+    The model learns from flights before the cutoff and is stored as a Spark ML
+    pipeline, which is read back to score.
+    """
+    settings = DEFAULT_MODEL_SETTINGS
+    cutoff = splits.cutoff_epoch(settings.cutoff_date, settings.time_zone)
+    flights = kept_rows(coded_flights(flight_records(spark, folder), carry=("CRSDepTime",)))
+    columns = ["FlightDate", "Reporting_Airline", "Origin", "Dest", "CRSDepTime", "isDelayed"]
+    rows = workspace.stage(flights.select(*columns, *risk.known_before(settings.time_zone, cutoff)), "risk-inputs")
+    model = risk.fit_risk(splits.training_split(rows, cutoff))
+    if model is not None:
+        path = workspace.fresh_folder(spark, "risk-model")
+        model.save(path)
+        model = PipelineModel.load(path)
+    return risk.with_risk(splits.holdout_split(rows, cutoff), model).select(*columns, "delay_chance")

@@ -110,13 +110,16 @@ def prepared_features(
     return features_from_typed(typed, carriers, airports, settings, carry)
 
 
-def coded_flights(raw: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS) -> DataFrame:
+def coded_flights(
+    raw: DataFrame, settings: ModelSettings = DEFAULT_MODEL_SETTINGS, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The flights of the feature table with their codes instead of ids.
 
     Every code that is not null gets an id, so no dictionary is needed to tell
-    which flights are in the table, and the raw rows are read once.
+    which flights are in the table, and the raw rows are read once. ``carry``
+    keeps further raw columns.
     """
-    rows = measured_from_typed(flight_ops.typed_flights(raw)).dropna(
+    rows = measured_from_typed(flight_ops.typed_flights(raw, carry)).dropna(
         subset=["flight_day", "Reporting_Airline", "Origin", "Dest"]
     )
     return rows.withColumn("FlightDate", local_midnight_epoch(F.col("flight_day"), settings.time_zone))
