@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from skyrank.config import CAUSE_COLUMNS, CAUSE_NAMES, DEFAULT_MODEL_SETTINGS, STATUS_OK
 from skyrank.operators import flights as flight_ops
-from skyrank.operators import splits
+from skyrank.operators import fleets, splits
 from skyrank.operators.changes import stretches
 from skyrank.plans.prepare import flight_records, coded_flights
 from skyrank.plans.recommend import resolve
-from skyrank.sources import tables
+from skyrank.sources import tables, workspace
 
 
 def _dated(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,3 +304,14 @@ def punctuality_changes(spark: SparkSession, folder: str) -> DataFrame:
     schema = "Reporting_Airline string, start_month date, end_month date, months int, gap double, change double"
     found = gaps.groupBy("Reporting_Airline").applyInPandas(cut, schema)
     return found.withColumn("change", F.when(~F.isnan("change"), F.col("change")))
+
+
+def yearly_fleet_by_month(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Per carrier and month: about how many different aircraft it flew in the twelve months up to then.
+
+    Sketches per month are stored from one scan; ``fleets.aircraft_in`` answers
+    any other range of months from that table.
+    """
+    raw = flight_records(spark, folder)
+    rows = flight_ops.typed_flights(raw, carry=("Tail_Number",)).withColumnRenamed("FlightDate", "flight_day")
+    return fleets.aircraft_up_to(workspace.stage(fleets.month_sketches(rows), "month-sketches"), months)

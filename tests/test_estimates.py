@@ -40,3 +40,21 @@ def test_aircraft_counts_are_close(spark, folder, request):
     for key, r in found.items():
         assert r["flights"] == len(tails[key])
         assert r["tails_estimate"] == pytest.approx(len(set(tails[key])), rel=0.05)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_merged_fleet_sketches_are_close(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    raw = prepare.flight_records(spark, folder).select("FlightDate", "Reporting_Airline", "Tail_Number").collect()
+    days = {r["FlightDate"]: r["flight_day"] for r in prepare.flight_epochs(spark, folder).collect()}
+    flown = {}
+    for date, carrier, tail in raw:
+        if days[date] is not None and carrier is not None:
+            flown.setdefault((carrier, days[date].year * 12 + days[date].month), []).append(tail)
+    found = reports.yearly_fleet_by_month(spark, folder).collect()
+    assert {(r["Reporting_Airline"], r["last_month"].year * 12 + r["last_month"].month) for r in found} == flown.keys()
+    for r in found:
+        last = r["last_month"].year * 12 + r["last_month"].month
+        tails = [t for m in range(last - 11, last + 1) for t in flown.get((r["Reporting_Airline"], m), []) if t is not None]
+        assert r["flights"] == len(tails)
+        assert r["aircraft_estimate"] == pytest.approx(len(set(tails)), rel=0.05)
