@@ -21,15 +21,18 @@ CELLS_PER_PLACE = 8
 
 
 def ring(shards: int, places: int = PLACES_PER_SHARD) -> tuple[int, dict[int, int]]:
-    """The number of cells, and the shard that stands at each occupied cell.
+    """The number of cells, a power of two, and the shard that stands at each occupied cell.
 
-    A place taken by a shard of lower number moves on to the next free cell.
+    Cells are numbered by the upper bits of a hash, so with more shards each
+    cell is halved, and all places stay where they were on the ring. A place
+    taken by a shard of lower number moves on to the next free cell.
     """
-    cells = 1 << (shards * places * CELLS_PER_PLACE - 1).bit_length()
+    bits = (shards * places * CELLS_PER_PLACE - 1).bit_length()
+    cells = 1 << bits
     taken: dict[int, int] = {}
     for shard in range(shards):
         for place in range(places):
-            cell = int.from_bytes(hashlib.blake2b(f"{shard}/{place}".encode(), digest_size=8).digest()) % cells
+            cell = int.from_bytes(hashlib.blake2b(f"{shard}/{place}".encode(), digest_size=8).digest()) >> (64 - bits)
             while cell in taken:
                 cell = (cell + 1) % cells
             taken[cell] = shard
@@ -92,7 +95,7 @@ def sharded(
     kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
     keyed = rows.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
-        F.pmod(place, F.lit(cells)).cast("int").alias("cell"),
+        F.shiftrightunsigned(place, 64 - (cells - 1).bit_length()).cast("int").alias("cell"),
         place.alias("place"),
         F.monotonically_increasing_id().alias("tie"),  # equal keys may fill more than one partition
     )

@@ -1,7 +1,10 @@
 import os
+import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from skyrank.llm import jobs
@@ -75,15 +78,21 @@ def test_shards_are_full_and_slots_have_no_gaps(spark):
     assert sharded(spark.createDataFrame(rows, "doc_id long, text string, shard string").limit(0), 7).count() == 0
 
 
-def test_another_shard_moves_few_rows():
-    def where(shards):
-        cells, _ = ring(20)
-        counts = {c: 10 for c in range(ring(shards)[0])}
-        assert ring(shards)[0] == cells
-        return {(c, k): shard for c, first, end, shard, _ in deal(counts, shards, slack=0.1) for k in range(first, end)}
+@pytest.mark.parametrize("shards", [8, 16, 17, 32])
+@pytest.mark.parametrize("slack", [0.0, 0.1])
+def test_another_shard_moves_few_rows(shards, slack):
+    draw = random.Random(1)
+    keys = sorted(draw.getrandbits(64) for _ in range(20_000))
 
-    before, after = where(19), where(20)
-    assert sum(before[k] != after[k] for k in before) < 0.2 * len(before)
+    def where(shards):
+        cells, _ = ring(shards)
+        counts = Counter(key * cells >> 64 for key in keys)
+        first_key = dict(zip(sorted(counts), accumulate((counts[c] for c in sorted(counts)), initial=0)))
+        return {first_key[c] + k: s for c, first, end, s, _ in deal(counts, shards, slack=slack) for k in range(first, end)}
+
+    before, after = where(shards), where(shards + 1)
+    assert len(before) == len(keys)
+    assert sum(before[k] != after[k] for k in before) / len(keys) < 1 / (shards + 1) + 0.08
 
 
 def test_the_pipeline_runs_on_odd_tables(spark, odd_dir):
