@@ -1,9 +1,10 @@
 """Passages that already occur in an earlier document, with their offsets.
 
 Texts are cut at line ends and punctuation, so that a passage copied into the
-middle of another line or sentence is still found. The units'
-normalised digests are grouped over the whole corpus; the occurrence that
-comes first by document id and offset stays and all later ones go.
+middle of another line or sentence is still found. Whole lines are units too,
+so single repeated lines are found beside passages. The units' normalised
+digests are grouped over the whole corpus; the occurrence that comes first by
+document id and offset stays and all later ones go.
 """
 
 from __future__ import annotations
@@ -24,7 +25,35 @@ PHRASED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
 UNSPACED = re.compile(f"[{PHRASED}\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 CLAUSE = re.compile(rf".+?(?:[.,;:!?]+(?=\s)|[。、，；：！？．]+|(?=\n)|(?<=[{PHRASED}])(?=\s)|\Z)", re.DOTALL)
 WORDLIKE = re.compile(r"[^\W_]")
-UNIT_SCHEMA = "high long, low long, id {id}, number int, start int, end int, words int"
+#: A unit is part of a line or of several, exactly one line, or a line that is cut into several parts.
+PART, PART_AND_LINE, LINE = range(3)
+UNIT_SCHEMA = "high long, low long, id {id}, number int, start int, end int, words int, kind int"
+
+
+def count_words(plain: str, unspaced: bool) -> int:
+    """Words of a text whose words are joined by single spaces; characters count where a script has no spaces."""
+    return len(UNSPACED.sub(" x ", plain).split()) if unspaced else plain.count(" ") + bool(plain)
+
+
+def text_lines(text: str, min_words: int) -> Iterator[tuple[bytes, int, int, int]]:
+    """Digest, start, end (in characters) and words of each line of at least ``min_words`` words."""
+    unspaced, at = UNSPACED.search(text) is not None, 0
+    for line in text.split("\n"):
+        plain = " ".join(line.lower().split())
+        words = count_words(plain, unspaced)
+        if words >= min_words:
+            start = at + len(line) - len(line.lstrip())
+            yield xxhash.xxh3_128_digest(plain), start, at + len(line.rstrip()), words
+        at += len(line) + 1
+
+
+def all_units(text: str, min_words: int) -> Iterator[tuple[bytes, int, int, int, int, int]]:
+    """Digest, number, start, end, words and kind of the parts of a text and of its lines, each text once."""
+    lines = {line[:2]: line for line in text_lines(text, min_words)}
+    for number, unit in enumerate(text_units(text, min_words)):
+        yield unit[0], number, *unit[1:], PART_AND_LINE if lines.pop(unit[:2], None) else PART
+    for digest, *line in lines.values():
+        yield digest, -1, *line, LINE
 
 
 def text_units(text: str, min_words: int) -> Iterator[tuple[bytes, int, int, int]]:
@@ -45,10 +74,8 @@ def text_units(text: str, min_words: int) -> Iterator[tuple[bytes, int, int, int
         if clause[0][0] == "\n":
             lines.append([])
         if WORDLIKE.search(clause[0]):
-            words = clause[0].lower().split()
-            plain = " ".join(words)
-            count = len(UNSPACED.sub(" x ", plain).split()) if unspaced else len(words)
-            lines[-1].append((*clause.span(), count, xxhash.xxh3_64_intdigest(plain)))
+            plain = " ".join(clause[0].lower().split())
+            lines[-1].append((*clause.span(), count_words(plain, unspaced), xxhash.xxh3_64_intdigest(plain)))
     parts, short = [], False
     for line in filter(None, lines):
         joined, short = short, sum(clause[2] for clause in line) < min_words
@@ -80,7 +107,7 @@ def text_units(text: str, min_words: int) -> Iterator[tuple[bytes, int, int, int
 
 
 def corpus_units(docs: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
-    """One row for each unit of each text, numbered within the text."""
+    """One row for each part and line of each text; parts are numbered within the text."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = UNIT_SCHEMA.format(id=rows.schema["id"].dataType.simpleString())
     names = [part.split()[0] for part in schema.split(", ")]
@@ -89,12 +116,12 @@ def corpus_units(docs: DataFrame, id_column: str, text_column: str, min_words: i
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
-                digests, places, ints = [], [], ([], [], [], [])
+                digests, places, ints = [], [], ([], [], [], [], [])
                 for row, text in enumerate(part.column(1)):
-                    for number, unit in enumerate(text_units(text.as_py() or "", min_words)):
-                        digests.append(unit[0])
+                    for digest, *values in all_units(text.as_py() or "", min_words):
+                        digests.append(digest)
                         places.append(row)
-                        for column, value in zip(ints, (number, *unit[1:])):
+                        for column, value in zip(ints, values):
                             column.append(value)
                 halves = pa.py_buffer(b"".join(digests))
                 pairs = pa.Array.from_buffers(pa.int64(), 2 * len(digests), [None, halves])
@@ -118,45 +145,68 @@ def repeated_passages(
     min_unit_words: int = 5,
     min_words: int = 20,
 ) -> DataFrame:
-    """``doc_id, start, end, words, kept_doc_id, kept_start`` of every passage to remove.
+    """``doc_id, start, end, words, is_passage, kept_doc_id, kept_start`` of every repeat to remove.
 
     A unit repeats if the same words stand earlier in the corpus, by document
     id (null first) and offset. Repeated units that follow one another form a
-    passage; it is reported if they have ``min_words`` words together, since
-    shorter ones, such as notices or greetings, are ordinary language. Short
-    lines in a row are read as one; a single line under ``min_unit_words`` words
-    neither counts nor parts a passage. ``start`` and ``end`` are character offsets in the original text, so that it can be
-    cut or restored; ``kept_doc_id`` and ``kept_start`` say where the passage's
-    first unit stays. Null and empty texts have no passage. Rows that repeat an
-    id and its text are one document. Other columns are not read.
+    passage if they have ``min_words`` words together (``is_passage`` 1). Repeated
+    whole lines of ``min_unit_words`` words or more are returned as well, unless a
+    passage covers them; they may be notices or greetings, and do not make a
+    document a copy (``is_passage`` 0). Short lines in a row are read as one; a
+    single line under ``min_unit_words`` words neither counts nor parts a passage.
+
+    ``start`` and ``end`` are character offsets in the original text, so that it
+    can be cut or restored; ``kept_doc_id`` and ``kept_start`` say where the
+    repeat's first unit stays. Null and empty texts have no repeats. Rows that
+    repeat an id and its text are one document. Other columns are not read.
+
+    The repeated digests are stored before they are joined with the units, so
+    that Spark can split the join where one line is very common.
     """
     units = stage(corpus_units(docs, id_column, text_column, min_unit_words), "units")
-    digest = ["high", "low"]
-    first = units.groupBy(*digest).agg(F.min(F.struct("id", "start")).alias("kept"), F.count("*").alias("times"))
-    later = (
-        units.join(first.where("times > 1").select(*digest, "kept"), digest)
-        .where(F.struct("id", "start") != F.col("kept"))
-        .select("id", "number", "start", "end", "words", "kept")
-        .distinct()
+    digest, place = ["high", "low"], F.struct("id", "start")
+    part, line = F.col("kind") != LINE, F.col("kind") != PART
+    first = units.groupBy(*digest).agg(
+        F.min(F.when(part, place)).alias("kept_part"),
+        F.min(F.when(line, place)).alias("kept_line"),
+        F.count_if(part).alias("parts"),
+        F.count_if(line).alias("lines"),
+    )
+    repeated = stage(first.where("parts > 1 or lines > 1").drop("parts", "lines"), "repeated-units")
+    # A unit without its like elsewhere is the kept one itself, so it is never a later one.
+    later = units.join(repeated, digest).select(
+        "id",
+        "number",
+        "start",
+        "end",
+        "words",
+        F.when(part & (place != F.col("kept_part")), F.col("kept_part")).alias("kept_part"),
+        F.when(line & (place != F.col("kept_line")), F.col("kept_line")).alias("kept_line"),
     )
+    later = stage(later.where("kept_part is not null or kept_line is not null").distinct(), "later-units")
     in_order = Window.partitionBy("id").orderBy("number")
-    passage = later.withColumn("passage", F.col("number") - F.row_number().over(in_order)).groupBy("id", "passage")
-    return (
-        passage.agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("words").alias("words"),
-            F.min_by("kept", "start").alias("kept"),
-        )
-        .where(F.col("words") >= min_words)
-        .select(
-            F.col("id").alias(id_column),
-            "start",
-            "end",
-            "words",
-            F.col("kept.id").alias(f"kept_{id_column}"),
-            F.col("kept.start").alias("kept_start"),
-        )
+    parts = later.where("kept_part is not null").withColumn("passage", F.col("number") - F.row_number().over(in_order))
+    passages = parts.groupBy("id", "passage").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sum("words").alias("words"),
+        F.min_by("kept_part", "start").alias("kept"),
+    )
+    passages = passages.where(F.col("words") >= min_words).drop("passage").withColumn("is_passage", F.lit(1))
+    lines = later.where("kept_line is not null").select(
+        "id", "start", "end", F.col("words").cast("long").alias("words"), F.col("kept_line").alias("kept"), F.lit(0).alias("is_passage")
+    )
+    before = Window.partitionBy("id").orderBy("start", F.desc("is_passage")).rowsBetween(Window.unboundedPreceding, 0)
+    covered = F.max(F.when(F.col("is_passage") == 1, F.col("end"))).over(before)
+    found = passages.unionByName(lines).withColumn("covered", F.coalesce(covered, F.lit(-1)))
+    return found.where((F.col("is_passage") == 1) | (F.col("end") > F.col("covered"))).select(
+        F.col("id").alias(id_column),
+        "start",
+        "end",
+        "words",
+        "is_passage",
+        F.col("kept.id").alias(f"kept_{id_column}"),
+        F.col("kept.start").alias("kept_start"),
     )
 
 

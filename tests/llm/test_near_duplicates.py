@@ -1,6 +1,9 @@
+import os
 import random
+from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 from skyrank.llm.components import connected_components
@@ -87,8 +90,9 @@ def test_repeated_passages_keep_the_first_and_give_offsets(spark):
         (1, f"Opening words here. {passage}\nAn end that nobody else has written."),
     ]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, words int")
-    found = repeated_passages(docs).collect()
-    assert [(r["doc_id"], r["kept_doc_id"]) for r in found] == [(2, 1)]
+    found = sorted(repeated_passages(docs).collect())
+    assert [(r["doc_id"], r["kept_doc_id"], r["is_passage"]) for r in found] == [(2, 1, 1), (4, 3, 0)]
+    assert rows[3][1][found[1]["start"] : found[1]["end"]] == "All rights reserved by nobody."
     cut = rows[1][1][found[0]["start"] : found[0]["end"]]
     assert cut == passage.partition(". ")[2]  # the first sentence is joined to other words in the copy
     assert without_spans(rows[1][1], [(found[0]["start"], found[0]["end"])]).endswith("words.  And then more follows here now.")
@@ -96,6 +100,30 @@ def test_repeated_passages_keep_the_first_and_give_offsets(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_every_later_line_is_found(spark, name):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], name, "documents.parquet"))
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.select("doc_id", "text").collect()}
+    spans = defaultdict(list)
+    for r in repeated_passages(docs).collect():
+        spans[r["doc_id"]].append((r["start"], r["end"]))
+        assert r["kept_doc_id"] <= r["doc_id"]
+    seen, later = set(), 0
+    for doc_id in sorted(texts):
+        at = 0
+        for line in texts[doc_id].split("\n"):
+            words = line.lower().split()
+            start, end = at + len(line) - len(line.lstrip()), at + len(line.rstrip())
+            if len(words) >= 5 and tuple(words) in seen:
+                later += 1
+                assert any(a <= start and end <= b for a, b in spans[doc_id]), (doc_id, line)
+            elif len(words) >= 5:
+                seen.add(tuple(words))
+                assert (start, end) not in spans[doc_id] or len(words) >= 20, (doc_id, line)
+            at += len(line) + 1
+    assert later > 100
+
+
 def test_a_passage_within_one_sentence_is_found(spark):
     clauses = [f"clause number {i} of a long sentence has its own words" for i in range(8)]
     passage = ", ".join(clauses)
