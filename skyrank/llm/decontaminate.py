@@ -3,8 +3,8 @@
 Texts are turned into templates: numbers, names and units of measure become
 typed placeholders. Windows of template words are joined by hash with those
 of the benchmark, and so are windows in which names stay ordinary words, since
-only capital letters tell names and a copy may have others. Where a document matches most of an item's windows in a row,
-the words behind the placeholders must fit too: each value of the item stands
+only capital letters tell names and a copy may have others. Where a document
+matches most of an item's windows in a row, the words behind the placeholders must fit too: each value of the item stands
 for one value in the document throughout. Different names and units also stay
 different; different numbers may become equal.
 """
@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyrank.sources.workspace import stage
@@ -26,6 +26,11 @@ WORD, NUMBER, UNIT, NAME, MARK = range(5)
 #: Sets of windows: names are placeholders, or ordinary words. From EXACT on, a set has windows of one length and no placeholders.
 NAMED, PLAIN, EXACT = range(3)
 NUMERIC = re.compile(r"[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?\Z")
+NUMBER_WORDS = frozenset(
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen"
+    " eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
+    " half twice dozen".split()
+)
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg lb lbs oz t ml cl l gal s sec secs min mins h hr hrs d ms hz khz mhz ghz w kw kwh v"
     " inch inches foot feet yard yards mile miles metre metres meter meters kilometre kilometres kilometer kilometers"
@@ -33,6 +38,12 @@ UNITS = frozenset(
     " second seconds minute minutes hour hours day days week weeks month months year years"
     " dollar dollars cent cents euro euros percent degrees mph kph".split()
 )
+#: A number with its unit, such as 12m or 5kg, and characters of scripts without spaces: these words are cut into parts.
+WITH_UNIT = re.compile(rf"(\W*\d[\d.,]*)((?:{'|'.join(sorted(UNITS, key=len, reverse=True))})\W*)\Z", re.IGNORECASE)
+UNSPACED = re.compile(
+    "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])"
+)
+AROUND = "\"'“”‘’«»()[]{}<>*_~-–—.,;:!?…¿¡、。，；：！？「」『』（）"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Windows with fewer ordinary words say too little.
 LEAST_WORDS = 2
@@ -47,22 +58,28 @@ class Templates(dict):
 
     def __init__(self):
         self.values: list[str] = []
-        self.traits = np.empty(1 << 16, [("code", np.uint64), ("kind", np.int8), ("capital", bool), ("stops", bool)])
+        self.parts: dict[int, list[int]] = {}
+        self.traits = np.empty(1 << 16, [("code", np.uint64), ("kind", np.int8), ("capital", bool), ("cut", bool)])
 
     def __missing__(self, word: str) -> int:
-        bare = word.strip("\"'“”‘’«»()[]{}<>*_~-–—.,;:!?…¿¡")
+        bare = word.strip(AROUND)
         value = bare.lower() or word
-        at = len(self.values)
+        at = self[word] = len(self.values)
+        self.values.append(value)
         if at == len(self.traits):
             self.traits = np.resize(self.traits, 2 * at)
+        number = NUMERIC.match(value) or value in NUMBER_WORDS
+        parts = [part for part in UNSPACED.split(word) if part] if not word.isascii() else []
+        if not number and len(parts) < 2 and (joined := WITH_UNIT.match(word)):
+            parts = list(joined.groups())
         self.traits[at] = (
             xxhash.xxh64_intdigest(value),
-            MARK if not bare else NUMBER if NUMERIC.match(value) else UNIT if value in UNITS else WORD,
+            MARK if not bare else NUMBER if number else UNIT if value in UNITS else WORD,
             bare[:1].isupper() and (len(bare) == 1 or not bare.isupper()),
-            word.rstrip("\"'”’»)]")[-1:] in (".", "!", "?", ":", "…"),
+            len(parts) > 1,
         )
-        self.values.append(value)
-        self[word] = at
+        if len(parts) > 1:
+            self.parts[at] = [self[part] for part in parts]
         return at
 
 
@@ -72,21 +89,24 @@ Words = tuple[np.ndarray, np.ndarray, np.ndarray]
 def template(text: str, known: Templates) -> list[Words]:
     """Code, kind and place in ``known`` of each template word, for each set of windows.
 
-    A unit counts as one after a number only. A capitalised word within a
-    sentence is a name, and names in a row are one; in the second set they are
-    ordinary words. Marks alone are left out. Last come all words, marks too, as
-    they are.
+    A unit counts as one after a number only. A capitalised word is a name, at
+    the start of a sentence too, since names may stand there only; an unchanged
+    word there does no harm, as it stands for itself. Names in a row are one. In
+    the second set names are ordinary words. Marks alone are left out. Last come
+    all words, marks too, as they are.
     """
     if len(known) > known.MAX_WORDS:
         known.clear()
         known.__init__()
     words = np.array(list(map(known.__getitem__, text.split())), np.int64)
     traits = known.traits[words]
-    kinds, inside, after_number = traits["kind"].copy(), np.zeros(len(words), bool), np.zeros(len(words), bool)
-    inside[1:] = ~traits["stops"][:-1]
+    if traits["cut"].any():
+        words = np.array([part for word in words.tolist() for part in known.parts.get(word, (word,))], np.int64)
+        traits = known.traits[words]
+    kinds, after_number = traits["kind"].copy(), np.zeros(len(words), bool)
     after_number[1:] = kinds[:-1] == NUMBER
     kinds[(kinds == UNIT) & ~after_number] = WORD
-    named = np.where((kinds == WORD) & traits["capital"] & inside, NAME, kinds)
+    named = np.where((kinds == WORD) & traits["capital"], NAME, kinds)
     sets = []
     for kinds in (named, kinds):
         kept = kinds != MARK
@@ -181,27 +201,46 @@ def contaminated(
     ``share`` of the item's windows of either set, at least ``min_share``, stand
     in the document at the same distance from one another, with consistent values;
     ``first_word`` is where the item begins among the document's template words
-    (names in a row count as one, unless more is found with names as words) and ``changed`` counts the values that differ from the item's. An item that
-    stands in a document more than once is reported for its best place.
-    Windows have ``size`` words. An item too short for one, or with hardly any
-    ordinary word, is found where all its words stand unchanged but for case and
-    punctuation. Null and empty items are never found. Rows that repeat an id are read as one document. Other columns are not
-    read.
+    (names in a row count as one, unless more is found with names as words) and
+    ``changed`` counts the values that differ from the item's. An item that stands
+    in a document more than once is reported for its best place. Windows have
+    ``size`` words; in scripts without spaces, each character is a word. An item
+    too short for one, or with hardly any ordinary word, is found where all its
+    words stand unchanged but for case and punctuation. Null and empty items are
+    never found. Rows that repeat an id are read as one document. Other columns
+    are not read.
 
     Documents are searched for windows that a bitmap of fixed size marks, so
-    only those few are shuffled to be joined, however large the benchmark is.
+    only those few are shuffled to be joined, however large the benchmark is. An
+    item's rarest windows are joined first, just as many as may be missing and one
+    more; the others are looked up only where one of these is found. So a phrase
+    of many items does not pair each of its occurrences with all of them.
     """
     items = stage(template_windows(benchmark, item_column, text_column, size), "benchmark-windows").distinct()
     head = F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("head")
     marked = np.zeros(1 << FILTER_BITS, bool)
     marked[items.select(head).distinct().toPandas()["head"].to_numpy()] = True  # as many rows as the bitmap has bits
     exact = [r["set"] - EXACT for r in items.where(F.col("set") > EXACT).select("set").distinct().collect()]
-    of = items.select(F.col("id").alias("item"), "set", "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    usable = items.groupBy(F.col("id").alias("item"), "set").agg(F.countDistinct("at").alias("windows"))
-    hits = template_windows(docs, id_column, text_column, size, marked, exact).join(of, ["set", "hash"])
+    item = [F.col("id").alias("item"), "set", F.col("at").alias("item_at")]
+    of = items.select(*item, "hash", F.col("slots").alias("item_slots"))
+    usable = of.groupBy("item", "set").agg(F.countDistinct("item_at").alias("windows"))
+    # At most this share of an item's windows may be missing, so one of its rarest is always there.
+    shared = of.groupBy("set", "hash").agg(F.countDistinct("item").alias("items"))
+    by_rarity = F.row_number().over(Window.partitionBy("item", "set").orderBy("items", "hash", "item_at"))
+    telling = of.select("item", "set", "hash", "item_at").distinct().join(shared, ["set", "hash"]).join(usable, ["item", "set"])
+    enough = F.floor(F.col("windows") * (1 - min_share) + 1e-9) + 1
+    telling = telling.withColumn("turn", by_rarity).where(F.col("turn") <= enough)
+    telling = stage(telling.select("item", "set", "hash", "item_at"), "telling-windows")
+
+    hits = stage(template_windows(docs, id_column, text_column, size, marked, exact), "document-windows")
+    begins = (F.col("at") - F.col("item_at")).alias("first_word")
+    likely = hits.select("id", "set", "hash", "at").join(telling, ["set", "hash"]).select("id", "item", "set", begins).distinct()
+    wanted = likely.join(of, ["item", "set"]).withColumn("at", F.col("first_word") + F.col("item_at"))
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")), lambda x: x["a"] != "")
+    same_id = hits["id"].eqNullSafe(wanted["id"])
+    met = wanted.join(hits, same_id & (hits["set"] == wanted["set"]) & (hits["hash"] == wanted["hash"]) & (hits["at"] == wanted["at"]))
     places = (
-        hits.select("id", "item", "set", "item_at", (F.col("at") - F.col("item_at")).alias("first_word"), pairs.alias("pairs"))
+        met.select(wanted["id"], "item", wanted["set"], "item_at", "first_word", pairs.alias("pairs"))
         .groupBy("id", "item", "set", "first_word")
         .agg(F.countDistinct("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
         .join(usable, ["item", "set"])

@@ -1,9 +1,10 @@
 import os
+import random
 import textwrap
 
 from pyspark.sql import functions as F
 
-from skyrank.llm.decontaminate import contaminated, without_benchmark
+from skyrank.llm.decontaminate import AROUND, contaminated, without_benchmark
 from skyrank.llm.jobs import toxicity_scores
 from skyrank.llm.licenses import license_templates, scan_licenses
 from skyrank.llm.toxicity import fit, score
@@ -54,6 +55,62 @@ def test_different_numbers_may_become_equal(spark):
         assert {r["doc_id"] for r in contaminated(docs, items).collect()} == want
 
 
+def test_reworded_numbers_names_and_units_are_found(spark):
+    # Made up for this test.
+    starts = "{0} reads {1} pages a day. {0} has a book with 120 pages. {0} started on Monday. How many days does it take to finish the book?"
+    pool = "A pool is {} wide and {} long, and a swimmer crosses it twice each morning. How far does the swimmer go in a week?"
+    chinese = "小明有五个苹果他给了朋友两个苹果请问小明现在还剩下多少个苹果"
+    items = [(0, starts.format("Mary", "five")), (1, pool.format("12m", "50m")), (2, chinese)]
+    rows = [
+        (1, f"Some text. {starts.format('Oscar', 'five')} More."), (2, starts.format("Mary", "six")), (3, pool.format("15m", "40m")),
+        (4, pool.format("15 m", "40 m")), (5, f"这是另外一段文字。{chinese}。后面还有别的内容"), (6, "这是另外一段完全不同的文字后面还有别的内容小明有五个朋友"),
+        (7, "The pages of a book are many, and a day has hours. Five people started on Monday."),
+    ]
+    found = contaminated(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 0), (2, 0), (3, 1), (4, 1), (5, 2)}
+
+
+def plain_leaks(texts, items, size=5, min_share=0.8):
+    """Every item held against every place of every text, for items without names, numbers and units."""
+    def words(text):
+        return [w for w in (w.strip(AROUND).lower() for w in text.split()) if w]
+
+    found = {}
+    for doc_id, text in texts:
+        have = words(text)
+        for item_id, item in items:
+            want = words(item)
+            windows = len(want) - size + 1
+            for first in range(-len(want), len(have)):
+                same = [0 <= first + k < len(have) and have[first + k] == w for k, w in enumerate(want)]
+                share = sum(all(same[k : k + size]) for k in range(windows)) / windows
+                if share >= min_share:
+                    found[doc_id, item_id] = max(share, found.get((doc_id, item_id), 0))
+    return found
+
+
+def test_leaks_equal_a_plain_version(spark):
+    draw = random.Random(7)
+    common = "how many of these are left in the end".split()  # a phrase of every item
+
+    def some(n):
+        return [draw.choice("abcdefghij") * 2 + draw.choice("kmnop") for _ in range(n)]
+
+    items = [(i, " ".join(some(draw.randint(4, 12)) + common)) for i in range(30)]
+    texts = []
+    for i in range(200):
+        own = items[draw.randrange(len(items))][1].split()
+        for _ in range(draw.choice((0, 0, 1, 1, 2))):
+            own[draw.randrange(len(own))] = "changed"
+        texts.append((i, " ".join(some(5) + own + some(3) + common)))
+    found = contaminated(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"]): r["share"] for r in found.collect()}
+    want = plain_leaks(texts, items)
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in got) and len(got) > 50
+
+
 def plain_dice(a, b):
     from collections import Counter
 
