@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrank.llm.files import join, make_folder, open_store
+from skyrank.sources.workspace import stage
 
 #: Shorter payloads are always written out.
 MIN_REVISIT_BYTES = 100
@@ -97,6 +98,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         .where("times > 1")
         .select("digest", "first_id")
     )
+    # Stored first, so that Spark can split the join where very many payloads are equal.
+    first = stage(first, "repeated-payloads")
     revisit = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
     records = rows.join(first, "digest", "left").select("page_id", "url", "payload", "digest", revisit.alias("first_id"))
 
