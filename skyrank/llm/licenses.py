@@ -32,11 +32,23 @@ BSD_CONDITIONS = (
     " notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided"
     " with the distribution."
 )
+#: Creative Commons licences: short name and full name, in the versions below.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported"}
 #: Licence notices and texts in their published wording, without names and years.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "License: MIT"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
@@ -75,6 +87,8 @@ TEMPLATES = [
     ("BSD", "Licensed under the BSD License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
     (
         "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
@@ -106,14 +120,24 @@ TEMPLATES = [
     ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("Unlicense", "SPDX-License-Identifier: Unlicense"),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,"
+        " use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any"
+        " purpose, commercial or non-commercial, and by any means.",
+    ),
     ("all-rights-reserved", "All rights reserved."),
+    *[
+        (f"CC-{short}-{version}", notice)
+        for short, name in CREATIVE_COMMONS.items()
+        for version, scope in CREATIVE_COMMONS_VERSIONS.items()
+        for notice in (
+            f"Licensed under CC {short} {version}.",
+            f"SPDX-License-Identifier: CC-{short}-{version}",
+            f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
+        )
+    ],
 ]
 
 

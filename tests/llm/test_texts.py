@@ -153,6 +153,24 @@ def test_licences_are_found_within_lines_and_over_several(spark):
     assert found == [want for _, want in rows]
 
 
+def test_the_nearest_licence_is_named(spark):
+    # Made-up notices.
+    rows = [
+        ("Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "CC-BY-NC-ND-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        ("The MIT License (MIT)", "MIT"),
+        ("License: MIT", "MIT"),
+        ("Apache License 2.0", "Apache-2.0"),
+        ("This is free and unencumbered software released into the public domain.\nAnyone is free to copy, modify, publish, use, compile, sell, or\n"
+         "distribute this software, either in source code form or as a compiled\nbinary, for any purpose, commercial or non-commercial, and by any\nmeans.", "Unlicense"),
+        ("Licensed under CC BY-NC 2.5", None),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["license"] for r in scan_licenses(docs, license_templates(spark)).collect()}
+    assert [found.get(i) for i in range(len(rows))] == [name for _, name in rows]
+
+
 def test_similarity_counts_repeated_bigrams(spark):
     one = spark.createDataFrame([("L", "a b a b c d e")], "license string, template string")
     text = "a b c d e a b a"
