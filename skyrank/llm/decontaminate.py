@@ -54,7 +54,7 @@ FILTER_BITS = 24
 class Templates(dict):
     """What each word, as it stands in a text, is: its place in the columns below. Filled when first seen."""
 
-    MAX_WORDS = 1 << 19
+    MAX_WORDS = 1 << 17
 
     def __init__(self):
         self.values: list[str] = []
