@@ -43,7 +43,7 @@ def balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int, passes: i
     """
     part = np.zeros(len(vectors), np.int64)
     for _ in range(parts.bit_length() - 1):
-        for p in range(part.max() + 1):
+        for p in range(part.max(), -1, -1):  # halves of p take the numbers 2p and 2p + 1, which are free by then
             own = np.flatnonzero(part == p)
             centred = vectors[own] - vectors[own].mean(axis=0)
             along = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1]
