@@ -1,14 +1,17 @@
 """Nearest vectors through learned partitions.
 
 A sample's neighbour graph is cut into parts of equal size with few links
-between them, and a small classifier learns to tell a vector's part. Every
-vector is filed under its most probable part; a query looks through several
-of its most probable parts and ranks what it finds by exact cosine.
+between them, and a small classifier learns to tell a vector's part. Each part
+is cut again in the same way, so that the number of parts grows with the table.
+Every vector is filed under its most probable part; a query looks through
+several of its most probable parts and ranks what it finds by exact cosine. How
+many parts that takes is measured: a few hundred vectors are compared with all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,8 +21,12 @@ from pyspark.sql import functions as F
 
 from skyrank.sources.workspace import stage
 
-#: Vectors that the parts are learned from at most; every vector is indexed.
+#: Vectors that one classifier is learned from at most; every vector is indexed.
 SAMPLE_ROWS = 10_000
+#: Vectors a part holds on average, and parts that one classifier tells apart at most.
+PART_ROWS, MOST_SPLIT = 1_000, 128
+#: Vectors compared with all others to find out how many parts a query needs.
+TRIAL_ROWS = 256
 #: Candidates, and queries, that one unit of work compares at most.
 BLOCK_ROWS = 20_000
 
@@ -92,8 +99,32 @@ def fit_router(vectors: np.ndarray, parts: int, links: int = 10, passes: int = 3
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+    powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return powers / powers.sum(axis=-1, keepdims=True)
+
+
+@dataclass
+class Parts:
+    """Classifiers of both levels: ``upper`` tells the group, ``lower[g]`` the part within group ``g``."""
+
+    upper: np.ndarray
+    lower: np.ndarray
+    probes: int = 1
+
+    @property
+    def count(self) -> int:
+        return self.lower.shape[0] * self.lower.shape[2]
+
+    def most_probable(self, vectors: np.ndarray, probes: int) -> np.ndarray:
+        """The ``probes`` most probable parts of each unit vector, best first."""
+        found = [np.zeros((0, probes), np.int64)]
+        for first in range(0, len(vectors), 256):
+            some = vectors[first : first + 256]
+            group = softmax(some @ self.upper[:-1] + self.upper[-1])
+            within = softmax((some @ self.lower[:, :-1] + self.lower[:, -1:]).transpose(1, 0, 2))
+            chance = (group[:, :, None] * within).reshape(len(some), -1)
+            found.append(np.argsort(-chance, axis=1, kind="stable")[:, :probes])
+        return np.concatenate(found)
 
 
 def usable(vector: Column) -> Column:
@@ -106,21 +137,112 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _routed(rows: DataFrame, weights: np.ndarray, probes: int) -> DataFrame:
-    """``rows`` with ``parts``, the most probable parts of their ``vector``, best first."""
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return _unit(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(float))
+
+
+def _routed(rows: DataFrame, parts: Parts, probes: int) -> DataFrame:
+    """``rows`` once for each of the ``probes`` most probable parts of their ``vector``, with that ``part``."""
     schema = rows.schema.fieldNames()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            vectors = _unit(batch.column("vector").flatten().to_numpy().reshape(len(batch), -1).astype(float))
-            order = np.argsort(-(vectors @ weights[:-1] + weights[-1]), axis=1, kind="stable")[:, :probes]
-            parts = pa.FixedSizeListArray.from_arrays(pa.array(order.ravel(), pa.int32()), order.shape[1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, parts.cast(pa.list_(pa.int32()))], [*schema, "parts"])
+            best = parts.most_probable(_matrix(batch.column("vector")), probes)
+            best = pa.FixedSizeListArray.from_arrays(pa.array(best.ravel(), pa.int32()), best.shape[1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, best.cast(pa.list_(pa.int32()))], [*schema, "parts"])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(route, f"{fields}, parts array<int>")
+    return rows.mapInArrow(route, f"{fields}, parts array<int>").withColumn("part", F.explode("parts")).drop("parts")
+
+
+def _some(rows: DataFrame, most: int, seed: int) -> DataFrame:
+    """At most ``most`` rows, the same ones in every run."""
+    return rows.orderBy(F.xxhash64(F.lit(seed), "vector"), "vector").limit(most)
+
+
+def _lower_level(distinct: DataFrame, upper: np.ndarray, split: int, rows: int, sample_rows: int) -> np.ndarray:
+    """A classifier for each group, learned where Spark gathers a sample of the group's vectors."""
+    groups, length = upper.shape[1], upper.shape[0]
+
+    def fit_group(sample: pd.DataFrame) -> pd.DataFrame:
+        vectors, parts = _unit(np.stack(sample["vector"].to_numpy()).astype(float)), split
+        while parts > 1 and len(vectors) < 16 * parts:
+            parts //= 2
+        weights = np.zeros((length, split))
+        weights[-1, parts:] = -1e9  # parts that a small group goes without
+        weights[:, :parts] = fit_router(vectors, parts)
+        return pd.DataFrame({"part": sample["part"].iloc[:1], "weights": [weights.tobytes()]})
+
+    share = min(1.0, groups * sample_rows / rows)
+    picked = distinct.select("vector").where(F.pmod(F.xxhash64(F.lit(2), "vector"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    picked = _routed(picked, Parts(upper, np.zeros((groups, length, 1))), 1)
+    by_hash = Window.partitionBy("part").orderBy(F.xxhash64(F.lit(3), "vector"), "vector")
+    picked = picked.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_rows).drop("place")
+    lower = np.zeros((groups, length, split))
+    for row in picked.groupBy("part").applyInPandas(fit_group, "part int, weights binary").collect():  # one row a group
+        lower[row["part"]] = np.frombuffer(row["weights"]).reshape(length, split)
+    return lower
+
+
+def _probes_needed(index: DataFrame, parts: Parts, k: int, recall: float) -> int:
+    """How many parts to look through so that ``recall`` of the nearest ``k`` are found.
+
+    A few vectors are compared with every indexed one; each task keeps only
+    the nearest so far.
+    """
+    trial = _some(index.select("vector", F.col("ids")[0].alias("id")), TRIAL_ROWS, 4).toPandas()
+    asked, own = _unit(np.stack(trial["vector"]).astype(float)), trial["id"].to_numpy()
+
+    def keep_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, part = np.full((len(asked), k), -np.inf), np.zeros((len(asked), k), np.int32)
+        for batch in batches:
+            if not len(batch):
+                continue
+            near = asked @ _matrix(batch.column("vector")).T
+            near[own[:, None] == batch.column("id").to_numpy()] = -np.inf
+            score = np.hstack([score, near])
+            part = np.hstack([part, np.broadcast_to(batch.column("part").to_numpy(), near.shape)])
+            best = np.argpartition(-score, k - 1, axis=1)[:, :k]
+            score, part = np.take_along_axis(score, best, 1), np.take_along_axis(part, best, 1)
+        asker = np.repeat(np.arange(len(asked), dtype=np.int32), k)
+        yield pa.RecordBatch.from_arrays([pa.array(asker), pa.array(score.ravel()), pa.array(part.ravel())], ["asker", "score", "part"])
+
+    found = index.select(F.col("ids")[0].alias("id"), "vector", "part").mapInArrow(keep_nearest, "asker int, score double, part int")
+    order = Window.partitionBy("asker").orderBy(F.desc("score"), "part")
+    best = found.where(F.col("score") > float("-inf")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    best = best.toPandas()  # k rows for each vector of the trial
+    if best.empty:
+        return 1
+    turn = np.argsort(parts.most_probable(asked, parts.count), axis=1)
+    turns = np.sort(turn[best["asker"], best["part"]])
+    return int(turns[int(np.ceil(recall * len(turns))) - 1]) + 1
+
+
+def file_vectors(
+    distinct: DataFrame, k: int, recall: float = 0.95, part_rows: int = PART_ROWS, sample_rows: int = SAMPLE_ROWS
+) -> tuple[DataFrame, Parts]:
+    """``distinct`` (``vector, ids``) with the ``part`` of each vector, and what tells the parts of others.
+
+    There are as many parts as ``part_rows`` vectors in each make, rounded down
+    to a power of two, and at most ``MOST_SPLIT`` squared. A table of fewer than
+    twice ``part_rows`` vectors is one part, where every search is exact.
+    """
+    rows = distinct.count()
+    bits = max(rows // part_rows, 1).bit_length() - 1
+    most = min(MOST_SPLIT, max(sample_rows // 64, 1)).bit_length() - 1
+    upper_bits, lower_bits = min((bits + 1) // 2, most), min(bits // 2, most)
+    sample = _some(distinct.select("vector"), sample_rows, 1).toPandas()["vector"]
+    upper = fit_router(_unit(np.stack(sample).astype(float)), 1 << upper_bits) if rows else np.zeros((1, 1))
+    lower = np.zeros((1 << upper_bits, len(upper), 1))
+    if lower_bits:
+        lower = _lower_level(distinct, upper, 1 << lower_bits, rows, sample_rows)
+    parts = Parts(upper, lower)
+    index = stage(_routed(distinct, parts, 1), "vector-index")
+    if parts.count > 1:
+        parts.probes = _probes_needed(index, parts, k, recall)
+    return index, parts
 
 
 def _compare(k: int):
@@ -152,10 +274,10 @@ def nearest(
     vectors: DataFrame,
     query_every: int,
     k: int = 5,
-    parts: int = 16,
-    probes: int = 8,
+    recall: float = 0.95,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    part_rows: int = PART_ROWS,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found of each row whose id ``query_every`` divides.
@@ -163,10 +285,11 @@ def nearest(
     Nearness is the cosine in double precision; ties go to the smaller id and a
     row is never its own neighbour. Null, zero and non-finite vectors and rows
     without an id take no part, nor do vectors of another length than most.
-    ``parts`` is a power of two; a sample of fewer than 64 vectors a part is cut
-    into fewer parts, down to one, where the search is exact. Equal vectors are
-    filed once with their ``k + 1`` smallest ids, since no other of them can be
-    among the nearest. Other columns are not read.
+    ``recall`` is the share of the true nearest to be found, by which the number
+    of parts that a query looks through is set. Small tables are searched
+    exactly, see ``file_vectors``. Equal vectors are filed once with their
+    ``k + 1`` smallest ids, since no other of them can be among the nearest.
+    Other columns are not read.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
@@ -175,27 +298,20 @@ def nearest(
     order = Window.partitionBy("vector").orderBy("id")
     first = rows.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
     distinct = stage(first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "vectors")
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample_rows).toPandas()["vector"]
-    while parts > 1 and len(sample) < 64 * parts:
-        parts //= 2
-    weights = fit_router(_unit(np.stack(sample).astype(float)), parts) if len(sample) else np.zeros((1, 1))
-
-    index = stage(_routed(distinct, weights, 1).withColumn("part", F.col("parts")[0]).drop("parts"), "vector-index")
+    index, parts = file_vectors(distinct, k, recall, part_rows, sample_rows)
     asked = rows.where(F.pmod("id", F.lit(query_every)) == 0).distinct()
-    asked = stage(_routed(asked, weights, min(probes, parts)).withColumn("part", F.explode("parts")).drop("parts"), "queries")
-
-    def blocks(table: DataFrame) -> Column:
-        """Blocks of each part, at most one row a part."""
-        sizes = {r["part"]: r["count"] for r in table.groupBy("part").count().collect()}
-        return F.array(*[F.lit(-(-sizes.get(p, 1) // BLOCK_ROWS)).cast("long") for p in range(parts)])[F.col("part")]
-
-    here, there = blocks(index), blocks(asked)
-    index = index.withColumn("block", F.pmod(F.xxhash64("vector"), here)).withColumn(
-        "query_block", F.explode(F.sequence(F.lit(0).cast("long"), there - 1))
-    )
-    asked = asked.withColumn("query_block", F.pmod(F.xxhash64("id"), there)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), here - 1))
-    )
+    asked = stage(_routed(asked, parts, parts.probes), "queries")
+
+    def blocks(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+
+    # One row a part, and parts are bounded in number.
+    sizes = F.broadcast(blocks(index, "here").join(blocks(asked, "there"), "part"))
+    index = index.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("vector"), "here"))
+    index = index.withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("there") - 1)))
+    asked = asked.join(sizes, "part").withColumn("query_block", F.pmod(F.xxhash64("id"), "there"))
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("here") - 1)))
+    index, asked = index.drop("here", "there"), asked.drop("here", "there")
     unit = ["part", "block", "query_block"]
     found = index.groupBy(*unit).cogroup(asked.groupBy(*unit))
     found = found.applyInPandas(_compare(k), "query_id long, vec_id long, score double")

@@ -4,12 +4,14 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyrank.llm import jobs
 from skyrank.llm.mixing import mixed, plan_mix, source_targets
-from skyrank.llm.neighbours import nearest
+from skyrank.llm.neighbours import balanced_parts, file_vectors, nearest, neighbour_graph
 from skyrank.llm.sharding import deal, ring, sharded
 
 
@@ -41,6 +43,30 @@ def test_neighbours_are_recalled_in_large_tables(spark):
     assert np.mean([len(found[q] & {*best(vectors, q, 5)}) / 5 for q in vectors if q % 50 == 0]) >= 0.9
 
 
+def test_parts_are_balanced():
+    vectors = np.random.default_rng(3).normal(size=(1600, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sizes = np.bincount(balanced_parts(vectors, neighbour_graph(vectors, 10), 16), minlength=16)
+    assert sizes.max() <= 106 and sizes.min() >= 50
+
+
+def test_larger_tables_are_read_in_smaller_shares(spark):
+    rng = np.random.default_rng(4)
+    plane, shares = rng.normal(size=(3, 16)), []
+    for n in (2000, 16000):
+        vectors = np.tanh(rng.normal(size=(n, 3)) @ plane)
+        table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(n), "embedding": vectors.tolist()}))
+        _, parts = file_vectors(table.select(F.col("embedding").alias("vector"), F.array("vec_id").alias("ids")), 5, part_rows=250)
+        shares.append(parts.probes / parts.count)
+        found = nearest(table, query_every=50, part_rows=250).toPandas()
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        near = units[::50] @ units.T
+        near[np.arange(len(near)), np.arange(0, n, 50)] = -1
+        true = {(50 * q, v) for q, row in enumerate(np.argsort(-near, axis=1)[:, :5]) for v in row}
+        assert len(true & {*zip(found["query_id"], found["vec_id"])}) >= 0.9 * len(true)
+    assert shares[1] < shares[0] / 2
+
+
 def test_targets_share_the_excess_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100), ("d", 0), ("e", 50)], "source string, source_size long")
     weights = spark.createDataFrame([("a", 5), ("b", 2), (None, 1), ("d", 1)], "source string, weight int")
