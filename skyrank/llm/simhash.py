@@ -6,17 +6,17 @@ shingles' hashes say. Similar texts get fingerprints that differ in few bits.
 Fingerprints form a binary trie, one bit a level. The self-join walks pairs
 of nodes together from the top, adds up the levels at which they part, and
 leaves a pair as soon as it has parted more often than allowed. To spread the
-walk over a cluster, the 64 bits are cut into one block more than bits may
-differ: two fingerprints that are close enough agree in at least one whole
-block. The walk is done once for each block, with that block on top, so its
-upper levels only pair a node with itself and every node below them is a unit
-of work of its own.
+walk over a cluster, the 64 bits are cut into two blocks more than bits may
+differ: two fingerprints that are close enough agree in at least two whole
+blocks. The walk is done once for each two blocks, among the fingerprints that
+agree in both, with the first block on top. Its upper levels then only pair a
+node with itself, and every node below them is a unit of work of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -153,7 +153,7 @@ def _compare(values: np.ndarray, nodes: np.ndarray, budget: int, union: _Union)
 
 def _blocks(max_bits: int) -> list[tuple[int, int]]:
     """First bit from the top, and width, of each block."""
-    edges = [BITS * i // (max_bits + 1) for i in range(max_bits + 2)]
+    edges = [BITS * i // (max_bits + 2) for i in range(max_bits + 3)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
@@ -169,29 +169,28 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     is held together by about as many links as it has members.
     """
     blocks = _blocks(max_bits)
+    pairs_of_blocks = [*combinations(blocks, 2)]
+
+    def block(first: int, width: int) -> Column:
+        return F.shiftrightunsigned(_turned(F.col("print"), first), BITS - width)
+
     turned = prints.select(
         F.explode(
             F.array(
                 *[
                     F.struct(
                         F.lit(k).alias("block"),
-                        F.shiftrightunsigned(_turned(F.col("print"), first), BITS - width).alias("node"),
-                        _turned(F.col("print"), first).alias("value"),
+                        F.shiftleft(block(*one), two[1]).bitwiseOR(block(*two)).alias("node"),
+                        _turned(F.col("print"), one[0]).alias("value"),
                     )
-                    for k, (first, width) in enumerate(blocks)
+                    for k, (one, two) in enumerate(pairs_of_blocks)
                 ]
             )
         ).alias("x")
     ).select("x.*")
-    # At most one row for each block and value of a block: a few ten thousand however many fingerprints there are.
-    large = (
-        turned.groupBy("block", "node")
-        .count()
-        .where(F.col("count") > PART_ROWS)
-        .select("block", "node", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
-    )
-    if max(width for _, width in blocks) <= 16:
-        large = F.broadcast(large)
+    # Written first, so that Spark knows its size before it joins: few nodes are large unless there are dense groups.
+    large = turned.groupBy("block", "node").count().where(F.col("count") > PART_ROWS)
+    large = stage(large.select("block", "node", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts")), "large-nodes")
     dealt = (
         turned.join(large, ["block", "node"], "left")
         .withColumn("part", F.pmod(F.xxhash64("value"), F.coalesce("parts", F.lit(1))).cast("int"))
@@ -207,7 +206,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     unit = ["block", "node", "one", "two"]
     top = BITS - 1 - min(width for _, width in blocks)
-    firsts = np.array([first for first, _ in blocks], np.uint64)
+    firsts = np.array([first for (first, _), _ in pairs_of_blocks], np.uint64)
 
     def links(columns: list[np.ndarray]) -> pa.RecordBatch:
         block, node, one, two, side, value = columns

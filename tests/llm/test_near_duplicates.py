@@ -55,6 +55,18 @@ def test_links_are_the_same_when_nodes_are_dealt_in_parts(spark, monkeypatch):
     assert smallest_reachable(values, links) == smallest_reachable(values, near)
 
 
+def test_links_join_all_that_four_bits_lead_to(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.integers(0, 2**64, 40, dtype=np.uint64)
+    flips = np.uint64(1) << rng.integers(0, 64, (40, 20, 4)).astype(np.uint64)
+    values = np.unique((centres[:, None] ^ np.bitwise_or.reduce(flips, axis=2)).ravel())
+    links = near_links(spark.createDataFrame([(v,) for v in values.view(np.int64).tolist()], "print long"), 4).collect()
+    near = np.argwhere(np.bitwise_count(values[:, None] ^ values) <= 4).tolist()
+    place = {v: i for i, v in enumerate(values.view(np.int64).tolist())}
+    found = [(place[r["a"]], place[r["b"]]) for r in links]
+    assert smallest_reachable(range(len(values)), found) == smallest_reachable(range(len(values)), near)
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
