@@ -94,6 +94,28 @@ def test_carrier_summary_stream_equals_batch(spark, sf_small):
     assert ok, why
 
 
+def test_flight_streams_neither_lose_nor_repeat_rows_over_a_restart(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    raw = tables.read_table(spark, sf_small, "flight_records")
+    carriers = tables.read_table(spark, sf_small, "carrier_codes")
+    airports = tables.read_table(spark, sf_small, "airport_codes")
+    early = F.pmod(F.xxhash64(*raw.columns), F.lit(3)) == 0
+    for delivery in (raw.where(early), raw.where(~early)):
+        delivery.coalesce(1).write.mode("append").parquet(f"{root}/inbox")
+        stream = tables.read_file_stream(spark, f"{root}/inbox", schemas.FLIGHT_RECORDS)
+        flight_streams.start_carrier_summary_stream(stream, f"{root}/summary", f"{root}/summary-ckpt").awaitTermination()
+        stream = tables.read_file_stream(spark, f"{root}/inbox", schemas.FLIGHT_RECORDS)
+        flight_streams.start_features_stream(stream, carriers, airports, f"{root}/rows", f"{root}/rows-ckpt").awaitTermination()
+    batch = reports.carrier_delay_summary(spark, sf_small)
+    summary = sinks.read_latest(spark, f"{root}/summary", ["Reporting_Airline", "year"]).select(*batch.columns)
+    ok, why = rows_match([tuple(r) for r in summary.collect()], [tuple(r) for r in batch.collect()])
+    assert ok, why
+    once = flight_streams.features_of(flight_streams.encode_or_quarantine(raw, carriers, airports))
+    features = sinks.read_appended(spark, f"{root}/rows/features").select(*once.columns)
+    ok, why = rows_match([tuple(r) for r in features.collect()], [tuple(r) for r in once.collect()])
+    assert ok, why
+
+
 def test_features_stream_quarantines_unusable_rows(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="features-stream-")
     carriers = tables.read_table(spark, odd_dir, "carrier_codes")
