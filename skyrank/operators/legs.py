@@ -69,30 +69,6 @@ def with_previous_leg(legs: DataFrame) -> DataFrame:
     return legs.join(recent, ["tail", "leaves"], "left")
 
 
-def connections(arriving: DataFrame, leaving: DataFrame, routes: DataFrame, least: int, most: int) -> DataFrame:
-    """``origin, via, dest, connections, missed``: changes of plane between two legs, per route and airport.
-
-    ``arriving`` has ``origin, via, due, there`` (planned and actual arrival),
-    ``leaving`` has ``via, dest, leaves, gone`` (planned and actual departure),
-    and both ``failed`` and ``flights``, how many equal legs a row stands for.
-    A connection leaves ``least`` to ``most`` minutes after the planned arrival.
-    Both sides are joined on the airports and on buckets of ``most`` minutes, so
-    a leg meets only those that leave in time or shortly outside it.
-    """
-    first, last = (F.floor((F.col("due") + wait) / most) for wait in (least, most))
-    wanted = arriving.join(routes, "origin").where("via <> dest and via <> origin")
-    wanted = wanted.withColumn("bucket", F.explode(F.sequence(first, last))).withColumnsRenamed(
-        {"failed": "first_failed", "flights": "first_flights"}
-    )
-    met = wanted.join(leaving.withColumn("bucket", F.floor(F.col("leaves") / most)), ["via", "dest", "bucket"])
-    met = met.where(F.col("leaves").between(F.col("due") + least, F.col("due") + most))
-    pairs = F.col("first_flights") * F.col("flights")
-    missed = F.col("first_failed") | F.col("failed") | (F.col("there") > F.col("gone"))
-    return met.groupBy("origin", "dest", "via").agg(
-        F.sum(pairs).alias("connections"), F.sum(F.when(missed, pairs).otherwise(0)).alias("missed")
-    )
-
-
 def delay_causes() -> tuple[Column, Column]:
     """A flight's minutes that began with it, and those inherited from the aircraft's previous flight."""
 

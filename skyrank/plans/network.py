@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyrank.config import STATUS_OK
 from skyrank.functions.parsing import parse_clock
 from skyrank.operators import legs as leg_ops
+from skyrank.operators.connections import connections
 from skyrank.operators.dedup import latest_deliveries
 from skyrank.operators.encode import bounded_broadcast
 from skyrank.operators.spread import root_minutes
@@ -62,14 +63,16 @@ def one_stop_connections(spark: SparkSession, folder: str) -> DataFrame:
     ).where(F.col("lasts").isNotNull())
     due = F.col("leaves") + F.col("lasts")
     # Equal legs are counted first, so many flights at the same minute are met once.
-    arriving = legs.groupBy(
-        "origin", F.col("dest").alias("via"), due.alias("due"), (due + F.col("arrival_delay")).alias("there"), "failed"
-    ).agg(F.count(F.lit(1)).alias("flights"))
-    leaving = legs.groupBy(
-        F.col("origin").alias("via"), "dest", "leaves", (F.col("leaves") + F.col("departure_delay")).alias("gone"), "failed"
+    alike = legs.groupBy(
+        "origin",
+        "dest",
+        "leaves",
+        due.alias("due"),
+        (F.col("leaves") + F.col("departure_delay")).alias("gone"),
+        (due + F.col("arrival_delay")).alias("there"),
+        "failed",
     ).agg(F.count(F.lit(1)).alias("flights"))
-    wanted = bounded_broadcast(routes)
-    found = leg_ops.connections(arriving, leaving, wanted, *CHANGE_MINUTES)
+    found = connections(workspace.stage(alike, "alike-legs"), bounded_broadcast(routes), *CHANGE_MINUTES)
     direct = legs.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("direct_flights"))
     return found.join(direct, ["origin", "dest"], "left").select(
         "origin",

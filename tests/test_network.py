@@ -6,10 +6,11 @@ import random
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyrank import schemas
-from skyrank.operators import changes, legs, logistic, near_codes, spread, training
+from skyrank.operators import changes, connections, legs, logistic, near_codes, spread, training
 from skyrank.operators.certainty import first_shares
 from skyrank.plans import chances, network, reports
 
@@ -27,6 +28,36 @@ def test_previous_legs(spark):
     assert got["N1", 200, "ORD"] == (50.0, ["JFK", "SFO"]) and got["N1", 200 + 1440, "DEN"] == (0.0, ["ORD"])
 
 
+@pytest.mark.parametrize("pairs_at_once", [1, 50, 10**6])
+def test_connections_equal_a_plain_version(spark, monkeypatch, pairs_at_once):
+    monkeypatch.setattr(connections, "LEGS_A_PART", 60)
+    draw, inf = random.Random(5), math.inf
+    rows = []
+    for _ in range(400):
+        leaves = draw.randrange(-1440, 3 * 1440)
+        due = leaves + draw.randrange(1440)
+        gone, there = leaves + draw.choice((0.0, -5.0, 90.0, inf)), due + draw.choice((0.0, 60.0, 200.0, inf, -inf))
+        rows.append((draw.choice("ABCD"), draw.choice("ABCDE"), leaves, due, gone, there, draw.random() < 0.1, draw.randrange(1, 4)))
+    routes = [(o, d) for o, d in itertools.permutations("ABCDE", 2) if (o, d) != ("A", "B")]
+    want = {}
+    for a, b in itertools.product(rows, rows):
+        if a[1] == b[0] and (a[0], b[1]) in routes and a[1] not in (a[0], b[1]) and a[3] + 45 <= b[2] <= a[3] + 240:
+            found = want.setdefault((a[0], b[1], a[1]), [0, 0])
+            found[0] += a[7] * b[7]
+            found[1] += a[7] * b[7] * (a[6] or b[6] or a[5] > b[4])
+    table = spark.createDataFrame(rows, "origin string, dest string, leaves long, due long, gone double, there double, failed boolean, flights long")
+    arriving, leaving = (
+        pa.table({name: [r[i] for r in rows if r[end] == "C"] for i, name in enumerate(table.columns)}) for end in (1, 0)
+    )
+    monkeypatch.setattr(connections, "PAIRS_AT_ONCE", pairs_at_once)
+    days = pa.array([0] * len(arriving))
+    on_day = connections.count_met(arriving.append_column("day", days), leaving, 45, 240).to_pylist()
+    plain = sum(a[7] * b[7] for a in rows for b in rows if a[1] == b[0] == "C" and a[3] + 45 <= b[2] <= a[3] + 240 and 0 <= b[2] < 1440)
+    assert sum(r["connections"] for r in on_day) == plain > 0
+    found = connections.connections(table, spark.createDataFrame(routes, "origin string, dest string"), 45, 240).collect()
+    assert {(r["origin"], r["dest"], r["via"]): [r["connections"], r["missed"]] for r in found} == want and len(found) > 20
+
+
 def plain_roots(routes, steps):
     """Each airport's minutes moved one by one."""
     delay = {(o, d): own + inherited for o, d, own, inherited in routes}
