@@ -5,7 +5,8 @@ rows of a flight, only those from the greatest ``source_file`` survive, and
 identical rows among them appear once. Rows are shuffled once, by ranges of
 these texts: the latest file is a window maximum, equal rows already stand
 together, and so do the flights of neighbouring days, which keeps the files of
-a table stored by month few.
+a table stored by month few. Flights that were delivered in one row only need
+none of this; ``repeated_flights`` finds the others from one number a row.
 """
 
 from __future__ import annotations
@@ -18,6 +19,17 @@ from skyrank.functions.parsing import parse_day
 FLIGHT_KEY = ("FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime")
 
 
+def flight_hash() -> Column:
+    """A 64-bit hash of the texts that identify a flight; different flights may rarely share one."""
+    return F.xxhash64(*FLIGHT_KEY)
+
+
+def repeated_flights(rows: DataFrame) -> DataFrame:
+    """``flight_hash`` of every flight that has more than one row; only the hashes are shuffled."""
+    counts = rows.groupBy(flight_hash().alias("flight_hash")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > 1).select("flight_hash")
+
+
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """The rows of each flight from its latest file, identical rows once."""
     latest = F.max("source_file").over(Window.partitionBy(*FLIGHT_KEY))
@@ -28,4 +40,4 @@ def latest_deliveries(rows: DataFrame) -> DataFrame:
 
 def flight_month(date_text: Column) -> Column:
     """The month of a raw flight date as ``yyyy-MM``, or ``unread``; all rows of a flight share it."""
-    return F.coalesce(F.date_format(parse_day(date_text), "yyyy-MM"), F.lit("unread"))
+    return F.coalesce(F.substring(parse_day(date_text).cast("string"), 1, 7), F.lit("unread"))

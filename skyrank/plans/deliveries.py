@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyrank.config import DEFAULT_LIMITS
-from skyrank.operators.dedup import flight_month, latest_deliveries
+from skyrank.operators.dedup import flight_hash, flight_month, latest_deliveries, repeated_flights
 from skyrank.operators.ranking import collect_bounded
 from skyrank.plans.prepare import flight_records
 from skyrank.sources import workspace
@@ -43,9 +43,24 @@ def _months(versions: DataFrame, newest: dict[str, int]) -> DataFrame:
     return versions.where(chosen).drop("version", "flight_month")
 
 
-def build_deduplicated(rows: DataFrame, path: str) -> None:
+def _latest_of_whole_table(rows: DataFrame, max_repeated: int) -> DataFrame:
+    """The rows of ``latest_deliveries``, without shuffling flights that have a single row.
+
+    The hashes of the repeated flights go to every worker, so beyond
+    ``max_repeated`` of them all rows are shuffled instead.
+    """
+    repeated = workspace.stage(repeated_flights(rows), "repeated-flights")
+    if repeated.count() > max_repeated:
+        return latest_deliveries(rows)
+    hashed = rows.withColumn("flight_hash", flight_hash())
+    single = hashed.join(F.broadcast(repeated), "flight_hash", "left_anti").select(*rows.columns)
+    several = hashed.join(F.broadcast(repeated), "flight_hash", "left_semi").select(*rows.columns)
+    return single.unionByName(latest_deliveries(workspace.stage(several, "repeated-rows")))
+
+
+def build_deduplicated(rows: DataFrame, path: str, max_repeated: int = DEFAULT_LIMITS.repeated_flights) -> None:
     """Write the latest version of every flight as a new table at ``path``."""
-    _write_version(latest_deliveries(rows), path, 1)
+    _write_version(_latest_of_whole_table(rows, max_repeated), path, 1)
 
 
 def read_deduplicated(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -61,3 +61,23 @@ def test_rows_are_shuffled_once(spark, odd_dir):
     rows = latest_deliveries(tables.read_table(spark, odd_dir, "flight_records"))
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_flights_with_a_single_row_are_stored_without_being_compared(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def recorded(rows):
+        compared.extend(tuple(r) for r in rows.collect())
+        return latest_deliveries(rows)
+
+    monkeypatch.setattr(deliveries, "latest_deliveries", recorded)
+    april, unread = ("2018-04-01", *KEY[1:]), (None, *KEY[1:])
+    several = [(*KEY, "5", "a"), (*KEY, "6", "b"), (*KEY, "6", "b"), (*unread, "2", "a"), (*unread, "3", "a")]
+    rows = flights(spark, [*several, (*april, "1", "a")])
+    expected = [(*KEY, "6", "b"), (*unread, "2", "a"), (*unread, "3", "a"), (*april, "1", "a")]
+    for name, most, seen in (("few", 2, several), ("many", 1, [*several, (*april, "1", "a")])):
+        compared.clear()
+        path = str(tmp_path / name)
+        deliveries.build_deduplicated(rows, path, max_repeated=most)
+        assert sorted(compared, key=str) == sorted(seen, key=str)
+        same_rows(deliveries.read_deduplicated(spark, path, rows.schema), expected)
