@@ -46,6 +46,12 @@ NUMBERS = [
     (None, None),
     ("1.5f", None),
     ("0x10", None),
+    ("+.5", 0.5),
+    ("7.", 7.0),
+    ("1.2.3", None),
+    ("--1", None),
+    ("1-2", None),
+    (".", None),
 ]
 
 
@@ -69,6 +75,12 @@ def test_local_midnight_epoch_ignores_session_zone(spark, zone):
     assert got == [1483167600, 1483254000, 1498888800]
 
 
+def test_a_day_without_midnight_starts_with_its_first_second(spark):
+    df = spark.createDataFrame([("2017-10-14",), ("2017-10-15",), ("2017-10-16",)], "t string")
+    got = [r[0] for r in df.select(local_midnight_epoch(parse_day(F.col("t")), "America/Sao_Paulo")).collect()]
+    assert got == [1507950000, 1508036400, 1508119200]
+
+
 CAUSES = [
     # carrier, weather, nas, security, late aircraft -> airline, non-airline, flag
     (("10", "1", "2", "3", "20"), (30.0, 6.0, 1.0)),
