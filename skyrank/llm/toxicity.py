@@ -16,9 +16,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from skyrank.sources.workspace import stage
 
@@ -26,6 +27,8 @@ FEATURES = 1 << 18
 LENGTHS = (3, 4, 5, 6)
 #: Labelled texts that the model is fitted on at most, chosen by hash of their ids.
 TRAINING_ROWS = 20_000
+#: Texts whose features are handed on at a time.
+BATCH_TEXTS = 500
 #: A feature counts if it occurs in so many texts and its share of toxic ones is so many deviations from chance.
 LEAST_TEXTS, CHANCE = 3, 4
 
@@ -87,8 +90,10 @@ def fit(
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([distinct(ngram_features(t.as_py())) for t in batch.column(0)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([found, batch.column(1)], ["features", "toxic"])
+            for start in range(0, len(batch), BATCH_TEXTS):  # features take more memory than their texts
+                part = batch.slice(start, BATCH_TEXTS)
+                found = pa.array([distinct(ngram_features(t.as_py())) for t in part.column(0)], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([found, part.column(1)], ["features", "toxic"])
 
     rows = stage(texts.select("text", "toxic").mapInArrow(features, "features array<int>, toxic double"), "ngrams")
     kinds = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -106,19 +111,44 @@ def fit(
         return ToxicityModel(weights, float(np.log(share / (1 - share))))
     ratios = np.log((toxic + share) / (kinds[1.0] + share))
     ratios -= np.log((seen - toxic + 1 - share) / (kinds[0.0] + 1 - share))
-    place = dict(zip(chosen.tolist(), range(len(chosen))))
-
-    @F.udf(VectorUDT())
-    def scaled(features):
-        own = sorted(place[f] for f in features if f in place)
-        return SparseVector(len(place), own, ratios[own])
-
     regression = LogisticRegression(labelCol="toxic", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    model = regression.fit(rows.select(scaled("features").alias("features"), "toxic"))
+    model = regression.fit(scaled(rows, chosen, ratios))
     weights[chosen] = model.coefficients.toArray() * ratios
     return ToxicityModel(weights, float(model.intercept))
 
 
+def scaled(rows: DataFrame, chosen: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    """``features, toxic``: of each row's features the ``chosen`` ones, as a sparse vector of their ratios.
+
+    The vectors are built as Arrow columns. A text has thousands of features, and
+    as objects of their own they would take many times the memory.
+    """
+    place = np.full(FEATURES, -1, np.int32)
+    place[chosen] = np.arange(len(chosen), dtype=np.int32)
+    names = VectorUDT.sqlType().names
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(0)
+            ends = found.offsets.to_numpy() - found.offsets[0].as_py()
+            places = place[found.flatten().to_numpy()]
+            used = places >= 0
+            texts = np.repeat(np.arange(len(batch)), np.diff(ends))[used]
+            own = places[used][np.lexsort((places[used], texts))]
+            offsets = pa.array(np.searchsorted(texts, np.arange(len(batch) + 1)), pa.int32())
+            vectors = [
+                pa.array(np.zeros(len(batch), np.int8)),  # sparse
+                pa.array(np.full(len(batch), len(chosen), np.int32)),
+                pa.ListArray.from_arrays(offsets, pa.array(own)),
+                pa.ListArray.from_arrays(offsets, pa.array(ratios[own])),
+            ]
+            vectors = pa.StructArray.from_arrays(vectors, names)
+            yield pa.RecordBatch.from_arrays([vectors, batch.column(1)], ["features", "toxic"])
+
+    schema = StructType([StructField("features", VectorUDT()), StructField("toxic", DoubleType())])
+    return rows.select("features", "toxic").mapInArrow(scale, schema)
+
+
 def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text", output: str = "score") -> DataFrame:
     """``docs`` with the model's score of each whole text; a column of that name is replaced."""
     kept = [c for c in docs.columns if c.lower() != output.lower()]

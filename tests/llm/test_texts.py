@@ -2,12 +2,14 @@ import os
 import random
 import textwrap
 
+import numpy as np
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from skyrank.llm.decontaminate import AROUND, contaminated, without_benchmark
 from skyrank.llm.jobs import toxicity_scores
 from skyrank.llm.licenses import license_templates, scan_licenses
-from skyrank.llm.toxicity import fit, score
+from skyrank.llm.toxicity import fit, scaled, score
 
 # Questions made up for these tests.
 QUESTION = "Mary has 5 apples and gives 2 apples to Peter, so how many apples does Mary have after 5 days?"
@@ -194,3 +196,12 @@ def test_toxicity_without_usable_labels(spark):
     one = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
     assert {r["score"] > 0.99 for r in score(docs, fit(docs, one)).collect()} == {True}
     assert score(docs.limit(0), fit(docs, none)).count() == 0
+
+
+def test_toxicity_vectors_do_not_pass_through_python_objects(spark, capsys):
+    rows = spark.createDataFrame([([1, 5, 9], 1.0), ([], 0.0), ([2, 3], 0.0), ([5], 1.0)], "features array<int>, toxic double")
+    vectors = scaled(rows.coalesce(1), np.array([9, 5, 1]), np.array([0.5, -2.0, 3.0]))
+    expected = [([0, 1, 2], [0.5, -2.0, 3.0]), ([], []), ([], []), ([1], [-2.0])]
+    assert [r["features"] for r in vectors.collect()] == [SparseVector(3, *x) for x in expected]
+    vectors.explain()
+    assert "BatchEvalPython" not in capsys.readouterr().out
