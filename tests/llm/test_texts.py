@@ -1,12 +1,15 @@
 import os
 import random
+import sys
 import textwrap
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from skyrank.llm.decontaminate import AROUND, contaminated, without_benchmark
+from skyrank.llm.decontaminate import AROUND, contaminated, template, without_benchmark
 from skyrank.llm.jobs import toxicity_scores
 from skyrank.llm.licenses import license_templates, scan_licenses
 from skyrank.llm.toxicity import fit, scaled, score
@@ -74,6 +77,30 @@ def test_reworded_numbers_names_and_units_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 0), (2, 0), (3, 1), (4, 1), (5, 2)}
 
 
+def test_templates_take_no_step_for_each_word():
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)]
+    calls = []
+    sys.setprofile(lambda *event: calls.append(event[1]))
+    try:
+        known, sets = template(pa.array([" ".join(words), " ".join(words[::-1])]))
+    finally:
+        sys.setprofile(None)
+    assert [len(of.codes) for of in sets] == [2 * len(words)] * 3 and len(set(known.codes.tolist())) == len(words)
+    assert len(calls) < len(words) / 4
+
+
+def test_texts_read_together_stay_apart():
+    # Made up for this test.
+    texts = ["He paid 5", "km away from Mary", "Ann lives", "", " ... ", "ΟΔΟΣ 12m, İzmir ", "小明 Ⅷ - has 3 dogs", "days"]
+    _, together = template(pa.array(texts))
+    for number, text in enumerate(texts):
+        _, alone = template(pa.array([text]))
+        for of, one in zip(together, alone):
+            own = of.texts == number
+            assert of.codes[own].tolist() == one.codes.tolist() and of.kinds[own].tolist() == one.kinds.tolist()
+    assert all(len(set(of.texts[start : start + 2])) == 1 for of in together for start in of.windows(2))
+
+
 def plain_leaks(texts, items, size=5, min_share=0.8):
     """Every item held against every place of every text, for items without names, numbers and units."""
     def words(text):
