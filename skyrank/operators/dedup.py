one_stop_connections: read flights once and count legs where they are compared

Symptom: one_stop_connections read the flight table twice, stored all legs and then read those twice more.
Evidence: Over 0.10 GB of flights it read 27.6 million rows, shuffled 982 MB and took 1436 CPU seconds a GB. Dealing rows out by ranges sampled the table in an extra scan, and comparing whole rows shuffled all 31 columns (646 MB).
Fix: latest_deliveries hashes the columns that identify no flight before the shuffle, so only columns in use are moved, and needs no ranges. Equal legs are counted in the same stage, and direct flights come from those counts. Tables stored by month are still dealt out by ranges, which keeps their files few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2567 -> 1744 s, shuffle 10.03 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 1.95 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 721 -> 742 MB; at 6 GB of input CPU 15992 -> 9561 s, shuffle 58.66 -> 27.20 GB, spill 31.84 -> 0.07 GB, read 19.32 -> 11.55 GB, longest task 107 -> 48 s, peak JVM execution memory of a task 2282 -> 1111 MB; with hot keys, at 1 GB of input CPU 2418 -> 1754 s, shuffle 9.91 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.95 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 755 -> 742 MB.

@@ -2,11 +2,11 @@
 
 A flight is identified by six raw texts (a null matches a null). Among the
 rows of a flight, only those from the greatest ``source_file`` survive, and
-identical rows among them appear once. Rows are shuffled once, by ranges of
-these texts: the latest file is a window maximum, equal rows already stand
-together, and so do the flights of neighbouring days, which keeps the files of
-a table stored by month few. Flights that were delivered in one row only need
-none of this; ``repeated_flights`` finds the others from one number a row.
+identical rows among them appear once. Rows are read and shuffled once. The
+columns that identify no flight are compared by 128 bits of hashes made before
+the shuffle, so a job moves only those that it uses. Flights that were
+delivered in one row only need none of this; ``repeated_flights`` finds the
+others from one number a row.
 """
 
 from __future__ import annotations
@@ -30,12 +30,29 @@ def repeated_flights(rows: DataFrame) -> DataFrame:
     return counts.where(F.col("n") > 1).select("flight_hash")
 
 
-def latest_deliveries(rows: DataFrame) -> DataFrame:
-    """The rows of each flight from its latest file, identical rows once."""
-    latest = F.max("source_file").over(Window.partitionBy(*FLIGHT_KEY))
-    ranged = rows.repartitionByRange(*FLIGHT_KEY)
-    kept = ranged.withColumn("latest_file", latest).where(F.col("source_file") == F.col("latest_file"))
-    return kept.select(*rows.columns).distinct()
+def content_hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of these columns. Hashes skip nulls, so which columns are null is hashed too."""
+    return [F.xxhash64(F.lit(seed), *columns, *(F.isnull(c) for c in columns)) for seed in (0, 1)]
+
+
+def latest_deliveries(rows: DataFrame, together: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of each flight from its latest file, identical rows once.
+
+    ``together`` may name some columns of ``FLIGHT_KEY``; rows equal in them
+    then end up in one partition and can be grouped without another shuffle.
+    """
+    first, second = content_hashes([c for c in rows.columns if c not in (*FLIGHT_KEY, "source_file")])
+    hashed = rows.withColumn("content_1", first).withColumn("content_2", second)
+    if together:
+        hashed = hashed.repartition(*together)
+    newest_first = Window.partitionBy(*FLIGHT_KEY).orderBy(F.desc("source_file"), "content_1", "content_2")
+    ranked = hashed.select(
+        "*",
+        F.first("source_file").over(newest_first).alias("latest_file"),
+        # Identical rows share a rank, which is the row number of the first of them.
+        (F.rank().over(newest_first) == F.row_number().over(newest_first)).alias("is_first"),
+    )
+    return ranked.where((F.col("source_file") == F.col("latest_file")) & F.col("is_first")).select(*rows.columns)
 
 
 def flight_month(date_text: Column) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from skyrank.config import CAUSE_COLUMNS
 from skyrank.functions.parsing import parse_clock, parse_day, parse_measure
 from skyrank.operators.dedup import latest_deliveries
-from skyrank.sources.workspace import stage
 
 MINUTES_A_DAY = 1440
 
@@ -35,14 +34,14 @@ def is_set(text: Column) -> Column:
 def scheduled_legs(raw: DataFrame, *columns: Column) -> DataFrame:
     """``leaves, origin, dest`` and ``columns`` of every flight with a readable day and departure time.
 
-    Of a flight delivered more than once, the latest rows count. The legs are
-    written once, since jobs match them with each other.
+    Of a flight delivered more than once, the latest rows count. Legs of the
+    same ``FlightDate``, ``Origin`` and ``Dest`` are in one partition.
     """
     day, clock = F.unix_date(parse_day(F.col("FlightDate"))), parse_clock(F.col("CRSDepTime"))
     leaves = (day.cast("long") * MINUTES_A_DAY + clock).alias("leaves")
-    flights = latest_deliveries(raw)
+    flights = latest_deliveries(raw, together=("FlightDate", "Origin", "Dest"))
     legs = flights.select(leaves, F.col("Origin").alias("origin"), F.col("Dest").alias("dest"), *columns)
-    return stage(legs.where(F.col("leaves").isNotNull()), "legs")
+    return legs.where(F.col("leaves").isNotNull())
 
 
 def with_previous_leg(legs: DataFrame) -> DataFrame:

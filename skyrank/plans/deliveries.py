@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyrank.config import DEFAULT_LIMITS
-from skyrank.operators.dedup import flight_hash, flight_month, latest_deliveries, repeated_flights
+from skyrank.operators.dedup import FLIGHT_KEY, flight_hash, flight_month, latest_deliveries, repeated_flights
 from skyrank.operators.ranking import collect_bounded
 from skyrank.plans.prepare import flight_records
 from skyrank.sources import workspace
@@ -43,6 +43,11 @@ def _months(versions: DataFrame, newest: dict[str, int]) -> DataFrame:
     return versions.where(chosen).drop("version", "flight_month")
 
 
+def _latest_by_day(rows: DataFrame) -> DataFrame:
+    """The rows of ``latest_deliveries``, neighbouring days together, which keeps the files of a month few."""
+    return latest_deliveries(rows.repartitionByRange(*FLIGHT_KEY))
+
+
 def _latest_of_whole_table(rows: DataFrame, max_repeated: int) -> DataFrame:
     """The rows of ``latest_deliveries``, without shuffling flights that have a single row.
 
@@ -51,11 +56,11 @@ def _latest_of_whole_table(rows: DataFrame, max_repeated: int) -> DataFrame:
     """
     repeated = workspace.stage(repeated_flights(rows), "repeated-flights")
     if repeated.count() > max_repeated:
-        return latest_deliveries(rows)
+        return _latest_by_day(rows)
     hashed = rows.withColumn("flight_hash", flight_hash())
     single = hashed.join(F.broadcast(repeated), "flight_hash", "left_anti").select(*rows.columns)
     several = hashed.join(F.broadcast(repeated), "flight_hash", "left_semi").select(*rows.columns)
-    return single.unionByName(latest_deliveries(workspace.stage(several, "repeated-rows")))
+    return single.unionByName(_latest_by_day(workspace.stage(several, "repeated-rows")))
 
 
 def build_deduplicated(rows: DataFrame, path: str, max_repeated: int = DEFAULT_LIMITS.repeated_flights) -> None:
@@ -80,7 +85,7 @@ def merge_into(path: str, delivery: DataFrame) -> None:
     months = delivery.select(flight_month(F.col("FlightDate")).alias("month")).distinct()
     touched = {r["month"] for r in collect_bounded(months, DEFAULT_LIMITS.model_rows, "flight months")}
     current = _months(versions, {month: v for month, v in newest.items() if month in touched})
-    _write_version(latest_deliveries(current.unionByName(delivery)), path, max(newest.values(), default=1) + 1)
+    _write_version(_latest_by_day(current.unionByName(delivery)), path, max(newest.values(), default=1) + 1)
 
 
 def deduplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:

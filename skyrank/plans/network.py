@@ -31,7 +31,7 @@ def delay_handed_on(spark: SparkSession, folder: str) -> DataFrame:
         leg_ops.late_minutes(F.col("LateAircraftDelay")).alias("late_aircraft"),
     )
     flown = legs.where("Reporting_Airline is not null and tail is not null and not cancelled")
-    linked = leg_ops.with_previous_leg(flown)
+    linked = leg_ops.with_previous_leg(workspace.stage(flown, "legs"))
     found = F.col("previous_delay").isNotNull()
     here = F.coalesce(F.array_contains("previous_dests", F.col("origin")), F.lit(False))
     explained = F.when(found, F.least("late_aircraft", "previous_delay")).otherwise(0.0)
@@ -55,6 +55,7 @@ def one_stop_connections(spark: SparkSession, folder: str) -> DataFrame:
     flight = parse_clock(F.col("CRSDepTime"))
     legs = leg_ops.scheduled_legs(
         flight_records(spark, folder),
+        F.col("FlightDate"),
         # An arrival earlier in the day than the departure is on the next day.
         (arrives - flight + F.when(arrives < flight, leg_ops.MINUTES_A_DAY).otherwise(0)).alias("lasts"),
         leg_ops.minutes_or_none(F.col("ArrDelay")).alias("arrival_delay"),
@@ -62,8 +63,10 @@ def one_stop_connections(spark: SparkSession, folder: str) -> DataFrame:
         (leg_ops.is_set(F.col("Cancelled")) | leg_ops.is_set(F.col("Diverted"))).alias("failed"),
     ).where(F.col("lasts").isNotNull())
     due = F.col("leaves") + F.col("lasts")
-    # Equal legs are counted first, so many flights at the same minute are met once.
+    # Equal legs are counted first, so many flights at the same minute are met once. They already stand
+    # together by the text of their day, which is grouped by as well to spare a shuffle.
     alike = legs.groupBy(
+        "FlightDate",
         "origin",
         "dest",
         "leaves",
@@ -72,8 +75,9 @@ def one_stop_connections(spark: SparkSession, folder: str) -> DataFrame:
         (due + F.col("arrival_delay")).alias("there"),
         "failed",
     ).agg(F.count(F.lit(1)).alias("flights"))
-    found = connections(workspace.stage(alike, "alike-legs"), bounded_broadcast(routes), *CHANGE_MINUTES)
-    direct = legs.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("direct_flights"))
+    alike = workspace.stage(alike.drop("FlightDate"), "alike-legs")
+    found = connections(alike, bounded_broadcast(routes), *CHANGE_MINUTES)
+    direct = alike.groupBy("origin", "dest").agg(F.sum("flights").alias("direct_flights"))
     return found.join(direct, ["origin", "dest"], "left").select(
         "origin",
         "dest",

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import rows_match
-from skyrank.operators.dedup import latest_deliveries
+from skyrank.operators.dedup import FLIGHT_KEY, latest_deliveries
 from skyrank.plans import deliveries
 from skyrank.sources import tables
 
@@ -81,3 +81,24 @@ def test_flights_with_a_single_row_are_stored_without_being_compared(spark, tmp_
         deliveries.build_deduplicated(rows, path, max_repeated=most)
         assert sorted(compared, key=str) == sorted(seen, key=str)
         same_rows(deliveries.read_deduplicated(spark, path, rows.schema), expected)
+
+
+def test_rows_that_differ_in_any_column_are_kept(spark):
+    names = "FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, CRSDepTime, ArrDelay, TaxiIn, source_file"
+    unread = (None, *KEY[1:])
+    # Made-up rows: texts that change places with a null or move between columns are not identical.
+    latest = [(*KEY, "5", None, "b"), (*KEY, None, "5", "b"), (*KEY, "", "5", "b"), (*KEY, "12", "3", "b"), (*KEY, "1", "23", "b"), (*unread, None, None, "a")]
+    older = [(*KEY, "5", None, "a"), (*KEY, "9", "9", "a"), (*KEY, "9", "9", None), (*KEY[:5], None, "9", "9", None)]
+    rows = spark.createDataFrame([*latest, *older, *latest[::2]], ", ".join(f"{name} string" for name in names.split(", ")))
+    same_rows(latest_deliveries(rows), latest)
+    same_rows(latest_deliveries(rows, together=("FlightDate", "Dest")), latest)
+
+
+def test_only_the_columns_in_use_are_shuffled_and_rows_are_not_sampled(spark, odd_dir):
+    rows = latest_deliveries(tables.read_table(spark, odd_dir, "flight_records")).select("Origin", "ArrDelay")
+    plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+    while plan.nodeName() != "Exchange":
+        plan = plan.children().head()
+    assert "rangepartitioning" not in plan.toString()
+    shuffled = {column.split("#")[0] for column in plan.output().mkString(" ").split()}
+    assert shuffled == {*FLIGHT_KEY, "ArrDelay", "source_file", "content_1", "content_2"}

@@ -13,6 +13,7 @@ from skyrank import schemas
 from skyrank.operators import changes, connections, legs, logistic, near_codes, spread, training
 from skyrank.operators.certainty import first_shares
 from skyrank.plans import chances, network, reports
+from skyrank.sources import workspace
 
 
 def test_previous_legs(spark):
@@ -58,6 +59,31 @@ def test_connections_equal_a_plain_version(spark, monkeypatch, pairs_at_once):
     assert {(r["origin"], r["dest"], r["via"]): [r["connections"], r["missed"]] for r in found} == want and len(found) > 20
 
 
+def test_legs_are_counted_where_flights_are_compared(spark, tmp_path, monkeypatch):
+    # Made-up flights: one day is written in two ways, and one flight was delivered twice.
+    def flight(day, number, origin, dest, leaves, arrives, late):
+        blank = dict.fromkeys(schemas.FLIGHT_RECORDS.fieldNames(), "0.00")
+        told = {"FlightDate": day, "Flight_Number_Reporting_Airline": number, "Origin": origin, "Dest": dest}
+        return tuple((blank | told | {"CRSDepTime": leaves, "CRSArrTime": arrives, "ArrDelay": late}).values())
+
+    first = [flight("2018-03-07", "1", "LAX", "DEN", "0800", "1000", None), flight("2018-3-7", "2", "LAX", "DEN", "0800", "1000", "90.00")]
+    others = [flight("2018-03-07", "3", "DEN", "JFK", "1100", "1500", "0.00"), flight("2018-03-07", "4", "LAX", "JFK", "0900", "1500", "0.00")]
+    others += [flight("2018-3-7", "5", "LAX", "JFK", "0900", "1500", "0.00"), flight(None, "6", "LAX", "JFK", "0900", "1500", "0.00"), flight("2018-03-07", "7", "LAX", "JFK", "0900", None, None)]
+    spark.createDataFrame([*first, *others, *first], schemas.FLIGHT_RECORDS).write.parquet(str(tmp_path / "flight_records.parquet"))
+    requests = spark.createDataFrame([(1, "2018-03-07 LAX JFK", None, None)], schemas.ROUTE_REQUESTS)
+    requests.write.parquet(str(tmp_path / "route_requests.parquet"))
+    spark.createDataFrame([("LAX", 1), ("JFK", 2), ("DEN", 3)], schemas.AIRPORT_CODES).write.parquet(str(tmp_path / "airport_codes.parquet"))
+    plans, stage = {}, workspace.stage
+
+    def recorded(rows, label):
+        plans[label] = rows._jdf.queryExecution().executedPlan().toString()
+        return stage(rows, label)
+
+    monkeypatch.setattr(workspace, "stage", recorded)
+    assert [tuple(r) for r in network.one_stop_connections(spark, str(tmp_path)).collect()] == [("LAX", "JFK", "DEN", 2, 1, 0.5, 2)]
+    assert "legs" not in plans and plans["alike-legs"].count("Exchange ") == 1
+
+
 def plain_roots(routes, steps):
     """Each airport's minutes moved one by one."""
     delay = {(o, d): own + inherited for o, d, own, inherited in routes}
