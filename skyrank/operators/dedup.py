delay_handed_on: find an aircraft's previous flight with one shuffle

Symptom: delay_handed_on shuffled 911 MB for 0.10 GB of flights.
Evidence: 646 MB of it were whole flight rows, compared to keep the latest delivery. The other 265 MB were legs grouped by minute, lined up by aircraft and then joined back to all legs. Both figures are of the code before latest_deliveries was changed to move only the columns in use.
Fix: Legs are dealt out once by aircraft and stretches of ten days, and window functions find the previous leg there, without a join or a stored copy of the legs. Stretches keep a registration with very many rows from making one long task. The columns that tell deliveries apart are hashed as one struct, whose generated code is compiled sooner.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2053 -> 1056 s, shuffle 9.59 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 0.97 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 721 -> 302 MB; at 6 GB of input CPU 10185 -> 4760 s, shuffle 55.69 -> 22.22 GB, spill 29.42 -> 0.00 GB, read 14.02 -> 5.80 GB, longest task 50 -> 59 s, peak JVM execution memory of a task 2416 -> 302 MB; with hot keys, at 1 GB of input CPU 1984 -> 1331 s, shuffle 9.47 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 0.96 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 755 -> 302 MB.

@@ -31,8 +31,12 @@ def repeated_flights(rows: DataFrame) -> DataFrame:
 
 
 def content_hashes(columns: list[str]) -> list[Column]:
-    """Two 64-bit hashes of these columns. Hashes skip nulls, so which columns are null is hashed too."""
-    return [F.xxhash64(F.lit(seed), *columns, *(F.isnull(c) for c in columns)) for seed in (0, 1)]
+    """Two 64-bit hashes of these columns. Hashes skip nulls, so which columns are null is hashed too.
+
+    As fields of one struct, many columns are hashed by short generated methods, which are compiled soon.
+    """
+    content = F.struct(*columns, *(F.isnull(c) for c in columns))
+    return [F.xxhash64(F.lit(seed), content) for seed in (0, 1)]
 
 
 def latest_deliveries(rows: DataFrame, together: tuple[str, ...] = ()) -> DataFrame:

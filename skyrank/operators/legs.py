@@ -5,7 +5,7 @@ Times are local, as written in the files, in minutes since 1970-01-01.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyrank.config import CAUSE_COLUMNS
@@ -13,6 +13,8 @@ from skyrank.functions.parsing import parse_clock, parse_day, parse_measure
 from skyrank.operators.dedup import latest_deliveries
 
 MINUTES_A_DAY = 1440
+#: An aircraft's legs are matched in stretches of so many days.
+STRETCH_DAYS = 10
 
 
 def minutes_or_none(text: Column) -> Column:
@@ -49,23 +51,29 @@ def with_previous_leg(legs: DataFrame) -> DataFrame:
 
     ``legs`` has ``tail, leaves, dest`` and ``arrival_delay``. The previous leg
     is the latest earlier one within a day; of several at the same minute, the
-    greatest delay and all destinations are kept. Rows are first reduced to one
-    per aircraft and minute, so that a registration shared by very many rows
-    makes no long partition.
+    greatest delay and all destinations are kept. Each aircraft is followed in
+    stretches of ``STRETCH_DAYS``, so that a registration shared by very many
+    rows makes no long partition. The legs of a stretch's last day are also put
+    into the next one, as previous legs only.
     """
-    minutes = legs.groupBy("tail", "leaves").agg(
-        F.max("arrival_delay").alias("delay"), F.collect_set("dest").alias("dests")
+    stretch, next_day = (F.floor((F.col("leaves") + m) / (STRETCH_DAYS * MINUTES_A_DAY)) for m in (0, MINUTES_A_DAY))
+    followed = legs.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch, next_day))))
+    same_minute = Window.partitionBy("tail", "stretch", "leaves")
+    earlier = Window.partitionBy("tail", "stretch").orderBy("leaves").rangeBetween(Window.unboundedPreceding, -1)
+    delay, dests = F.max("arrival_delay").over(same_minute), F.collect_set("dest").over(same_minute)
+    # Dealt out by stretches, the legs need no other shuffle for either window.
+    linked = (
+        followed.repartition("tail", "stretch")
+        .withColumn("minute", F.struct("leaves", delay.alias("delay"), dests.alias("dests")))
+        .withColumn("previous", F.last("minute").over(earlier))
+        .where(F.col("stretch").eqNullSafe(stretch))
     )
-    lagged = minutes.select(
-        "tail",
-        "leaves",
-        F.expr("lag(struct(leaves, delay, dests)) OVER (PARTITION BY tail ORDER BY leaves)").alias("previous"),
+    recent = F.col("tail").isNotNull() & (F.col("leaves") - F.col("previous.leaves") <= MINUTES_A_DAY)
+    return linked.select(
+        *legs.columns,
+        F.when(recent, F.col("previous.delay")).alias("previous_delay"),
+        F.when(recent, F.col("previous.dests")).alias("previous_dests"),
     )
-    recent = lagged.where(F.col("leaves") - F.col("previous.leaves") <= MINUTES_A_DAY)
-    recent = recent.select(
-        "tail", "leaves", F.col("previous.delay").alias("previous_delay"), F.col("previous.dests").alias("previous_dests")
-    )
-    return legs.join(recent, ["tail", "leaves"], "left")
 
 
 def delay_causes() -> tuple[Column, Column]:

@@ -29,6 +29,22 @@ def test_previous_legs(spark):
     assert got["N1", 200, "ORD"] == (50.0, ["JFK", "SFO"]) and got["N1", 200 + 1440, "DEN"] == (0.0, ["ORD"])
 
 
+def test_previous_legs_across_stretches_and_with_nulls(spark):
+    draw, days = random.Random(8), legs.STRETCH_DAYS
+    times = [draw.randrange(-2, 3) * days * 1440 + draw.randrange(-2000, 2000, 100) for _ in range(300)]
+    rows = [(draw.choice(("N1", "N1", "N1", "N2", None)), draw.choice((at, at, at, at, None)), draw.choice(("LAX", "JFK", None)), float(draw.randrange(50))) for at in times]
+    rows += rows[:40]  # equal legs stay separate rows
+    want = []
+    for tail, leaves, dest, delay in rows:
+        before = [r for r in rows if None not in (tail, leaves, r[1]) and r[0] == tail and leaves - 1440 <= r[1] < leaves]
+        latest = [r for r in before if r[1] == max(b[1] for b in before)]
+        want.append((tail, leaves, dest, delay, max((r[3] for r in latest), default=None), sorted({r[2] for r in latest} - {None}) if latest else None))
+    found = legs.with_previous_leg(spark.createDataFrame(rows, "tail string, leaves long, dest string, arrival_delay double"))
+    got = [(r["tail"], r["leaves"], r["dest"], r["arrival_delay"], r["previous_delay"], r["previous_dests"] and sorted(r["previous_dests"])) for r in found.collect()]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+    assert found._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange ") == 1
+
+
 @pytest.mark.parametrize("pairs_at_once", [1, 50, 10**6])
 def test_connections_equal_a_plain_version(spark, monkeypatch, pairs_at_once):
     monkeypatch.setattr(connections, "LEGS_A_PART", 60)
