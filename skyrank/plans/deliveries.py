deduplicate_deliveries: write months side by side instead of sorting by month

Symptom: deduplicate_deliveries spilled 609 MB while it wrote 3.9 million flights (0.10 GB) with a 2 GB heap for eight tasks.
Evidence: All of the spill was in the stage that writes the table. To write one month after the other, each task sorted all its rows with all 31 columns by month.
Fix: Tasks keep a file open for each month, up to 100 months, which is a Spark setting that is put back after the write. Open files hold encoded columns, so far less is held than in a sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1702 -> 1727 s, shuffle 0.59 -> 0.59 GB, spill 6.23 -> 0.00 GB, read 3.37 -> 3.36 GB, longest task 66 -> 58 s, peak JVM execution memory of a task 920 -> 302 MB; at 6 GB of input CPU 7558 -> 7616 s, shuffle 3.55 -> 3.55 GB, spill 34.12 -> 0.00 GB, read 20.12 -> 20.12 GB, longest task 62 -> 70 s, peak JVM execution memory of a task 1611 -> 503 MB; with hot keys, at 1 GB of input CPU 1675 -> 1586 s, shuffle 0.59 -> 0.59 GB, spill 6.12 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 63 -> 52 s, peak JVM execution memory of a task 920 -> 302 MB.

@@ -7,6 +7,9 @@ leaves the others as they are; readers take each month's newest version.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,9 +21,30 @@ from skyrank.plans.prepare import flight_records
 from skyrank.sources import workspace
 
 
+#: A task writes so many months side by side; the rows of any further months are sorted first.
+OPEN_MONTHS = 100
+
+
+@contextmanager
+def _months_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep a file open for each month instead of sorting all their rows by month.
+
+    Open files hold encoded columns, which take far less memory than the rows
+    in a sort. The session's own setting is put back afterwards.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_MONTHS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _write_version(rows: DataFrame, path: str, version: int) -> None:
     by_month = rows.withColumn("flight_month", flight_month(F.col("FlightDate")))
-    by_month.write.partitionBy("flight_month").parquet(f"{path}/version={version}")  # fails if it exists
+    with _months_side_by_side(rows.sparkSession):
+        by_month.write.partitionBy("flight_month").parquet(f"{path}/version={version}")  # fails if it exists
 
 
 def _all_versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,6 +3,9 @@
 import glob
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from compare import rows_match
@@ -102,3 +105,24 @@ def test_only_the_columns_in_use_are_shuffled_and_rows_are_not_sampled(spark, od
     assert "rangepartitioning" not in plan.toString()
     shuffled = {column.split("#")[0] for column in plan.output().mkString(" ").split()}
     assert shuffled == {*FLIGHT_KEY, "ArrDelay", "source_file", "content_1", "content_2"}
+
+
+def test_months_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, write, seen = spark.conf.get(setting), DataFrameWriter.parquet, {}
+
+    def recorded(writer, path, *args, **kwargs):
+        seen[os.path.basename(path)] = spark.conf.get(setting)
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    monkeypatch.setattr(deliveries, "OPEN_MONTHS", 3)  # fewer than there are months
+    days = [None, "", *(f"2018-{month:02}-01" for month in (4, 1, 3, 2, 6, 5))] * 2
+    rows = flights(spark, [(day, *KEY[1:], str(i), "a") for i, day in enumerate(days)]).coalesce(1)
+    path = str(tmp_path / "flights")
+    deliveries.build_deduplicated(rows, path)
+    same_rows(deliveries.read_deduplicated(spark, path, rows.schema), rows.collect())
+    assert seen["version=1"] == "3" and spark.conf.get(setting) == before
+    with pytest.raises(AnalysisException):
+        deliveries.build_deduplicated(rows, path)
+    assert spark.conf.get(setting) == before
